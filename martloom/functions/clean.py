@@ -57,7 +57,7 @@ def parse_date(c: Column | str, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -
     """Parse text with the first format that yields a real calendar day;
     anything else (junk, day-first dates, 30 February) becomes NULL."""
     c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
 
 
 def parse_money(c: Column | str) -> Column:

@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.plans import analytics as A
+from martloom.plans import basket as B
+from martloom.plans import estimates as E
+from martloom.plans import incremental as I
+from martloom.plans import masters as M
+from martloom.plans import staging_reports as S
+from martloom.sources import drops as D
+from martloom.sources.staging import StagingArea
+from martloom.streaming import staged as ST
 from martloom.plans.load import (
     OPERATIONAL_TABLES,
     build_warehouse_from,
@@ -21,7 +29,19 @@ from martloom.plans.load import (
     _BUILT,
 )
 from martloom.plans.warehouse import STAR_TABLES
-from martloom.schema import CUSTOMERS, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_SHIP_MODE, FACT_SALES, ORDER_ITEMS, ORDERS, PRODUCTS
+from martloom.schema import (
+    CUSTOMERS,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIM_SHIP_MODE,
+    FACT_SALES,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    SOURCE_COLUMNS,
+    STAGED_SCHEMA,
+)
 from martloom.session import new_work_dir
 from martloom.sources.tables import VersionedTables
 
@@ -207,3 +227,270 @@ def sales_anomaly_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_ship_month(spark: SparkSession, folder: str) -> DataFrame:
     return A.sales_by_ship_month(_star(spark, folder))
+
+
+# -- staged-line profiles ------------------------------------------------------
+
+
+def _staged(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "sales_raw")
+
+
+def staging_null_report(spark: SparkSession, folder: str) -> DataFrame:
+    return S.staging_null_report(_staged(spark, folder))
+
+
+def customer_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return S.customer_attribute_conflicts(_staged(spark, folder))
+
+
+def product_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return S.product_attribute_conflicts(_staged(spark, folder))
+
+
+def order_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return S.order_attribute_conflicts(_staged(spark, folder))
+
+
+def repeated_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return S.repeated_staged_rows(_staged(spark, folder))
+
+
+def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    return S.late_row_report(_staged(spark, folder))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return S.load_reconciliation(_staged(spark, folder), _oltp(spark, folder).orders)
+
+
+def ship_lead_time_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    orders = _oltp(spark, folder).orders.where(F.col("ship_mode").isNotNull() & F.col("ship_date").isNotNull())
+    days = F.datediff("ship_date", "order_date")
+    return orders.groupBy("ship_mode").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(days).cast("double").alias("avg_days"),
+        F.min(days).cast("int").alias("min_days"),
+        F.max(days).cast("int").alias("max_days"),
+        F.count_if(days < 0).alias("early_ships"),
+    )
+
+
+def ship_mode_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import Window
+
+    oltp = _oltp(spark, folder)
+    per = oltp.orders.groupBy("customer_key", "ship_mode").agg(F.count(F.lit(1)).alias("_n"))
+    mix = per.join(oltp.customers.select("customer_key", "region"), "customer_key").groupBy("region", "ship_mode").agg(
+        F.sum("_n").cast("long").alias("orders")
+    )
+    region_total = F.sum("orders").over(Window.partitionBy("region"))
+    return mix.select("region", "ship_mode", "orders", (F.col("orders") / region_total).cast("double").alias("order_share"))
+
+
+# -- masters -------------------------------------------------------------------
+
+
+def upsert_customer_master(spark: SparkSession, folder: str) -> DataFrame:
+    master = read_table(spark, folder, "customer_master")
+    out = M.upsert_customer_master(master, _staged(spark, folder), F.localtimestamp())
+    store = VersionedTables(spark, new_work_dir(spark, "customer_master"))
+    version = store.write({"customer_master": out})
+    written = spark.read.parquet(store.path("customer_master", version))
+    store.publish(version, {"customer_master": written.count()})
+    return written.select(*CUSTOMERS)
+
+
+def upsert_product_master(spark: SparkSession, folder: str) -> DataFrame:
+    master = read_table(spark, folder, "product_master")
+    out = M.upsert_product_master(master, _staged(spark, folder), F.localtimestamp())
+    store = VersionedTables(spark, new_work_dir(spark, "product_master"))
+    version = store.write({"product_master": out})
+    written = spark.read.parquet(store.path("product_master", version))
+    store.publish(version, {"product_master": written.count()})
+    return written.select(*PRODUCTS)
+
+
+def insert_new_orders(spark: SparkSession, folder: str) -> DataFrame:
+    staged = _staged(spark, folder)
+    now = F.localtimestamp()
+    store = VersionedTables(spark, new_work_dir(spark, "order_master"))
+    customers = M.upsert_customer_master(read_table(spark, folder, "customer_master"), staged, now)
+    version = store.write({"customer_master": customers})
+    customers = spark.read.parquet(store.path("customer_master", version))
+    orders = M.insert_new_orders(read_table(spark, folder, "order_master"), customers, staged, now)
+    store.write({"order_master": orders}, version)
+    written = spark.read.parquet(store.path("order_master", version))
+    store.publish(version, {"customer_master": customers.count(), "order_master": written.count()})
+    return written.select(*ORDERS)
+
+
+def master_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
+    return M.master_constraint_check(
+        read_table(spark, folder, "customer_master"),
+        read_table(spark, folder, "product_master"),
+        read_table(spark, folder, "order_master"),
+    )
+
+
+def master_foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return M.master_foreign_key_orphans(read_table(spark, folder, "order_master"), read_table(spark, folder, "customer_master"))
+
+
+def delete_orders_cascade(spark: SparkSession, folder: str) -> DataFrame:
+    """Deletes the requested orders and their items from the operational
+    tables (published as a new version) and returns what was deleted."""
+    wh = warehouse_for(spark, folder)
+    oltp = wh.oltp
+    result = M.delete_orders(oltp.orders, oltp.order_items, read_table(spark, folder, "order_deletions"))
+    store = VersionedTables(spark, new_work_dir(spark, "oltp_after_deletes"))
+    version = store.write(
+        {
+            "deleted_orders": result.deleted,
+            "orders": result.orders,
+            "order_items": result.order_items,
+            "unmatched_requests": result.unmatched,
+        }
+    )
+    counts = {n: spark.read.parquet(store.path(n, version)).count() for n in ["deleted_orders", "orders", "order_items", "unmatched_requests"]}
+    store.publish(version, counts)
+    return spark.read.parquet(store.path("deleted_orders", version))
+
+
+# -- estimates -----------------------------------------------------------------
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return E.approx_distinct_customers_by_month(_staged(spark, folder))
+
+
+def approx_sales_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return E.approx_sales_quantiles_by_category(_star(spark, folder))
+
+
+def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return E.top_customers_by_lines(_staged(spark, folder))
+
+
+def sampled_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return E.sampled_sales_by_region(_staged(spark, folder))
+
+
+def category_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return E.category_sales_trend(_star(spark, folder))
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return E.monthly_sales_forecast(_star(spark, folder))
+
+
+def category_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return B.category_pair_affinity(_star(spark, folder))
+
+
+def replay_batches_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    return I.replay_orders(_staged(spark, folder))
+
+
+# -- drops ---------------------------------------------------------------------
+
+_CSV_OUT = ["file_name", "record_no", *SOURCE_COLUMNS]
+_ZIP_OUT = ["archive_name", "member_name", "record_no", *SOURCE_COLUMNS]
+
+
+def ingest_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the CSV drops, stage accepted files as new batches after the
+    existing staged lines, quarantine rejected ones; returns the staged
+    records of accepted files."""
+    drops = read_table(spark, folder, "csv_drops")
+    accepted, rejected = D.parse_csv_drops(drops)
+    area = StagingArea(spark, new_work_dir(spark, "staging"), _staged(spark, folder))
+    area.stage(accepted, rejected, drops.select("file_name", "arrived_at"), "file_name", F.localtimestamp())
+    return area.lines.read().select(F.col("source_name").alias("file_name"), "record_no", *SOURCE_COLUMNS)
+
+
+def ingest_zip_drops(spark: SparkSession, folder: str) -> DataFrame:
+    drops = read_table(spark, folder, "zip_drops")
+    accepted, rejected = D.parse_zip_drops(drops)
+    area = StagingArea(spark, new_work_dir(spark, "staging"), _staged(spark, folder))
+    area.stage(accepted, rejected, drops.select("archive_name", "arrived_at"), "archive_name", F.localtimestamp())
+    return area.lines.read().select(
+        F.col("source_name").alias("archive_name"), F.col("source_member").alias("member_name"), "record_no", *SOURCE_COLUMNS
+    )
+
+
+def unparsed_dates_report(spark: SparkSession, folder: str) -> DataFrame:
+    return D.unparsed_dates(D.tokenize_csv_drops(read_table(spark, folder, "csv_drops")))
+
+
+def stage_and_normalize_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage accepted CSV drops as new batches next to the staged lines, then
+    reload the operational tables from the whole staging table."""
+    drops = read_table(spark, folder, "csv_drops")
+    accepted, rejected = D.parse_csv_drops(drops)
+    area = StagingArea(spark, new_work_dir(spark, "staging"), _staged(spark, folder))
+    area.stage(accepted, rejected, drops.select("file_name", "arrived_at"), "file_name", F.localtimestamp())
+    staged = area.staged()
+    store = VersionedTables(spark, new_work_dir(spark, "oltp"))
+    load_operational(staged, store)
+    staging_count = staged.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("staging").alias("table_name"), "row_count")
+    return staging_count.unionByName(store.counts())
+
+
+# -- streams -------------------------------------------------------------------
+
+
+def _table_stream_path(folder: str, name: str) -> str:
+    # A glob, so the table may be one Parquet file or a folder of them; new
+    # files landing there are picked up by the next trigger.
+    return f"{folder.rstrip('/')}/{name}.parquet*"
+
+
+def _sales_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.stream_files(spark, _table_stream_path(folder, "sales_raw"), STAGED_SCHEMA)
+
+
+def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    store = ST.stream_monthly_sales(_sales_stream(spark, folder), new_work_dir(spark, "stream_monthly"))
+    return store.read("monthly_sales")
+
+
+def stream_daily_sales_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    store, _ = ST.stream_daily_sales_with_lateness(_sales_stream(spark, folder), new_work_dir(spark, "stream_daily"))
+    return store.read("daily_sales")
+
+
+def stream_dedup_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.stream_dedup_staged_rows(_sales_stream(spark, folder), new_work_dir(spark, "stream_dedup")).read()
+
+
+def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    store = ST.stream_customer_upsert(_sales_stream(spark, folder), new_work_dir(spark, "stream_customers"))
+    return store.read("customers").select(*CUSTOMERS)
+
+
+def stream_new_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.stream_new_orders(_sales_stream(spark, folder), new_work_dir(spark, "stream_orders")).read()
+
+
+def stream_ingest_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
+    schema = read_table(spark, folder, "csv_drops").schema
+    stream = ST.stream_files(spark, _table_stream_path(folder, "csv_drops"), schema)
+    area = ST.stream_ingest_drops(stream, new_work_dir(spark, "stream_csv"), "csv", F.localtimestamp(), _staged(spark, folder))
+    return area.lines.read().select(F.col("source_name").alias("file_name"), "record_no", *SOURCE_COLUMNS)
+
+
+def stream_ingest_zip_drops(spark: SparkSession, folder: str) -> DataFrame:
+    schema = read_table(spark, folder, "zip_drops").schema
+    stream = ST.stream_files(spark, _table_stream_path(folder, "zip_drops"), schema)
+    area = ST.stream_ingest_drops(stream, new_work_dir(spark, "stream_zip"), "zip", F.localtimestamp(), _staged(spark, folder))
+    return area.lines.read().select(
+        F.col("source_name").alias("archive_name"),
+        F.col("source_member").alias("member_name"),
+        "record_no",
+        "order_id",
+        "order_date",
+        "customer_id",
+        "product_id",
+        "sales",
+    )

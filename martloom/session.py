@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,10 +32,13 @@ def work_root(spark: SparkSession) -> str:
     if current is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "(HDFS, S3, ABFS, ...) before running martloom jobs"
-            )
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a shared folder "
+                    "(HDFS, S3, ABFS, ...) before running martloom jobs"
+                )
+            # A single-machine session: its own disk is the shared storage.
+            configured = tempfile.mkdtemp(prefix="martloom-")
         sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir()
     return current.rstrip("/")

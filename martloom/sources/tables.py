@@ -24,6 +24,7 @@ _PUBLISHED_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("published_at", T.TimestampNTZType()),
+        T.StructField("tag", T.StringType()),
     ]
 )
 
@@ -75,9 +76,11 @@ class VersionedTables:
     def path(self, name: str, version: str) -> str:
         return f"{self.root}/v={version}/{name}"
 
-    def publish(self, version: str, counts: Mapping[str, int]) -> None:
+    def publish(self, version: str, counts: Mapping[str, int], tag: str | None = None) -> None:
+        """Make ``version`` the newest; ``tag`` names the input it covers
+        (a stream epoch, a batch) so a replay can be recognised."""
         now = _now_row()
-        rows = [(version, name, int(n), now) for name, n in counts.items()]
+        rows = [(version, name, int(n), now, tag) for name, n in counts.items()]
         self.spark.createDataFrame(rows, _PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_published"
         )
@@ -87,6 +90,9 @@ class VersionedTables:
             return self.spark.createDataFrame([], _PUBLISHED_SCHEMA)
         return self.spark.read.schema(_PUBLISHED_SCHEMA).parquet(f"{self.root}/_published")
 
+    def has_tag(self, tag: str) -> bool:
+        return self.published().where(F.col("tag") == tag).limit(1).count() > 0
+
     def latest(self) -> str | None:
         row = self.published().agg(F.max("version")).first()
         return row[0] if row else None
