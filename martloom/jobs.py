@@ -494,3 +494,7 @@ def stream_ingest_zip_drops(spark: SparkSession, folder: str) -> DataFrame:
         "product_id",
         "sales",
     )
+
+
+def sales_by_ship_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return A.sales_by_ship_mode(_star(spark, folder))

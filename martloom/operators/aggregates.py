@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.schema import MONEY_SUM
-from martloom.session import shuffle_partitions, work_root
+from martloom.session import materialize, shuffle_partitions
 
 
 def rollup_with_total(
@@ -47,19 +47,14 @@ def ordered_running(
     """Position (1, 2, ...) and running sum of ``value`` in ``order_by`` order.
 
     Like :func:`martloom.operators.keys.assign_dense_keys`, this avoids a
-    single-partition window: rows are range-partitioned and checkpointed,
+    single-partition window: rows are range-partitioned and written out,
     each partition computes local positions and sums, and per-partition
     totals (one row per partition, broadcast) supply the offsets.
     ``order_by`` must give a total order for the result to be reproducible.
     """
     spark = df.sparkSession
-    work_root(spark)
     n = num_partitions or shuffle_partitions(spark)
-    ranged = (
-        df.repartitionByRange(n, *order_by)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = materialize(df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id()), "running")
     local = Window.partitionBy("_part").orderBy(*order_by)
     with_local = ranged.withColumn("_lpos", F.row_number().over(local)).withColumn(
         "_lsum", F.sum(value).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))

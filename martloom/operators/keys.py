@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martloom.session import shuffle_partitions, work_root
+from martloom.session import materialize, shuffle_partitions
 
 
 def assign_dense_keys(
@@ -28,20 +28,20 @@ def assign_dense_keys(
     Instead the rows are range-partitioned and sorted inside each partition,
     the per-partition counts (one small row per partition) are turned into
     running offsets, and each row's key is its partition offset plus its
-    position.  The range-partitioned data is checkpointed first: range bounds
+    position.  The range-partitioned rows are written out (with their
+    partition and position) before the offsets are counted: range bounds
     come from sampling, so recomputing them could move rows between
     partitions and break the offsets.  ``order_by`` should be unique per row
     for the numbering to be reproducible.
     """
     spark = df.sparkSession
-    work_root(spark)  # checkpoint() needs the shared folder
     n = num_partitions or shuffle_partitions(spark)
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_pos", F.monotonically_increasing_id()),
+        "dense-keys",
     )
     counts = ranged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")

@@ -17,6 +17,7 @@ from martloom.functions.dates import key_month, key_to_date, key_year
 from martloom.operators.aggregates import count_strictly_less, ordered_running, rollup_with_total
 from martloom.plans.warehouse import Star
 from martloom.schema import MONEY_SUM
+from martloom.session import materialize
 
 
 def _sum(col: str = "sales", alias: str = "total_sales"):
@@ -366,7 +367,8 @@ def rfm_scores(star: Star) -> DataFrame:
         F.datediff(key_to_date(F.lit(latest)), key_to_date("_last")).cast("int").alias("recency_days"),
         F.col("orders").cast("long").alias("frequency"),
         F.col("total_sales").alias("monetary"),
-    ).checkpoint(eager=True)
+    )
+    act = materialize(act, "rfm")
     n = act.count()
     scored = count_strictly_less(act, "recency_days", "_wr", descending=True)
     scored = count_strictly_less(scored, "frequency", "_wf")
@@ -455,3 +457,20 @@ def product_pareto_abc(star: Star) -> DataFrame:
         .otherwise("C")
     )
     return ranked.select("product_id", "total_sales", "position", "cumulative_share", cls.alias("abc_class"))
+
+
+def sales_by_ship_mode(star: Star) -> DataFrame:
+    """Revenue, orders and lines per ship mode through the ship-mode
+    dimension; facts of orders without a ship mode form their own group.
+    An order has one ship mode, so its distinct count per mode adds up."""
+    per_mode = star.fact.groupBy("ship_mode_sk").agg(
+        F.countDistinct("dd_order_id").alias("orders"), F.count(F.lit(1)).alias("items"), _sum()
+    )
+    out = per_mode.join(star.ship_modes, "ship_mode_sk", "left")
+    return out.select(
+        "ship_mode",
+        "orders",
+        "items",
+        "total_sales",
+        _ratio(F.col("total_sales"), F.sum("total_sales").over(Window.partitionBy())).alias("sales_share"),
+    )

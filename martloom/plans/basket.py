@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martloom.operators.keys import assign_dense_keys
 from martloom.plans.warehouse import Star
+from martloom.session import materialize
 
 _BITS = 63  # bits used per 64-bit word (the sign bit is left alone)
 _EXPRS_PER_PASS = 1000  # pair accumulators per aggregate pass
@@ -36,7 +37,8 @@ def category_pair_affinity(star: Star) -> DataFrame:
     n_orders = star.fact.select("dd_order_id").distinct().count()
     vocab = assign_dense_keys(order_subcats.select("sub_category").distinct(), ["sub_category"], "_idx").select(
         "sub_category", (F.col("_idx") - 1).cast("int").alias("_idx")
-    ).checkpoint(eager=True)
+    )
+    vocab = materialize(vocab, "basket-vocab")
     v = vocab.count()
     empty = "sub_category_a string, sub_category_b string, orders_together bigint, support double, lift double"
     if v < 2 or n_orders == 0:
@@ -52,7 +54,7 @@ def category_pair_affinity(star: Star) -> DataFrame:
             for w in range(words)
         ]
     )
-    baskets = masks.groupBy(*[f"_w{w}" for w in range(words)]).agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
+    baskets = materialize(masks.groupBy(*[f"_w{w}" for w in range(words)]).agg(F.count(F.lit(1)).alias("_c")), "baskets")
 
     singles = baskets.agg(*[F.sum(F.when(_has(i), F.col("_c")).otherwise(0)).alias(f"s{i}") for i in range(v)])
     single_rows = singles.selectExpr(

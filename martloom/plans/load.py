@@ -7,6 +7,7 @@ that produced them, so a report costs a scan of the columns it needs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,11 @@ def load_operational(staged: DataFrame, store: VersionedTables) -> OperationalTa
     """Build customers and products, then orders, then items, each written
     and read back before the next step uses it; check all four; publish."""
     spark = staged.sparkSession
-    version = store.write({"customers": normalize_customers(staged), "products": normalize_products(staged)})
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers_f = pool.submit(normalize_customers, staged)
+        products_f = pool.submit(normalize_products, staged)
+        first = {"customers": customers_f.result(), "products": products_f.result()}
+    version = store.write(first)
     customers = spark.read.parquet(store.path("customers", version))
     products = spark.read.parquet(store.path("products", version))
     store.write({"orders": normalize_orders(staged, customers)}, version)
@@ -46,7 +51,7 @@ def load_operational(staged: DataFrame, store: VersionedTables) -> OperationalTa
     assert_no_violations(rule_violations(tables, OPERATIONAL_RULES))
     counts = {r.table_name: r.row_count for r in row_counts(tables).collect()}
     store.publish(version, counts)
-    return OperationalTables(**tables)
+    return OperationalTables(**tables, keys_dense_by_id=True)
 
 
 @dataclass
@@ -58,7 +63,9 @@ class Warehouse:
 
     @property
     def oltp(self) -> OperationalTables:
-        return OperationalTables(**{n: self.oltp_store.read(n) for n in OPERATIONAL_TABLES})
+        return OperationalTables(
+            **{n: self.oltp_store.read(n) for n in OPERATIONAL_TABLES}, keys_dense_by_id=True
+        )
 
 
 def build_warehouse_from(staged: DataFrame, root: str) -> Warehouse:

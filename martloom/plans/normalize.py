@@ -132,6 +132,9 @@ class OperationalTables:
     products: DataFrame
     orders: DataFrame
     order_items: DataFrame
+    # True when customer and product keys are 1..n in id order, as a fresh
+    # load numbers them; the star can then reuse them as its own keys.
+    keys_dense_by_id: bool = False
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {

@@ -508,3 +508,15 @@ STAR_REPORT_SQL = {
     "rfm_scores": RFM_SCORES_SQL,
     "sales_anomaly_months": SALES_ANOMALY_MONTHS_SQL,
 }
+
+SALES_BY_SHIP_MODE_SQL = _with(
+    f"""
+SELECT sm.ship_mode, count(DISTINCT f.dd_order_id) AS orders, count(*) AS items, {_S} AS total_sales,
+       CASE WHEN sum(sum(f.sales)) OVER () <> 0
+            THEN CAST(sum(f.sales) AS DOUBLE) / CAST(sum(sum(f.sales)) OVER () AS DOUBLE) END AS sales_share
+FROM f LEFT JOIN dim_ship_mode sm USING (ship_mode_sk)
+GROUP BY sm.ship_mode
+"""
+)
+
+STAR_REPORT_SQL["sales_by_ship_mode"] = SALES_BY_SHIP_MODE_SQL

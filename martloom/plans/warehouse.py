@@ -40,12 +40,17 @@ def dim_ship_mode(orders: DataFrame) -> DataFrame:
     return assign_dense_keys(modes, ["ship_mode"], "ship_mode_sk").select(*DIM_SHIP_MODE)
 
 
-def dim_customer(customers: DataFrame) -> DataFrame:
-    """Every customer, with or without orders, under a fresh key."""
+def dim_customer(customers: DataFrame, keys_dense_by_id: bool = False) -> DataFrame:
+    """Every customer, with or without orders, under a fresh key numbered in
+    id order (the operational key itself when that is already so)."""
+    if keys_dense_by_id:
+        return customers.withColumnRenamed("customer_key", "customer_sk").select(*DIM_CUSTOMER)
     return assign_dense_keys(customers.drop("customer_key"), ["customer_id"], "customer_sk").select(*DIM_CUSTOMER)
 
 
-def dim_product(products: DataFrame) -> DataFrame:
+def dim_product(products: DataFrame, keys_dense_by_id: bool = False) -> DataFrame:
+    if keys_dense_by_id:
+        return products.withColumnRenamed("product_key", "product_sk").select(*DIM_PRODUCT)
     return assign_dense_keys(products.drop("product_key"), ["product_id"], "product_sk").select(*DIM_PRODUCT)
 
 
@@ -91,28 +96,36 @@ def fact_sales(
     products_dim: DataFrame,
     ship_modes: DataFrame,
 ) -> DataFrame:
-    """One fact per order item (repeats stay repeated)."""
-    cust_sk = oltp.customers.select("customer_key", "customer_id").join(
-        customers_dim.select("customer_id", "customer_sk"), "customer_id"
-    )
-    prod_sk = oltp.products.select("product_key", "product_id").join(
-        products_dim.select("product_id", "product_sk"), "product_id"
-    )
-    headers = (
-        oltp.orders.select(
-            "order_key",
-            "customer_key",
-            F.col("order_id").alias("dd_order_id"),
-            date_key("order_date").alias("order_date_sk"),
-            date_key("ship_date").alias("ship_date_sk"),
-            "ship_mode",
+    """One fact per order item (repeats stay repeated).
+
+    When the operational keys already number customers and products in id
+    order, they are the dimension keys and the id lookups are skipped."""
+    if oltp.keys_dense_by_id:
+        cust_sk = oltp.customers.select("customer_key", F.col("customer_key").alias("customer_sk"))
+        prod_sk = oltp.products.select("product_key", F.col("product_key").alias("product_sk"))
+    else:
+        cust_sk = oltp.customers.select("customer_key", "customer_id").join(
+            customers_dim.select("customer_id", "customer_sk"), "customer_id"
         )
-        .join(cust_sk.select("customer_key", "customer_sk"), "customer_key")
-        .join(ship_modes, "ship_mode", "left")
-    )
-    facts = oltp.order_items.select("item_key", "order_key", "product_key", "line_total").join(
-        headers, "order_key"
-    ).join(prod_sk.select("product_key", "product_sk"), "product_key")
+        prod_sk = oltp.products.select("product_key", "product_id").join(
+            products_dim.select("product_id", "product_sk"), "product_id"
+        )
+    headers = oltp.orders.select(
+        "order_key",
+        "customer_key",
+        F.col("order_id").alias("dd_order_id"),
+        date_key("order_date").alias("order_date_sk"),
+        date_key("ship_date").alias("ship_date_sk"),
+        "ship_mode",
+    ).join(ship_modes, "ship_mode", "left")
+    items = oltp.order_items.select("item_key", "order_key", "product_key", "line_total")
+    if oltp.keys_dense_by_id:
+        facts = items.join(headers, "order_key").select(
+            "*", F.col("customer_key").alias("customer_sk"), F.col("product_key").alias("product_sk")
+        )
+    else:
+        headers = headers.join(cust_sk.select("customer_key", "customer_sk"), "customer_key")
+        facts = items.join(headers, "order_key").join(prod_sk.select("product_key", "product_sk"), "product_key")
     return facts.select(
         F.col("item_key").alias("fact_id"),
         "customer_sk",
@@ -171,8 +184,8 @@ def build_star(oltp: OperationalTables, store: VersionedTables) -> Star:
     version = store.write(
         {
             "dim_ship_mode": dim_ship_mode(oltp.orders),
-            "dim_customer": dim_customer(oltp.customers),
-            "dim_product": dim_product(oltp.products),
+            "dim_customer": dim_customer(oltp.customers, oltp.keys_dense_by_id),
+            "dim_product": dim_product(oltp.products, oltp.keys_dense_by_id),
             "dim_date": dim_date(oltp.orders),
         }
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for.  They are applied by the caller when it
 # builds its session; the library never overrides a running session's choice.
@@ -49,5 +49,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/martloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it
+    back: a lineage cut that survives lost executors (the data is on shared
+    storage) and, unlike ``checkpoint()``, computes its input only once."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from martloom.functions.clean import null_token_to_null, parse_date, parse_money
 from martloom.schema import CSV_HEADERS, SOURCE_COLUMNS
+from martloom.session import materialize
 
 _CHUNK = 50_000  # records per pandas frame leaving the tokenizer
 
@@ -166,15 +167,15 @@ def split_accepted(typed: DataFrame, unit: str) -> tuple[DataFrame, DataFrame]:
 
 def parse_csv_drops(drops: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted records, rejected files) of raw CSV drops."""
-    # Checkpointed so the Python tokenizer runs once for both the verdict
-    # and the records.
-    typed = type_records(tokenize_csv_drops(drops), ["file_name", "record_no"]).checkpoint(eager=True)
+    # Written out so the Python tokenizer runs once for both the verdict and
+    # the records.
+    typed = materialize(type_records(tokenize_csv_drops(drops), ["file_name", "record_no"]), "csv-records")
     return split_accepted(typed, "file_name")
 
 
 def parse_zip_drops(drops: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted records, rejected archives) of ZIP drops."""
-    raw = tokenize_zip_drops(drops).checkpoint(eager=True)
+    raw = materialize(tokenize_zip_drops(drops), "zip-records")
     broken = raw.where(F.col("error").isNotNull()).select("archive_name", F.col("error").alias("reason"))
     typed = type_records(raw.where(F.col("error").isNull()), ["archive_name", "member_name", "record_no"])
     accepted, bad_sales = split_accepted(typed, "archive_name")

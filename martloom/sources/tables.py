@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +69,21 @@ class VersionedTables:
         self.root = root.rstrip("/")
 
     def write(self, tables: Mapping[str, DataFrame], version: str | None = None) -> str:
+        """Write every table of a version; independent tables are written by
+        concurrent Spark jobs so small ones do not wait for large ones."""
         version = version or _new_id()
-        for name, df in tables.items():
+        items = list(tables.items())
+        if len(items) == 1:
+            name, df = items[0]
             df.write.mode("errorifexists").parquet(self.path(name, version))
+            return version
+        with ThreadPoolExecutor(max_workers=len(items)) as pool:
+            futures = [
+                pool.submit(lambda n, d: d.write.mode("errorifexists").parquet(self.path(n, version)), name, df)
+                for name, df in items
+            ]
+            for f in futures:
+                f.result()
         return version
 
     def path(self, name: str, version: str) -> str:
