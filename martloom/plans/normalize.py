@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.clean import blank_to_null, id_key, money_or_zero, strip_spaces
 from martloom.operators.keys import assign_dense_keys, lowest_per_key
+from martloom.operators.projections import with_defaults, with_generated
 from martloom.schema import (
     CUSTOMER_ATTRS,
     CUSTOMERS,
@@ -116,14 +117,13 @@ def normalize_order_items(staged: DataFrame, orders: DataFrame, products: DataFr
     items = lines.join(orders.select("order_id", "order_key"), "order_id", "inner").join(
         products.select("product_id", "product_key"), "product_id", "inner"
     )
-    return items.select(
-        F.monotonically_increasing_id().alias("item_key"),
-        "order_key",
-        "product_key",
-        F.lit(1).alias("quantity"),
-        "unit_price",
-        (F.lit(1) * F.col("unit_price")).cast(MONEY).alias("line_total"),
-    ).select(*ORDER_ITEMS)
+    items = with_defaults(
+        items.select(F.monotonically_increasing_id().alias("item_key"), "order_key", "product_key", "unit_price"),
+        {"quantity": F.lit(1)},
+    )
+    return with_generated(items, {"line_total": (F.col("quantity") * F.col("unit_price")).cast(MONEY)}).select(
+        *ORDER_ITEMS
+    )
 
 
 @dataclass

@@ -16,20 +16,26 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martloom.functions.clean import null_token_to_null, parse_date, parse_money
 from martloom.schema import CSV_HEADERS, SOURCE_COLUMNS
-from martloom.session import materialize
+from martloom.session import materialize, shuffle_partitions
 
 _CHUNK = 50_000  # records per pandas frame leaving the tokenizer
 
+# The tokenizer functions travel to executors by value, so Python workers do
+# not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RAW_FIELDS = [T.StructField(c, T.StringType()) for c in SOURCE_COLUMNS]
 
 RAW_CSV_SCHEMA = T.StructType(
@@ -120,8 +126,14 @@ def _zip_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _one_file_per_task(drops: DataFrame, key: str) -> DataFrame:
+    """About one file per task, up to a few tasks per core; beyond that a
+    task takes several files in turn (Arrow batches are capped by
+    ``spark.sql.execution.arrow.maxBytesPerBatch``, so a task never holds
+    many large files at once)."""
+    spark = drops.sparkSession
     n = drops.select(key).count()
-    return drops.repartition(max(1, n), key)
+    cap = 4 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return drops.repartition(max(1, min(n, cap)), key)
 
 
 def tokenize_csv_drops(drops: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def test_approx_quantiles_rank_error(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_top_customers_contract(spark, data_root, folder):
+def test_top_customers_bounds(spark, data_root, folder):
     path = f"{data_root}/{folder}"
     rows = _sql(
         path,
