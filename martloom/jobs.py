@@ -42,7 +42,7 @@ from martloom.schema import (
     SOURCE_COLUMNS,
     STAGED_SCHEMA,
 )
-from martloom.session import new_work_dir
+from martloom.session import new_work_dir, state_dir
 from martloom.sources.tables import VersionedTables
 
 
@@ -404,7 +404,7 @@ def ingest_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
     records of accepted files."""
     drops = read_table(spark, folder, "csv_drops")
     accepted, rejected = D.parse_csv_drops(drops)
-    area = StagingArea(spark, new_work_dir(spark, "staging"), _staged(spark, folder))
+    area = StagingArea(spark, state_dir(spark, "ingest_csv", folder), _staged(spark, folder))
     area.stage(accepted, rejected, drops.select("file_name", "arrived_at"), "file_name", F.localtimestamp())
     return area.lines.read().select(F.col("source_name").alias("file_name"), "record_no", *SOURCE_COLUMNS)
 
@@ -412,7 +412,7 @@ def ingest_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_zip_drops(spark: SparkSession, folder: str) -> DataFrame:
     drops = read_table(spark, folder, "zip_drops")
     accepted, rejected = D.parse_zip_drops(drops)
-    area = StagingArea(spark, new_work_dir(spark, "staging"), _staged(spark, folder))
+    area = StagingArea(spark, state_dir(spark, "ingest_zip", folder), _staged(spark, folder))
     area.stage(accepted, rejected, drops.select("archive_name", "arrived_at"), "archive_name", F.localtimestamp())
     return area.lines.read().select(
         F.col("source_name").alias("archive_name"), F.col("source_member").alias("member_name"), "record_no", *SOURCE_COLUMNS
@@ -428,7 +428,7 @@ def stage_and_normalize_drops(spark: SparkSession, folder: str) -> DataFrame:
     reload the operational tables from the whole staging table."""
     drops = read_table(spark, folder, "csv_drops")
     accepted, rejected = D.parse_csv_drops(drops)
-    area = StagingArea(spark, new_work_dir(spark, "staging"), _staged(spark, folder))
+    area = StagingArea(spark, state_dir(spark, "stage_and_normalize", folder), _staged(spark, folder))
     area.stage(accepted, rejected, drops.select("file_name", "arrived_at"), "file_name", F.localtimestamp())
     staged = area.staged()
     store = VersionedTables(spark, new_work_dir(spark, "oltp"))
@@ -440,6 +440,10 @@ def stage_and_normalize_drops(spark: SparkSession, folder: str) -> DataFrame:
 # -- streams -------------------------------------------------------------------
 
 
+# Files per micro-batch: bounds the work of one trigger on a large backlog.
+_FILES_PER_TRIGGER = 1000
+
+
 def _table_stream_path(folder: str, name: str) -> str:
     # A glob, so the table may be one Parquet file or a folder of them; new
     # files landing there are picked up by the next trigger.
@@ -447,43 +451,43 @@ def _table_stream_path(folder: str, name: str) -> str:
 
 
 def _sales_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.stream_files(spark, _table_stream_path(folder, "sales_raw"), STAGED_SCHEMA)
+    return ST.stream_files(spark, _table_stream_path(folder, "sales_raw"), STAGED_SCHEMA, max_files=_FILES_PER_TRIGGER)
 
 
 def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    store = ST.stream_monthly_sales(_sales_stream(spark, folder), new_work_dir(spark, "stream_monthly"))
+    store = ST.stream_monthly_sales(_sales_stream(spark, folder), state_dir(spark, "stream_monthly", folder))
     return store.read("monthly_sales")
 
 
 def stream_daily_sales_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    store, _ = ST.stream_daily_sales_with_lateness(_sales_stream(spark, folder), new_work_dir(spark, "stream_daily"))
+    store, _ = ST.stream_daily_sales_with_lateness(_sales_stream(spark, folder), state_dir(spark, "stream_daily", folder))
     return store.read("daily_sales")
 
 
 def stream_dedup_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.stream_dedup_staged_rows(_sales_stream(spark, folder), new_work_dir(spark, "stream_dedup")).read()
+    return ST.stream_dedup_staged_rows(_sales_stream(spark, folder), state_dir(spark, "stream_dedup", folder)).read()
 
 
 def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    store = ST.stream_customer_upsert(_sales_stream(spark, folder), new_work_dir(spark, "stream_customers"))
+    store = ST.stream_customer_upsert(_sales_stream(spark, folder), state_dir(spark, "stream_customers", folder))
     return store.read("customers").select(*CUSTOMERS)
 
 
 def stream_new_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.stream_new_orders(_sales_stream(spark, folder), new_work_dir(spark, "stream_orders")).read()
+    return ST.stream_new_orders(_sales_stream(spark, folder), state_dir(spark, "stream_orders", folder)).read()
 
 
 def stream_ingest_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
     schema = read_table(spark, folder, "csv_drops").schema
-    stream = ST.stream_files(spark, _table_stream_path(folder, "csv_drops"), schema)
-    area = ST.stream_ingest_drops(stream, new_work_dir(spark, "stream_csv"), "csv", F.localtimestamp(), _staged(spark, folder))
+    stream = ST.stream_files(spark, _table_stream_path(folder, "csv_drops"), schema, max_files=_FILES_PER_TRIGGER)
+    area = ST.stream_ingest_drops(stream, state_dir(spark, "stream_csv", folder), "csv", F.localtimestamp(), _staged(spark, folder))
     return area.lines.read().select(F.col("source_name").alias("file_name"), "record_no", *SOURCE_COLUMNS)
 
 
 def stream_ingest_zip_drops(spark: SparkSession, folder: str) -> DataFrame:
     schema = read_table(spark, folder, "zip_drops").schema
-    stream = ST.stream_files(spark, _table_stream_path(folder, "zip_drops"), schema)
-    area = ST.stream_ingest_drops(stream, new_work_dir(spark, "stream_zip"), "zip", F.localtimestamp(), _staged(spark, folder))
+    stream = ST.stream_files(spark, _table_stream_path(folder, "zip_drops"), schema, max_files=_FILES_PER_TRIGGER)
+    area = ST.stream_ingest_drops(stream, state_dir(spark, "stream_zip", folder), "zip", F.localtimestamp(), _staged(spark, folder))
     return area.lines.read().select(
         F.col("source_name").alias("archive_name"),
         F.col("source_member").alias("member_name"),

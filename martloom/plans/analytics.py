@@ -90,12 +90,15 @@ def rank_category_by_year(star: Star) -> DataFrame:
 
 
 def _segment_category(star: Star) -> DataFrame:
-    f = star.fact.select("customer_sk", "product_sk", "sales")
+    """Facts are summed per (customer, product) first: a customer with a
+    large share of the facts collapses map-side, so neither dimension join
+    (broadcast or sort-merge) sees a hot key."""
+    pairs = star.fact.groupBy("customer_sk", "product_sk").agg(_sum())
     return (
-        f.join(star.customers.select("customer_sk", "segment"), "customer_sk")
+        pairs.join(star.customers.select("customer_sk", "segment"), "customer_sk")
         .join(star.products.select("product_sk", "category"), "product_sk")
         .groupBy("segment", "category")
-        .agg(_sum())
+        .agg(_sum("total_sales"))
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -47,6 +48,24 @@ def work_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+# Bumped whenever the layout of a stateful job's folder changes, so a job
+# never resumes from state written in an older layout.
+STATE_LAYOUT = "1"
+
+
+def state_dir(spark: SparkSession, name: str, *keys: str) -> str:
+    """A folder that outlives the application, for jobs that must resume
+    after a restart (staging ledgers, stream checkpoints).
+
+    It sits under the configured ``spark.checkpoint.dir`` itself (not the
+    per-application subfolder Spark adds) and is named after the job and its
+    input, so the same job on the same input finds its own progress again.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or work_root(spark)
+    digest = hashlib.sha1("\x00".join(keys).encode("utf-8")).hexdigest()[:16]
+    return f"{base.rstrip('/')}/martloom-state/layout-{STATE_LAYOUT}/{name}-{digest}"
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/martloom/{name}-{uuid.uuid4().hex[:12]}"
