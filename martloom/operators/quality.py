@@ -16,10 +16,11 @@ from martloom.operators.keys import orphans
 
 
 def null_violations(df: DataFrame, table_name: str, cols: list[str]) -> DataFrame:
-    """One row per column: how many rows hold NULL there (one scan)."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    stacked = ", ".join(f"'not_null:{c}', `{c}`" for c in cols)
-    return counts.selectExpr(f"stack({len(cols)}, {stacked}) as (rule, violations)").select(
+    """One row per column: how many rows hold NULL there, plus a ``rows``
+    row with the table's row count, all from one scan."""
+    counts = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    stacked = ", ".join(["'rows', `__rows`"] + [f"'not_null:{c}', `{c}`" for c in cols])
+    return counts.selectExpr(f"stack({len(cols) + 1}, {stacked}) as (rule, violations)").select(
         F.lit(table_name).alias("table_name"), "rule", F.col("violations").cast("long")
     )
 
@@ -44,7 +45,8 @@ def orphan_rows(child: DataFrame, table_name: str, fk: str, parent: DataFrame, p
 
 
 def rule_violations(tables: Mapping[str, DataFrame], rules: Mapping[str, dict]) -> DataFrame:
-    """Violations of every declared rule, rules without violations included.
+    """Violations of every declared rule, rules without violations included;
+    tables with not-null rules also report their row count under ``rows``.
 
     ``rules`` maps a table name to ``{"not_null": [...], "unique": [...],
     "foreign": [(fk, parent_table, pk), ...]}``.
@@ -70,9 +72,10 @@ class IntegrityError(Exception):
 
 def assert_no_violations(violations: DataFrame, allow: tuple[str, ...] = ()) -> list[tuple[str, str, int]]:
     """Fail when a rule (other than those whose kind is in ``allow``) has
-    violations.  Returns every rule's count (one small row per rule)."""
+    violations.  Returns every rule's count (one small row per rule) and the
+    ``rows`` counts."""
     rows = [(r.table_name, r.rule, int(r.violations)) for r in violations.collect()]
-    bad = [r for r in rows if r[2] > 0 and r[1].split(":")[0] not in allow]
+    bad = [r for r in rows if r[1] != "rows" and r[2] > 0 and r[1].split(":")[0] not in allow]
     if bad:
         raise IntegrityError("; ".join(f"{t} {rule}: {n}" for t, rule, n in bad))
     return rows
@@ -90,3 +93,8 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def counts_of(checked: list[tuple[str, str, int]]) -> dict[str, int]:
+    """Row counts reported alongside the rule checks."""
+    return {t: n for t, rule, n in checked if rule == "rows"}

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martloom.operators.quality import assert_no_violations, row_counts, rule_violations
+from martloom.operators.quality import assert_no_violations, counts_of, rule_violations
 from martloom.plans.normalize import (
     OperationalTables,
     normalize_customers,
@@ -48,8 +48,7 @@ def load_operational(staged: DataFrame, store: VersionedTables) -> OperationalTa
     orders = spark.read.parquet(store.path("orders", version))
     store.write({"order_items": normalize_order_items(staged, orders, products)}, version)
     tables = {n: spark.read.parquet(store.path(n, version)) for n in OPERATIONAL_TABLES}
-    assert_no_violations(rule_violations(tables, OPERATIONAL_RULES))
-    counts = {r.table_name: r.row_count for r in row_counts(tables).collect()}
+    counts = counts_of(assert_no_violations(rule_violations(tables, OPERATIONAL_RULES)))
     store.publish(version, counts)
     return OperationalTables(**tables, keys_dense_by_id=True)
 

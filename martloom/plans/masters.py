@@ -58,7 +58,7 @@ def master_constraint_check(customer_master: DataFrame, product_master: DataFram
     return rule_violations(
         {"customer_master": customer_master, "product_master": product_master, "order_master": order_master},
         MASTER_RULES,
-    )
+    ).where(F.col("rule") != "rows")
 
 
 def master_foreign_key_orphans(order_master: DataFrame, customer_master: DataFrame) -> DataFrame:

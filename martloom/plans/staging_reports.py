@@ -95,9 +95,23 @@ def order_attribute_conflicts(staged: DataFrame) -> DataFrame:
 
 def repeated_staged_rows(staged: DataFrame) -> DataFrame:
     """Groups of lines equal on all 18 source columns (NULL equals NULL),
-    with how many copies and over how many batches."""
+    with how many copies and over how many batches.
+
+    Most lines are unique, so only a 64-bit fingerprint of every line is
+    shuffled first; full lines are grouped only where a fingerprint repeats.
+    Fingerprint collisions just add candidates, which the exact grouping
+    then separates."""
+    fingerprint = F.xxhash64(*SOURCE_COLUMNS)
+    repeated = (
+        staged.select(fingerprint.alias("_fp"))
+        .groupBy("_fp")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_fp")
+    )
+    candidates = staged.withColumn("_fp", fingerprint).join(repeated, "_fp", "left_semi")
     return (
-        staged.groupBy(*SOURCE_COLUMNS)
+        candidates.groupBy(*SOURCE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("batch_id").alias("batches"))
         .where(F.col("copies") > 1)
     )

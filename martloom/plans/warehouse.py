@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.dates import date_key, is_weekend, iso_weekday
 from martloom.operators.keys import assign_dense_keys
-from martloom.operators.quality import assert_no_violations, row_counts, rule_violations
+from martloom.operators.quality import assert_no_violations, counts_of, rule_violations
 from martloom.plans.normalize import OperationalTables
 from martloom.schema import (
     DIM_CUSTOMER,
@@ -195,7 +195,6 @@ def build_star(oltp: OperationalTables, store: VersionedTables) -> Star:
         version,
     )
     tables = {n: spark.read.parquet(store.path(n, version)) for n in STAR_TABLES}
-    assert_no_violations(rule_violations(tables, STAR_RULES))
-    counts = {r.table_name: r.row_count for r in row_counts(tables).collect()}
+    counts = counts_of(assert_no_violations(rule_violations(tables, STAR_RULES)))
     store.publish(version, counts)
     return Star(store, version)
