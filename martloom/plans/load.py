@@ -19,10 +19,12 @@ from martloom.plans.normalize import (
     normalize_order_items,
     normalize_orders,
     normalize_products,
+    order_candidates,
+    order_pairs,
 )
 from martloom.plans.warehouse import Star, build_star
 from martloom.schema import OPERATIONAL_RULES
-from martloom.session import new_work_dir
+from martloom.session import materialize, new_work_dir
 from martloom.sources.tables import VersionedTables
 
 OPERATIONAL_TABLES = ["customers", "products", "orders", "order_items"]
@@ -37,14 +39,18 @@ def load_operational(staged: DataFrame, store: VersionedTables) -> OperationalTa
     """Build customers and products, then orders, then items, each written
     and read back before the next step uses it; check all four; publish."""
     spark = staged.sparkSession
-    with ThreadPoolExecutor(max_workers=2) as pool:
+    # Customers, products and the order-candidate reduction only read the
+    # staged lines, so they run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
         customers_f = pool.submit(normalize_customers, staged)
         products_f = pool.submit(normalize_products, staged)
+        pairs_f = pool.submit(lambda: materialize(order_pairs(order_candidates(staged)), "order-pairs"))
         first = {"customers": customers_f.result(), "products": products_f.result()}
+        pairs = pairs_f.result()
     version = store.write(first)
     customers = spark.read.parquet(store.path("customers", version))
     products = spark.read.parquet(store.path("products", version))
-    store.write({"orders": normalize_orders(staged, customers)}, version)
+    store.write({"orders": normalize_orders(staged, customers, pairs)}, version)
     orders = spark.read.parquet(store.path("orders", version))
     store.write({"order_items": normalize_order_items(staged, orders, products)}, version)
     tables = {n: spark.read.parquet(store.path(n, version)) for n in OPERATIONAL_TABLES}

@@ -73,27 +73,43 @@ def order_candidates(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
     )
 
 
-def order_headers(candidates: DataFrame, customers: DataFrame) -> DataFrame:
-    """One winning header per order id among candidates whose customer is in
-    ``customers``, with that customer's ``customer_key``.
-
-    Candidates are first reduced to one row per (order, customer), which
-    shrinks the input of the customer lookup from lines to orders, then the
-    overall winner per order is taken.
-    """
-    per_pair = lowest_per_key(
+def order_pairs(candidates: DataFrame) -> DataFrame:
+    """The lowest candidate line per (order, customer): lines reduced to about
+    one row per order before any lookup."""
+    return lowest_per_key(
         candidates, ["order_id", "customer_id"], ["order_date", "ship_date", "ship_mode"],
         ["order_date", "ship_date", "ship_mode"],
     )
-    known = per_pair.join(customers.select("customer_id", "customer_key"), "customer_id", "inner")
+
+
+def headers_from_pairs(pairs: DataFrame, customers: DataFrame) -> DataFrame:
+    """Keep pairs whose customer is in ``customers`` and take the overall
+    winner per order, with that customer's ``customer_key``."""
+    known = pairs.join(customers.select("customer_id", "customer_key"), "customer_id", "inner")
     return lowest_per_key(
         known, ["order_id"], ORDER_WINNER_ORDER,
         ["order_date", "ship_date", "ship_mode", "customer_id", "customer_key"],
     )
 
 
-def normalize_orders(staged: DataFrame, customers: DataFrame) -> DataFrame:
-    headers = order_headers(order_candidates(staged), customers)
+def order_headers(candidates: DataFrame, customers: DataFrame) -> DataFrame:
+    """One winning header per order id among candidates whose customer is in
+    ``customers``, with that customer's ``customer_key``.
+
+    Candidates are first reduced to one row per (order, customer), which
+    shrinks the input of the customer lookup from lines to orders, then the
+    overall winner per order is taken (the winner over all lines is the
+    winner over each customer's best line).
+    """
+    return headers_from_pairs(order_pairs(candidates), customers)
+
+
+def normalize_orders(staged: DataFrame, customers: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Order headers with dense keys; ``pairs`` may be the already reduced
+    :func:`order_pairs` of ``staged``."""
+    if pairs is None:
+        pairs = order_pairs(order_candidates(staged))
+    headers = headers_from_pairs(pairs, customers)
     return assign_dense_keys(headers, ["order_id"], "order_key").select(*ORDERS)
 
 
