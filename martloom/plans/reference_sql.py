@@ -520,3 +520,12 @@ GROUP BY sm.ship_mode
 )
 
 STAR_REPORT_SQL["sales_by_ship_mode"] = SALES_BY_SHIP_MODE_SQL
+
+# The fact and item tables without their ids, which carry no meaning beyond
+# being unique; the ids themselves are checked for uniqueness separately.
+FACT_SALES_WITHOUT_ID_SQL = _with(
+    "SELECT customer_sk, product_sk, order_date_sk, ship_date_sk, ship_mode_sk, dd_order_id, sales FROM fact_sales"
+)
+ORDER_ITEMS_WITHOUT_ID_SQL = _with(
+    "SELECT order_key, product_key, quantity, unit_price, line_total FROM order_items"
+)

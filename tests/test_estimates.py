@@ -87,3 +87,41 @@ def test_forecast_has_three_future_months_per_category(spark, data_root):
     for cat, fs in by_cat.items():
         assert sorted(h for _, _, h, _ in fs) == [1, 2, 3]
         assert all(f >= 0 for *_, f in fs)
+
+
+@pytest.mark.parametrize("cut", ["2025-10-01", "2026-07-01"])
+def test_forecast_held_out_accuracy(spark, data_root, cut):
+    """Fit on orders before ``cut``, forecast the next three months, compare
+    with what the full data shows for them."""
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from martloom.plans import estimates as E
+    from martloom.plans.load import build_warehouse_from, read_table
+
+    staged = read_table(spark, f"{data_root}/sf0.01", "sales_raw")
+    full = build_warehouse_from(staged, tempfile.mkdtemp(prefix="full-"))
+    history = build_warehouse_from(staged.where(F.col("order_date") < cut), tempfile.mkdtemp(prefix="hist-"))
+    per, m0, _ = E._category_months(full.star)
+    actual = {(r.category, (m0 + r.t) // 12, (m0 + r.t) % 12 + 1): float(r.y) for r in per.collect()}
+    errors = []
+    for r in E.monthly_sales_forecast(history.star).collect():
+        if r.category is None:
+            continue
+        a = actual[(r.category, r.year, r.month)]
+        errors.append(abs(r.forecast_sales - a) / a)
+    assert len(errors) == 9
+    assert sum(errors) / len(errors) < 0.25
+
+
+def test_sampled_estimate_is_close_to_exact(spark, data_root):
+    path = f"{data_root}/sf0.1"
+    exact = {
+        r: float(s)
+        for r, s in _sql(path, "SELECT nullif(trim(region, ' '), ''), sum(coalesce(sales, 0)) FROM sales_raw GROUP BY 1")
+    }
+    for r in jobs.sampled_sales_by_region(spark, path).collect():
+        half_width = (r.ci_high - r.ci_low) / 2
+        # Four standard errors: far outside that is a bug, not bad luck.
+        assert abs(r.est_sales - exact[r.region]) <= 2.05 * half_width, r
