@@ -75,38 +75,47 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers from all staged lines: one row per cleaned id, per-column surviving attributes, dense keys."""
     return _oltp(spark, folder).customers.select(*CUSTOMERS)
 
 
 def normalize_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products from all staged lines: one row per cleaned id, surviving attributes, dense keys."""
     return _oltp(spark, folder).products.select(*PRODUCTS)
 
 
 def normalize_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One order header per trimmed order id, from lines with an id, an order date and a known customer."""
     return _oltp(spark, folder).orders.select(*ORDERS)
 
 
 def normalize_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One item per staged line whose order and product exist; quantity 1, the line amount as price."""
     return _oltp(spark, folder).order_items.select(*ORDER_ITEMS)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension: every loaded customer under a key numbered in id order."""
     return _star(spark, folder).customers.select(*DIM_CUSTOMER)
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension: every loaded product under a key numbered in id order."""
     return _star(spark, folder).products.select(*DIM_PRODUCT)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-free calendar over all order and ship dates of the loaded orders."""
     return _star(spark, folder).dates.select(*DIM_DATE)
 
 
 def dim_ship_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-blank ship modes of the loaded orders, keyed in code-point order."""
     return _star(spark, folder).ship_modes.select(*DIM_SHIP_MODE)
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales fact: one row per order item with dimension keys, date keys, order id and amount."""
     return _star(spark, folder).fact.select(*FACT_SALES)
 
 
@@ -114,118 +123,147 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rollup_year_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by order year and month with year subtotals and a grand total."""
     return A.rollup_year_month(_star(spark, folder))
 
 
 def cube_region_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by customer region and segment, by each alone and overall."""
     return A.cube_region_segment(_star(spark, folder))
 
 
 def rank_category_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories ranked by sales within each order year; ties share a rank and leave a gap."""
     return A.rank_category_by_year(_star(spark, folder))
 
 
 def dense_rank_category_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories ranked by sales within each customer segment; ties leave no gap."""
     return A.dense_rank_category_by_segment(_star(spark, folder))
 
 
 def month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales with the previous month that had sales and the change."""
     return A.month_over_month(_star(spark, folder))
 
 
 def top_categories_per_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """The top three categories per segment by dense sales rank, ties included."""
     return A.top_categories_per_segment(_star(spark, folder))
 
 
 def sales_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by order year, quarter and month with quarter, year and grand subtotals."""
     return A.sales_by_quarter(_star(spark, folder))
 
 
 def sales_by_geography(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by customer region, state and city with subtotals."""
     return A.sales_by_geography(_star(spark, folder))
 
 
 def sales_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by product category and sub-category with subtotals."""
     return A.sales_by_subcategory(_star(spark, folder))
 
 
 def sales_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments by sales, with their share and position."""
     return A.sales_by_segment(_star(spark, folder))
 
 
 def largest_monthly_change(spark: SparkSession, folder: str) -> DataFrame:
+    """The months with the largest rise and the largest fall against the previous month with sales."""
     return A.largest_monthly_change(_star(spark, folder))
 
 
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: orders, items, sales, first and last order dates and average order value."""
     return A.customer_lifetime_summary(_star(spark, folder))
 
 
 def product_pareto_abc(spark: SparkSession, folder: str) -> DataFrame:
+    """ABC classes of products by cumulative share of sales."""
     return A.product_pareto_abc(_star(spark, folder))
 
 
 def year_over_year_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per order year and category against the category's previous year."""
     return A.year_over_year_by_category(_star(spark, folder))
 
 
 def running_total_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales with the year-to-date running total."""
     return A.running_total_by_year(_star(spark, folder))
 
 
 def rolling_three_month_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per calendar month (gaps as zero) with the three-month rolling sum."""
     return A.rolling_three_month_sales(_star(spark, folder))
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best-selling products per category, ties included."""
     return A.top_products_per_category(_star(spark, folder))
 
 
 def state_rank_within_region(spark: SparkSession, folder: str) -> DataFrame:
+    """States ranked by sales within their region, with their share of it."""
     return A.state_rank_within_region(_star(spark, folder))
 
 
 def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of each first-order month cohort ordering again in later months."""
     return A.monthly_cohort_retention(_star(spark, folder))
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer, each scored 1 to 5 by standing."""
     return A.rfm_scores(_star(spark, folder))
 
 
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders have one, two, three ... items, with their sales."""
     return A.basket_size_distribution(_star(spark, folder))
 
 
 def new_vs_returning_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales split between first-time and returning customers."""
     return A.new_vs_returning_sales(_star(spark, folder))
 
 
 def weekday_sales_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, orders and items by ISO weekday of the order date."""
     return A.weekday_sales_profile(_star(spark, folder))
 
 
 def sales_pivot_category_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order year, one sales column per main category."""
     return A.sales_pivot_category_by_year(_star(spark, folder))
 
 
 def dormant_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with no order in the last 365 days of the data, with their past value."""
     return A.dormant_customers(_star(spark, folder))
 
 
 def order_value_by_segment_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Average order value and order count per segment and order month."""
     return A.order_value_by_segment_month(_star(spark, folder))
 
 
 def repeat_purchase_rate_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order year, the share of buying customers with more than one order."""
     return A.repeat_purchase_rate_by_year(_star(spark, folder))
 
 
 def sales_anomaly_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Months more than two standard deviations from the same calendar month in other years."""
     return A.sales_anomaly_months(_star(spark, folder))
 
 
 def sales_by_ship_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by ship year and month; facts without a ship date form their own group."""
     return A.sales_by_ship_month(_star(spark, folder))
 
 
@@ -237,34 +275,42 @@ def _staged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_null_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source column: NULL, blank and space-padded values among the staged lines."""
     return S.staging_null_report(_staged(spark, folder))
 
 
 def customer_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose lines disagree on an attribute, with the surviving value."""
     return S.customer_attribute_conflicts(_staged(spark, folder))
 
 
 def product_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose lines disagree on name, category or sub-category."""
     return S.product_attribute_conflicts(_staged(spark, folder))
 
 
 def order_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose lines disagree on dates, ship mode or customer."""
     return S.order_attribute_conflicts(_staged(spark, folder))
 
 
 def repeated_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged lines that occur more than once, in one batch or across batches."""
     return S.repeated_staged_rows(_staged(spark, folder))
 
 
 def late_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load batch: lines that arrived more than two weeks after their order date."""
     return S.late_row_report(_staged(spark, folder))
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staged line's outcome: loaded as an item or the first reason it was dropped."""
     return S.load_reconciliation(_staged(spark, folder), _oltp(spark, folder).orders)
 
 
 def ship_lead_time_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from order to shipment per ship mode over the loaded orders."""
     orders = _oltp(spark, folder).orders.where(F.col("ship_mode").isNotNull() & F.col("ship_date").isNotNull())
     days = F.datediff("ship_date", "order_date")
     return orders.groupBy("ship_mode").agg(
@@ -277,6 +323,7 @@ def ship_lead_time_by_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ship_mode_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each ship mode in each customer region's orders."""
     from pyspark.sql import Window
 
     oltp = _oltp(spark, folder)
@@ -292,6 +339,7 @@ def ship_mode_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_customer_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge cleaned staged customers into the customer master: known ids keep their key and take the new attributes, new ids get keys after the largest; written as a new version."""
     master = read_table(spark, folder, "customer_master")
     out = M.upsert_customer_master(master, _staged(spark, folder), F.localtimestamp())
     store = VersionedTables(spark, new_work_dir(spark, "customer_master"))
@@ -302,6 +350,7 @@ def upsert_customer_master(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_product_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge cleaned staged products into the product master, as for customers."""
     master = read_table(spark, folder, "product_master")
     out = M.upsert_product_master(master, _staged(spark, folder), F.localtimestamp())
     store = VersionedTables(spark, new_work_dir(spark, "product_master"))
@@ -312,6 +361,7 @@ def upsert_product_master(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_new_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Add staged orders the order master lacks, keyed after its largest key; existing orders never change."""
     staged = _staged(spark, folder)
     now = F.localtimestamp()
     store = VersionedTables(spark, new_work_dir(spark, "order_master"))
@@ -326,6 +376,7 @@ def insert_new_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def master_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the master tables' not-null, unique and foreign-key rules."""
     return M.master_constraint_check(
         read_table(spark, folder, "customer_master"),
         read_table(spark, folder, "product_master"),
@@ -334,6 +385,7 @@ def master_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def master_foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose customer key has no row in the customer master."""
     return M.master_foreign_key_orphans(read_table(spark, folder, "order_master"), read_table(spark, folder, "customer_master"))
 
 
@@ -361,34 +413,42 @@ def delete_orders_cascade(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct buying customers per order month."""
     return E.approx_distinct_customers_by_month(_staged(spark, folder))
 
 
 def approx_sales_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, p90 and p99 of line amounts per category."""
     return E.approx_sales_quantiles_by_category(_star(spark, folder))
 
 
 def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers holding a large share of the staged lines."""
     return E.top_customers_by_lines(_staged(spark, folder))
 
 
 def sampled_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional sales estimated from a 10% Bernoulli sample, with a 95% interval."""
     return E.sampled_sales_by_region(_staged(spark, folder))
 
 
 def category_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares slope and intercept of each category's monthly sales."""
     return E.category_sales_trend(_star(spark, folder))
 
 
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-month sales forecast per category (log-linear trend, monthly seasonality)."""
     return E.monthly_sales_forecast(_star(spark, folder))
 
 
 def category_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders containing each pair of sub-categories, with support and lift."""
     return B.category_pair_affinity(_star(spark, folder))
 
 
 def replay_batches_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders as left by loading the staged batches one at a time in batch order."""
     return I.replay_orders(_staged(spark, folder))
 
 
@@ -410,6 +470,7 @@ def ingest_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_zip_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Open the ZIP drops, parse each archive's chosen CSV member, stage accepted archives once each; returns their records."""
     drops = read_table(spark, folder, "zip_drops")
     accepted, rejected = D.parse_zip_drops(drops)
     area = StagingArea(spark, state_dir(spark, "ingest_zip", folder), _staged(spark, folder))
@@ -420,6 +481,7 @@ def ingest_zip_drops(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unparsed_dates_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw file and date column: values that could not be parsed as dates."""
     return D.unparsed_dates(D.tokenize_csv_drops(read_table(spark, folder, "csv_drops")))
 
 
@@ -455,29 +517,35 @@ def _sales_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed staged lines kept as monthly line counts and sales in Spark's state store; late lines update their own month."""
     store = ST.stream_monthly_sales(_sales_stream(spark, folder), state_dir(spark, "stream_monthly", folder))
     return store.read("monthly_sales")
 
 
 def stream_daily_sales_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed daily sales, lines more than 30 days late counted apart and kept in a side table."""
     store, _ = ST.stream_daily_sales_with_lateness(_sales_stream(spark, folder), state_dir(spark, "stream_daily", folder))
     return store.read("daily_sales")
 
 
 def stream_dedup_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct staged line passed on once, with the batch of its earliest copy."""
     return ST.stream_dedup_staged_rows(_sales_stream(spark, folder), state_dir(spark, "stream_dedup", folder)).read()
 
 
 def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer table maintained from streamed lines; keys never change once given."""
     store = ST.stream_customer_upsert(_sales_stream(spark, folder), state_dir(spark, "stream_customers", folder))
     return store.read("customers").select(*CUSTOMERS)
 
 
 def stream_new_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders inserted from the first batch with a valid line for them; never changed afterwards."""
     return ST.stream_new_orders(_sales_stream(spark, folder), state_dir(spark, "stream_orders", folder)).read()
 
 
 def stream_ingest_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV drops staged as they arrive, each accepted file once, surviving restarts."""
     schema = read_table(spark, folder, "csv_drops").schema
     stream = ST.stream_files(spark, _table_stream_path(folder, "csv_drops"), schema, max_files=_FILES_PER_TRIGGER)
     area = ST.stream_ingest_drops(stream, state_dir(spark, "stream_csv", folder), "csv", F.localtimestamp(), _staged(spark, folder))
@@ -485,6 +553,7 @@ def stream_ingest_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest_zip_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """ZIP drops staged as they arrive, each accepted archive once."""
     schema = read_table(spark, folder, "zip_drops").schema
     stream = ST.stream_files(spark, _table_stream_path(folder, "zip_drops"), schema, max_files=_FILES_PER_TRIGGER)
     area = ST.stream_ingest_drops(stream, state_dir(spark, "stream_zip", folder), "zip", F.localtimestamp(), _staged(spark, folder))
@@ -501,4 +570,5 @@ def stream_ingest_zip_drops(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_ship_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and lines per ship mode."""
     return A.sales_by_ship_mode(_star(spark, folder))
