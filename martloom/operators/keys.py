@@ -39,23 +39,23 @@ def assign_dense_keys(
     ranged = materialize(
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id()),
+        .withColumn("__dk_part", F.spark_partition_id())
+        .withColumn("__dk_pos", F.monotonically_increasing_id()),
         "dense-keys",
     )
-    counts = ranged.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
+    counts = ranged.groupBy("__dk_part").agg(
+        F.count(F.lit(1)).alias("__dk_rows"), F.min("__dk_pos").alias("__dk_first")
     )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("__dk_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_part", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")
+        "__dk_part", "__dk_first", F.coalesce(F.sum("__dk_rows").over(before), F.lit(0)).alias("__dk_before")
     )
     # One row per partition: the broadcast side is bounded by ``n``.
-    keyed = ranged.join(F.broadcast(offsets), "_part").withColumn(
+    keyed = ranged.join(F.broadcast(offsets), "__dk_part").withColumn(
         key_col,
-        (F.lit(int(start_after)) + F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long"),
+        (F.lit(int(start_after)) + F.col("__dk_before") + F.col("__dk_pos") - F.col("__dk_first") + 1).cast("long"),
     )
-    return keyed.drop("_part", "_pos", "_first", "_before")
+    return keyed.drop("__dk_part", "__dk_pos", "__dk_first", "__dk_before")
 
 
 def nulls_last_struct(cols: Sequence[Column | str], payload: Sequence[Column | str] = ()) -> Column:

@@ -50,3 +50,156 @@ def replay_customer_keys(staged: DataFrame) -> DataFrame:
     )
     firsts = seen.groupBy("customer_id").agg(F.min("batch_id").alias("first_batch_id"))
     return assign_dense_keys(firsts, ["first_batch_id", "customer_id"], "customer_key")
+
+
+class IncrementalLoader:
+    """Operational tables kept up to date one load at a time.
+
+    Each :meth:`load` takes staged lines, keeps only batches not loaded
+    before, and publishes one new version holding the customers, products
+    and orders after the load plus the items of the new lines only.  The
+    item table is the union of the published item deltas, so items of an
+    earlier batch are never added again, and the loaded batch ids travel in
+    the version's ledger row, so a restarted load skips them.
+
+    Customers and products keep, per attribute, the maximum over every line
+    loaded so far; new ids get keys after the current largest in (first
+    batch, id) order.  Orders are inserted from the first batch with a valid
+    line and never change; their keys follow (first batch, order id).
+    Several new batches in one call give the same tables as loading them one
+    by one in batch order.  Unlike a full rebuild, a line whose order only
+    becomes valid in a later batch is not turned into an item then: each
+    batch's lines are matched once, when the batch is loaded.
+    """
+
+    def __init__(self, spark, root: str):
+        from martloom.sources.tables import VersionedTables
+
+        self.spark = spark
+        self.store = VersionedTables(spark, root)
+
+    # -- reading -----------------------------------------------------------
+
+    def loaded_batches(self) -> DataFrame:
+        tags = self.store.published().where(F.col("tag").startswith("batch:")).select("tag").distinct()
+        return tags.select(F.expr("substring(tag, 7)").cast("long").alias("batch_id"))
+
+    def _versions(self) -> list[str]:
+        rows = self.store.published().select("version").distinct().collect()
+        return sorted(r.version for r in rows)
+
+    def table(self, name: str) -> DataFrame:
+        """``customers``, ``products`` or ``orders`` after the latest load
+        (orders also carry the ``first_batch_id`` that inserted them)."""
+        return self.store.read(name)
+
+    def order_items(self) -> DataFrame:
+        from martloom.schema import ORDER_ITEMS
+
+        paths = [self.store.path("order_items_delta", v) for v in self._versions()]
+        if not paths:
+            return self.spark.createDataFrame([], "item_key long, order_key long, product_key long, quantity int, "
+                                                  "unit_price decimal(14,2), line_total decimal(14,2)")
+        return self.spark.read.parquet(*paths).select(*ORDER_ITEMS)
+
+    # -- loading -----------------------------------------------------------
+
+    def _merge_entities(self, current: DataFrame | None, lines: DataFrame, id_col: str, key_col: str, attrs: list[str]) -> DataFrame:
+        from martloom.functions.clean import blank_to_null, id_key
+        from martloom.operators.keys import max_key
+
+        rows = lines.where(F.col(id_col).isNotNull()).select(
+            id_key(id_col).alias(id_col), "batch_id", *[blank_to_null(a).alias(a) for a in attrs]
+        )
+        src = rows.groupBy(id_col).agg(F.min("batch_id").alias("_first_batch"), *[F.max(a).alias(a) for a in attrs])
+        if current is None:
+            fresh = assign_dense_keys(src, ["_first_batch", id_col], key_col)
+            return fresh.select(key_col, id_col, *attrs)
+        m = max_key(current, key_col)
+        j = current.alias("c").join(src.alias("s"), id_col, "full_outer")
+        kept = j.where(F.col(f"c.{key_col}").isNotNull()).select(
+            F.col(f"c.{key_col}").alias(key_col), id_col,
+            *[F.greatest(F.col(f"c.{a}"), F.col(f"s.{a}")).alias(a) for a in attrs],
+        )
+        fresh = j.where(F.col(f"c.{key_col}").isNull()).select(
+            id_col, F.col("s._first_batch").alias("_first_batch"), *[F.col(f"s.{a}").alias(a) for a in attrs]
+        )
+        fresh = assign_dense_keys(fresh, ["_first_batch", id_col], key_col, start_after=m).select(key_col, id_col, *attrs)
+        return kept.unionByName(fresh)
+
+    def load(self, staged: DataFrame) -> int:
+        """Load the batches of ``staged`` not loaded before; returns how many
+        batches were loaded."""
+        from martloom.functions.clean import id_key, money_or_zero, strip_spaces
+        from martloom.operators.keys import max_key
+        from martloom.schema import CUSTOMER_ATTRS, MONEY, PRODUCT_ATTRS
+        from martloom.session import materialize
+
+        new_lines = materialize(staged.join(self.loaded_batches(), "batch_id", "left_anti"), "incremental-lines")
+        batches = sorted(r.batch_id for r in new_lines.select("batch_id").distinct().collect())
+        if not batches:
+            return 0
+        first_load = self.store.latest() is None
+        customers = self._merge_entities(
+            None if first_load else self.table("customers"), new_lines, "customer_id", "customer_key", CUSTOMER_ATTRS
+        )
+        products = self._merge_entities(
+            None if first_load else self.table("products"), new_lines, "product_id", "product_key", PRODUCT_ATTRS
+        )
+        version = self.store.write({"customers": customers, "products": products})
+        customers = self.spark.read.parquet(self.store.path("customers", version))
+        products = self.spark.read.parquet(self.store.path("products", version))
+
+        cands = order_candidates(new_lines, extra=("batch_id",)).join(
+            customers.select("customer_id", "customer_key"), "customer_id"
+        )
+        firsts = lowest_per_key(
+            cands,
+            ["order_id"],
+            ["batch_id", "order_date", "ship_date", "ship_mode", "customer_id"],
+            ["batch_id", "customer_id", "customer_key", "order_date", "ship_date", "ship_mode"],
+        )
+        # Orders keep the batch that inserted them, so a line is only turned
+        # into an item if its order existed once its own batch was loaded.
+        cols = ["order_key", "order_id", "customer_key", "order_date", "ship_date", "ship_mode", "first_batch_id"]
+        firsts = firsts.withColumn("first_batch_id", F.col("batch_id"))
+        if first_load:
+            orders = assign_dense_keys(firsts, ["batch_id", "order_id"], "order_key").select(*cols)
+        else:
+            current = self.table("orders")
+            fresh = firsts.join(current.select("order_id"), "order_id", "left_anti")
+            fresh = assign_dense_keys(fresh, ["batch_id", "order_id"], "order_key", start_after=max_key(current, "order_key"))
+            orders = current.select(*cols).unionByName(fresh.select(*cols))
+        self.store.write({"orders": orders}, version)
+        orders = self.spark.read.parquet(self.store.path("orders", version))
+
+        start = 0 if first_load else max_key(self.order_items(), "item_key")
+        lines = new_lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select(
+            strip_spaces("order_id").alias("order_id"),
+            id_key("product_id").alias("product_id"),
+            money_or_zero("sales").alias("unit_price"),
+            "batch_id",
+        )
+        items = lines.join(orders.select("order_id", "order_key", "first_batch_id"), "order_id").where(
+            F.col("first_batch_id") <= F.col("batch_id")
+        ).join(products.select("product_id", "product_key"), "product_id").select(
+            (F.lit(start + 1) + F.monotonically_increasing_id()).alias("item_key"),
+            "order_key",
+            "product_key",
+            F.lit(1).alias("quantity"),
+            "unit_price",
+            F.col("unit_price").cast(MONEY).alias("line_total"),
+        )
+        self.store.write({"order_items_delta": items}, version)
+        counts = {n: self.spark.read.parquet(self.store.path(n, version)).count() for n in ["customers", "products", "orders", "order_items_delta"]}
+        # One ledger row per loaded batch: the version is published and the
+        # batches marked loaded by the same append.
+        from martloom.sources.tables import _PUBLISHED_SCHEMA, _now_row
+
+        now = _now_row()
+        rows = [(version, name, n, now, None) for name, n in counts.items()]
+        rows += [(version, "batch", 0, now, f"batch:{b}") for b in batches]
+        self.spark.createDataFrame(rows, _PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.store.root}/_published"
+        )
+        return len(batches)
