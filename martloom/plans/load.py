@@ -7,6 +7,7 @@ that produced them, so a report costs a scan of the columns it needs.
 
 from __future__ import annotations
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -84,13 +85,17 @@ def build_warehouse_from(staged: DataFrame, root: str) -> Warehouse:
 # One build per session and data folder: reports share the published tables
 # instead of each re-running the whole pipeline.
 _BUILT: dict[tuple[str, str], Warehouse] = {}
+_BUILD_LOCK = threading.Lock()
 
 
 def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
+    """The published warehouse of ``folder`` in this session, built on first
+    use; callers on several threads share one build."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    wh = _BUILT.get(key)
-    if wh is None:
-        staged = read_table(spark, folder, "sales_raw")
-        wh = build_warehouse_from(staged, new_work_dir(spark, "warehouse"))
-        _BUILT[key] = wh
+    with _BUILD_LOCK:
+        wh = _BUILT.get(key)
+        if wh is None:
+            staged = read_table(spark, folder, "sales_raw")
+            wh = build_warehouse_from(staged, new_work_dir(spark, "warehouse"))
+            _BUILT[key] = wh
     return wh
