@@ -530,7 +530,8 @@ def stream_daily_sales_with_lateness(spark: SparkSession, folder: str) -> DataFr
 
 def stream_dedup_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct staged line passed on once, with the batch of its earliest copy."""
-    return ST.stream_dedup_staged_rows(_sales_stream(spark, folder), state_dir(spark, "stream_dedup", folder)).read()
+    passed = ST.stream_dedup_staged_rows(_sales_stream(spark, folder), state_dir(spark, "stream_dedup", folder))
+    return passed.read().select(*ST.DEDUP_OUTPUT)
 
 
 def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,7 @@ def work_root(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of a stateful job's folder changes, so a job
 # never resumes from state written in an older layout.
-STATE_LAYOUT = "1"
+STATE_LAYOUT = "2"
 
 
 def state_dir(spark: SparkSession, name: str, *keys: str) -> str:

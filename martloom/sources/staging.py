@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from martloom.operators.keys import assign_dense_keys
 from martloom.schema import SOURCE_COLUMNS, STAGED_SCHEMA
-from martloom.sources.tables import CommitLog
+from martloom.session import materialize
+from martloom.sources.tables import CommitLog, _exists
 
 STAGING_SCHEMA = T.StructType(
     list(STAGED_SCHEMA.fields)
@@ -39,9 +40,27 @@ class StagingArea:
 
     def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
         self.spark = spark
+        self.root = root.rstrip("/")
         self.lines = CommitLog(spark, f"{root}/lines", STAGING_SCHEMA)
         self.quarantine = CommitLog(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
         self.base = base
+        self._base_last: int | None = None
+
+    def _last_batch(self) -> int:
+        """Largest batch id in use: the base table's (scanned once per staging
+        area) or one handed out by an earlier load (a small side table)."""
+        if self._base_last is None:
+            row = self.base.agg(F.max("batch_id")).first() if self.base is not None else None
+            self._base_last = int(row[0]) if row and row[0] is not None else -1
+        issued = self.spark.read.schema("batch_id long").parquet(f"{self.root}/batch_ids") if _exists(
+            self.spark, f"{self.root}/batch_ids"
+        ) else None
+        last = self._base_last
+        if issued is not None:
+            row = issued.agg(F.max("batch_id")).first()
+            if row and row[0] is not None:
+                last = max(last, int(row[0]))
+        return last
 
     def staged(self) -> DataFrame:
         """Every staged line: the base table plus committed loads."""
@@ -71,8 +90,7 @@ class StagingArea:
         )
         bad = rejected.select(F.col(unit).alias("source_name"), "reason")
         good_sources = fresh_sources.join(bad.select("source_name"), "source_name", "left_anti")
-        row = self.staged().agg(F.max("batch_id")).first()
-        last_batch = int(row[0]) if row and row[0] is not None else -1
+        last_batch = self._last_batch()
         batches = assign_dense_keys(
             good_sources, ["arrived_at", "source_name"], "_seq", start_after=0
         ).select("source_name", (F.lit(last_batch) + F.col("_seq")).alias("batch_id"))
@@ -86,6 +104,10 @@ class StagingArea:
             )
         if not names:
             return 0
+        # Ids are recorded before the lines are committed: a stop in between
+        # leaves an unused id behind, never a reused one.
+        batches = materialize(batches, "staging-batches")
+        batches.select("batch_id").write.mode("append").parquet(f"{self.root}/batch_ids")
         member = F.col("member_name") if "member_name" in accepted.columns else F.lit(None).cast("string")
         rows = accepted.withColumnRenamed(unit, "source_name").join(batches, "source_name").select(
             *SOURCE_COLUMNS,

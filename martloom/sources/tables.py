@@ -130,10 +130,11 @@ class CommitLog:
     restarted job never appends the same input twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = list(partition_by or [])
 
     def commits(self) -> DataFrame:
         if not _exists(self.spark, f"{self.root}/_commits"):
@@ -149,9 +150,15 @@ class CommitLog:
     def append(self, df: DataFrame, tags: list[str]) -> str:
         """Write ``df`` as one commit covering ``tags``."""
         commit_id = "c" + _new_id()
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(
-            f"{self.root}/data/commit_id={commit_id}"
-        )
+        out = df.select(*[f.name for f in self.schema.fields])
+        if self.partition_by:
+            # One task per partition value, so each commit adds one file per
+            # value rather than one per task and value.
+            out = out.repartition(*self.partition_by)
+        writer = out.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.root}/data/commit_id={commit_id}")
         now = _now_row()
         self.spark.createDataFrame([(commit_id, t, now) for t in tags], _COMMIT_SCHEMA).coalesce(1).write.mode(
             "append"
@@ -163,4 +170,12 @@ class CommitLog:
         if not ids:
             return self.spark.createDataFrame([], self.schema)
         paths = [f"{self.root}/data/commit_id={i}" for i in ids]
+        if self.partition_by:
+            # Partition columns come from the folder names: the commit and
+            # the value folders below it.
+            data = [f for f in self.schema.fields if f.name not in self.partition_by]
+            parts = [f for f in self.schema.fields if f.name in self.partition_by]
+            schema = T.StructType(data + [T.StructField("commit_id", T.StringType())] + parts)
+            df = self.spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*paths)
+            return df.select(*[f.name for f in self.schema.fields])
         return self.spark.read.schema(self.schema).parquet(*paths)
