@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martloom.functions.clean import blank_to_null, id_key
 from martloom.plans.warehouse import Star
 from martloom.schema import MONEY_SUM
+from martloom.session import materialize
 
 
 def approx_distinct_customers_by_month(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -46,16 +47,21 @@ def approx_sales_quantiles_by_category(star: Star, accuracy: int = 10000) -> Dat
 def top_customers_by_lines(staged: DataFrame, min_share: float = 0.015) -> DataFrame:
     """Customers holding at least ``min_share`` of the staged lines.
 
-    Counting per customer aggregates partially in every task, so even a
-    customer with a third of all lines costs one partial count per task; the
-    shares are exact.  The default threshold sits between the 1% floor and the
-    2% guarantee of a heavy-hitter report.
+    One pass over the lines: counts per customer aggregate partially in every
+    task (a customer with a third of all lines costs one partial count per
+    task), the per-customer counts are written once, and the total comes
+    from them.  The shares are exact.  The default threshold sits between the
+    1% floor and the 2% guarantee of a heavy-hitter report.
     """
-    rows = staged.where(F.col("customer_id").isNotNull()).select(id_key("customer_id").alias("customer_id"))
-    n = rows.count()
-    if n == 0:
+    counts = materialize(
+        staged.where(F.col("customer_id").isNotNull())
+        .groupBy(id_key("customer_id").alias("customer_id"))
+        .agg(F.count(F.lit(1)).alias("_n")),
+        "customer-line-counts",
+    )
+    n = counts.agg(F.sum("_n")).first()[0]
+    if not n:
         return staged.sparkSession.createDataFrame([], "customer_id string, est_share double")
-    counts = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
     return counts.where(F.col("_n") >= F.lit(min_share * n)).select(
         "customer_id", (F.col("_n") / F.lit(float(n))).alias("est_share")
     )

@@ -52,6 +52,10 @@ def work_root(spark: SparkSession) -> str:
 # never resumes from state written in an older layout.
 STATE_LAYOUT = "2"
 
+# Session setting naming a separate set of job state (for example one per
+# environment); jobs under different scopes never see each other's progress.
+STATE_SCOPE_CONF = "spark.martloom.stateScope"
+
 
 def state_dir(spark: SparkSession, name: str, *keys: str) -> str:
     """A folder that outlives the application, for jobs that must resume
@@ -62,8 +66,9 @@ def state_dir(spark: SparkSession, name: str, *keys: str) -> str:
     input, so the same job on the same input finds its own progress again.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or work_root(spark)
+    scope = spark.conf.get(STATE_SCOPE_CONF, "default")
     digest = hashlib.sha1("\x00".join(keys).encode("utf-8")).hexdigest()[:16]
-    return f"{base.rstrip('/')}/martloom-state/layout-{STATE_LAYOUT}/{name}-{digest}"
+    return f"{base.rstrip('/')}/martloom-state/layout-{STATE_LAYOUT}/{scope}/{name}-{digest}"
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
