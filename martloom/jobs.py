@@ -362,13 +362,23 @@ def upsert_product_master(spark: SparkSession, folder: str) -> DataFrame:
 
 def insert_new_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Add staged orders the order master lacks, keyed after its largest key; existing orders never change."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from martloom.plans.normalize import order_candidates, order_pairs
+    from martloom.session import materialize
+
     staged = _staged(spark, folder)
     now = F.localtimestamp()
     store = VersionedTables(spark, new_work_dir(spark, "order_master"))
     customers = M.upsert_customer_master(read_table(spark, folder, "customer_master"), staged, now)
-    version = store.write({"customer_master": customers})
+    # The customer upsert and the order-candidate reduction only read the
+    # staged lines, so they run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pairs_f = pool.submit(lambda: materialize(order_pairs(order_candidates(staged)), "order-pairs"))
+        version = store.write({"customer_master": customers})
+        pairs = pairs_f.result()
     customers = spark.read.parquet(store.path("customer_master", version))
-    orders = M.insert_new_orders(read_table(spark, folder, "order_master"), customers, staged, now)
+    orders = M.insert_new_orders(read_table(spark, folder, "order_master"), customers, staged, now, pairs)
     store.write({"order_master": orders}, version)
     written = spark.read.parquet(store.path("order_master", version))
     store.publish(version, {"customer_master": customers.count(), "order_master": written.count()})

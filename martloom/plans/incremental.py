@@ -18,8 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martloom.operators.keys import assign_dense_keys, lowest_per_key
+from martloom.functions.clean import blank_to_null, id_key, money_or_zero, strip_spaces
+from martloom.operators.keys import assign_dense_keys, lowest_per_key, max_key
 from martloom.plans.normalize import order_candidates
+from martloom.schema import CUSTOMER_ATTRS, MONEY, ORDER_ITEMS, PRODUCT_ATTRS
+from martloom.session import materialize
+from martloom.sources.tables import VersionedTables
 
 
 def replay_orders(staged: DataFrame) -> DataFrame:
@@ -45,9 +49,7 @@ def replay_orders(staged: DataFrame) -> DataFrame:
 def replay_customer_keys(staged: DataFrame) -> DataFrame:
     """Customer keys as left by the same replay: numbered by first batch,
     then customer id."""
-    seen = staged.where(F.col("customer_id").isNotNull()).select(
-        F.regexp_replace("customer_id", "[ \\t\\n\\r\\x0B\\f]", "").alias("customer_id"), "batch_id"
-    )
+    seen = staged.where(F.col("customer_id").isNotNull()).select(id_key("customer_id").alias("customer_id"), "batch_id")
     firsts = seen.groupBy("customer_id").agg(F.min("batch_id").alias("first_batch_id"))
     return assign_dense_keys(firsts, ["first_batch_id", "customer_id"], "customer_key")
 
@@ -73,8 +75,6 @@ class IncrementalLoader:
     """
 
     def __init__(self, spark, root: str):
-        from martloom.sources.tables import VersionedTables
-
         self.spark = spark
         self.store = VersionedTables(spark, root)
 
@@ -94,8 +94,6 @@ class IncrementalLoader:
         return self.store.read(name)
 
     def order_items(self) -> DataFrame:
-        from martloom.schema import ORDER_ITEMS
-
         paths = [self.store.path("order_items_delta", v) for v in self._versions()]
         if not paths:
             return self.spark.createDataFrame([], "item_key long, order_key long, product_key long, quantity int, "
@@ -105,9 +103,6 @@ class IncrementalLoader:
     # -- loading -----------------------------------------------------------
 
     def _merge_entities(self, current: DataFrame | None, lines: DataFrame, id_col: str, key_col: str, attrs: list[str]) -> DataFrame:
-        from martloom.functions.clean import blank_to_null, id_key
-        from martloom.operators.keys import max_key
-
         rows = lines.where(F.col(id_col).isNotNull()).select(
             id_key(id_col).alias(id_col), "batch_id", *[blank_to_null(a).alias(a) for a in attrs]
         )
@@ -130,11 +125,6 @@ class IncrementalLoader:
     def load(self, staged: DataFrame) -> int:
         """Load the batches of ``staged`` not loaded before; returns how many
         batches were loaded."""
-        from martloom.functions.clean import id_key, money_or_zero, strip_spaces
-        from martloom.operators.keys import max_key
-        from martloom.schema import CUSTOMER_ATTRS, MONEY, PRODUCT_ATTRS
-        from martloom.session import materialize
-
         new_lines = materialize(staged.join(self.loaded_batches(), "batch_id", "left_anti"), "incremental-lines")
         batches = sorted(r.batch_id for r in new_lines.select("batch_id").distinct().collect())
         if not batches:
@@ -192,14 +182,7 @@ class IncrementalLoader:
         )
         self.store.write({"order_items_delta": items}, version)
         counts = {n: self.spark.read.parquet(self.store.path(n, version)).count() for n in ["customers", "products", "orders", "order_items_delta"]}
-        # One ledger row per loaded batch: the version is published and the
-        # batches marked loaded by the same append.
-        from martloom.sources.tables import _PUBLISHED_SCHEMA, _now_row
-
-        now = _now_row()
-        rows = [(version, name, n, now, None) for name, n in counts.items()]
-        rows += [(version, "batch", 0, now, f"batch:{b}") for b in batches]
-        self.spark.createDataFrame(rows, _PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.store.root}/_published"
-        )
+        # The version is published and its batches marked loaded by the same
+        # ledger append.
+        self.store.publish(version, counts, covers=[f"batch:{b}" for b in batches])
         return len(batches)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martloom.functions.clean import strip_spaces
 from martloom.operators.keys import assign_dense_keys, max_key, orphans, upsert_by_key
 from martloom.operators.quality import rule_violations
-from martloom.plans.normalize import cleaned_entities, order_candidates, order_headers
+from martloom.plans.normalize import cleaned_entities, headers_from_pairs, order_candidates, order_pairs
 from martloom.schema import CUSTOMER_ATTRS, MONEY_SUM, PRODUCT_ATTRS
 
 
@@ -30,13 +30,20 @@ def upsert_product_master(master: DataFrame, staged: DataFrame, load_time: Colum
 
 
 def insert_new_orders(
-    order_master: DataFrame, customers: DataFrame, staged: DataFrame, load_time: Column
+    order_master: DataFrame,
+    customers: DataFrame,
+    staged: DataFrame,
+    load_time: Column,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Existing orders unchanged, plus staged orders whose id the master
     lacks, keyed after its largest key in order-id order.  Running it again
-    on its own output adds nothing."""
+    on its own output adds nothing.  ``pairs`` may hold the already reduced
+    :func:`order_pairs` of ``staged``."""
     m = max_key(order_master, "order_key")
-    headers = order_headers(order_candidates(staged), customers)
+    if pairs is None:
+        pairs = order_pairs(order_candidates(staged))
+    headers = headers_from_pairs(pairs, customers)
     fresh = headers.join(order_master.select("order_id"), "order_id", "left_anti")
     fresh = assign_dense_keys(fresh, ["order_id"], "order_key", start_after=m)
     cols = ["order_key", "order_id", "customer_key", "order_date", "ship_date", "ship_mode"]

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,11 +89,16 @@ class VersionedTables:
     def path(self, name: str, version: str) -> str:
         return f"{self.root}/v={version}/{name}"
 
-    def publish(self, version: str, counts: Mapping[str, int], tag: str | None = None) -> None:
+    def publish(
+        self, version: str, counts: Mapping[str, int], tag: str | None = None, covers: Sequence[str] = ()
+    ) -> None:
         """Make ``version`` the newest; ``tag`` names the input it covers
-        (a stream epoch, a batch) so a replay can be recognised."""
+        (a stream epoch, a batch) so a replay can be recognised, and
+        ``covers`` adds one ledger row per further input tag, in the same
+        append."""
         now = _now_row()
         rows = [(version, name, int(n), now, tag) for name, n in counts.items()]
+        rows += [(version, "covers", 0, now, t) for t in covers]
         self.spark.createDataFrame(rows, _PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_published"
         )
@@ -118,7 +123,11 @@ class VersionedTables:
 
     def counts(self, version: str | None = None) -> DataFrame:
         version = version or self.latest()
-        return self.published().where(F.col("version") == version).select("table_name", "row_count")
+        return (
+            self.published()
+            .where((F.col("version") == version) & (F.col("table_name") != "covers"))
+            .select("table_name", "row_count")
+        )
 
 
 class CommitLog:
