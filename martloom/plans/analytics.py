@@ -244,24 +244,34 @@ def sales_pivot_category_by_year(star: Star) -> DataFrame:
 
 
 def sales_anomaly_months(star: Star, threshold: float = 2.0) -> DataFrame:
-    """Months far from the same calendar month of other years.  Peers are
-    found by an equi-join on the month number over the monthly totals."""
+    """Months far from the same calendar month of other years.
+
+    Peer statistics come from per-calendar-month totals (count, sum, sum of
+    squares) minus the row itself, so no year is paired with every other
+    year.  Sums are exact decimals; the variance numerator
+    ``n*sum(x^2) - sum(x)^2`` is formed exactly before it becomes a double.
+    """
     m = monthly_sales(star)
-    peers = m.select(F.col("year").alias("_py"), F.col("month").alias("_pm"), F.col("total_sales").alias("_pt"))
-    stats = (
-        m.join(peers, (m["month"] == peers["_pm"]) & (m["year"] != peers["_py"]))
-        .groupBy("year", "month", "total_sales")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.avg(F.col("_pt").cast("double")).alias("peer_mean"),
-            F.stddev_samp(F.col("_pt").cast("double")).alias("peer_std"),
-        )
-        .where(F.col("_n") >= 2)
+    by_month = Window.partitionBy("month")
+    x = F.col("total_sales")
+    sq = (x * x).cast("decimal(38,4)")
+    stats = m.select(
+        "year",
+        "month",
+        "total_sales",
+        (F.count(F.lit(1)).over(by_month) - 1).alias("_n"),
+        (F.sum(x).over(by_month) - x).alias("_s"),
+        (F.sum(sq).over(by_month) - sq).cast("decimal(38,4)").alias("_ss"),
+    ).where(F.col("_n") >= 2)
+    n = F.col("_n")
+    numerator = (n.cast("decimal(20,0)") * F.col("_ss") - (F.col("_s") * F.col("_s")).cast("decimal(38,4)")).cast("double")
+    mean = F.col("_s").cast("double") / n
+    std = F.sqrt(F.greatest(numerator, F.lit(0.0)) / (n * (n - 1)).cast("double"))
+    out = stats.select(
+        "year", "month", "total_sales", mean.alias("peer_mean"), std.alias("peer_std")
     )
     z = F.when(F.col("peer_std") != 0, (F.col("total_sales").cast("double") - F.col("peer_mean")) / F.col("peer_std"))
-    return stats.withColumn("z_score", z).where(F.abs(F.col("z_score")) > threshold).select(
-        "year", "month", "total_sales", "peer_mean", "peer_std", "z_score"
-    )
+    return out.withColumn("z_score", z).where(F.abs(F.col("z_score")) > threshold)
 
 
 def sales_by_ship_month(star: Star) -> DataFrame:
