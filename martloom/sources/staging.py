@@ -26,6 +26,9 @@ STAGING_SCHEMA = T.StructType(
     ]
 )
 
+# Loads are folded into one commit once this many have accumulated.
+COMPACT_AFTER = 32
+
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("source_name", T.StringType()),
@@ -118,4 +121,5 @@ class StagingArea:
             "record_no",
         )
         self.lines.append(rows, names)
+        self.lines.compact(min_commits=COMPACT_AFTER)
         return len(names)

@@ -136,7 +136,8 @@ class CommitLog:
     Each append writes its rows under ``root/data/commit_id=<id>`` and then
     records ``(commit_id, tag)`` in ``root/_commits``.  A tag (a file name, a
     stream epoch, a batch id) that is already committed is skipped, so a
-    restarted job never appends the same input twice.
+    restarted job never appends the same input twice.  :meth:`compact`
+    folds many small commits into one.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: list[str] | None = None):
@@ -174,8 +175,27 @@ class CommitLog:
         ).parquet(f"{self.root}/_commits")
         return commit_id
 
+    _RETIRE = "retire:"
+
+    def live_commits(self) -> list[str]:
+        """Commits whose data is current: every commit not retired by a later
+        compaction (one small row per commit is read)."""
+        rows = self.commits().select("commit_id", "tag").collect()
+        retired = {r.tag[len(self._RETIRE):] for r in rows if r.tag and r.tag.startswith(self._RETIRE)}
+        return sorted({r.commit_id for r in rows} - retired)
+
+    def compact(self, min_commits: int = 2) -> str | None:
+        """Rewrite the live commits as one.  The new commit's ledger rows
+        retire the old ones in the same append, so readers switch in one
+        step; the old commits' tags stay in the ledger, so inputs already
+        appended are still recognised."""
+        live = self.live_commits()
+        if len(live) < min_commits:
+            return None
+        return self.append(self.read(), [self._RETIRE + c for c in live])
+
     def read(self) -> DataFrame:
-        ids = sorted({r.commit_id for r in self.commits().select("commit_id").distinct().collect()})
+        ids = self.live_commits()
         if not ids:
             return self.spark.createDataFrame([], self.schema)
         paths = [f"{self.root}/data/commit_id={i}" for i in ids]

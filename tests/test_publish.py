@@ -41,3 +41,17 @@ def test_commit_log_skips_committed_tags(spark):
     log.append(spark.createDataFrame([(1,), (2,)], "x int"), ["a"])
     assert log.has("a") and not log.has("b")
     assert sorted(r.x for r in log.read().collect()) == [1, 2]
+
+
+def test_commit_log_compaction_keeps_rows_and_tags(spark):
+    log = CommitLog(spark, tempfile.mkdtemp(prefix="log-"), spark.createDataFrame([], "x int, b int").schema, partition_by=["b"])
+    for i in range(5):
+        log.append(spark.createDataFrame([(i, i % 2), (i + 10, 1)], "x int, b int"), [f"t{i}"])
+    before = sorted(tuple(r) for r in log.read().collect())
+    assert log.compact() is not None
+    assert len(log.live_commits()) == 1
+    assert sorted(tuple(r) for r in log.read().collect()) == before
+    assert all(log.has(f"t{i}") for i in range(5))
+    log.append(spark.createDataFrame([(99, 0)], "x int, b int"), ["t5"])
+    assert log.read().count() == len(before) + 1
+    assert log.compact() is not None and log.read().count() == len(before) + 1
