@@ -12,9 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martloom.operators.keys import assign_dense_keys
 from martloom.schema import SOURCE_COLUMNS, STAGED_SCHEMA
-from martloom.session import materialize
 from martloom.sources.tables import CommitLog, _exists
 
 STAGING_SCHEMA = T.StructType(
@@ -93,12 +91,17 @@ class StagingArea:
         )
         bad = rejected.select(F.col(unit).alias("source_name"), "reason")
         good_sources = fresh_sources.join(bad.select("source_name"), "source_name", "left_anti")
-        last_batch = self._last_batch()
-        batches = assign_dense_keys(
-            good_sources, ["arrived_at", "source_name"], "_seq", start_after=0
-        ).select("source_name", (F.lit(last_batch) + F.col("_seq")).alias("batch_id"))
-        # Source names are metadata (one per file), not data rows.
-        names = [r.source_name for r in batches.select("source_name").collect()]
+        # Sources are metadata, one row per file, and their names are needed
+        # on the driver for the ledger anyway, so batch ids are numbered there.
+        fresh = sorted(
+            ((r.arrived_at, r.source_name) for r in good_sources.select("arrived_at", "source_name").distinct().collect()),
+            key=lambda t: (t[0] is None, t[0] or 0, t[1]),
+        )
+        names = [name for _, name in fresh]
+        last_batch = self._last_batch() if names else -1
+        batches = self.spark.createDataFrame(
+            [(name, last_batch + i) for i, name in enumerate(names, start=1)], "source_name string, batch_id long"
+        )
         bad_fresh = bad.join(fresh_sources.select("source_name"), "source_name")
         bad_names = [r.source_name for r in bad_fresh.select("source_name").distinct().collect()]
         if bad_names:
@@ -109,10 +112,9 @@ class StagingArea:
             return 0
         # Ids are recorded before the lines are committed: a stop in between
         # leaves an unused id behind, never a reused one.
-        batches = materialize(batches, "staging-batches")
-        batches.select("batch_id").write.mode("append").parquet(f"{self.root}/batch_ids")
+        batches.select("batch_id").coalesce(1).write.mode("append").parquet(f"{self.root}/batch_ids")
         member = F.col("member_name") if "member_name" in accepted.columns else F.lit(None).cast("string")
-        rows = accepted.withColumnRenamed(unit, "source_name").join(batches, "source_name").select(
+        rows = accepted.withColumnRenamed(unit, "source_name").join(F.broadcast(batches), "source_name").select(
             *SOURCE_COLUMNS,
             "batch_id",
             load_time.alias("loaded_at"),
