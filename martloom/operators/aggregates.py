@@ -74,16 +74,21 @@ def ordered_running(
     return out
 
 
-def count_strictly_less(df: DataFrame, col: str, out_col: str, descending: bool = False) -> DataFrame:
-    """For each row, how many rows have a strictly smaller ``col`` (or
-    strictly larger with ``descending``).
+def strictly_less_table(df: DataFrame, col: str, out_col: str, descending: bool = False) -> DataFrame:
+    """``(value, out_col)``: for each distinct value of ``col``, how many rows
+    have a strictly smaller value (strictly larger with ``descending``).
 
     Works on the histogram of distinct values, so many equal values (small
-    integer frequencies, day counts) shrink to a few rows before the
-    ordered pass; the counts join back on the value.
-    """
+    integer frequencies, day counts) shrink to a few rows before the ordered
+    pass.  The ordered pass is written out when this is called."""
     hist = df.groupBy(col).agg(F.count(F.lit(1)).alias("_cnt"))
     order = [F.col(col).desc()] if descending else [F.col(col).asc()]
     running = ordered_running(hist, order, "_cnt", "_p", "_upto")
-    less = running.select(col, (F.col("_upto") - F.col("_cnt")).cast("long").alias(out_col))
-    return df.join(less, col, "left")
+    return running.select(col, (F.col("_upto") - F.col("_cnt")).cast("long").alias(out_col))
+
+
+def count_strictly_less(df: DataFrame, col: str, out_col: str, descending: bool = False) -> DataFrame:
+    """``df`` with ``out_col``: how many rows have a strictly smaller ``col``
+    (or strictly larger with ``descending``); the counts join back on the
+    value."""
+    return df.join(strictly_less_table(df, col, out_col, descending), col, "left")

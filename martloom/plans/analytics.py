@@ -10,11 +10,13 @@ the per-day aggregate to it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.functions.dates import key_month, key_to_date, key_year
-from martloom.operators.aggregates import count_strictly_less, ordered_running, rollup_with_total
+from martloom.operators.aggregates import ordered_running, rollup_with_total, strictly_less_table
 from martloom.plans.warehouse import Star
 from martloom.schema import MONEY_SUM
 from martloom.session import materialize
@@ -383,9 +385,17 @@ def rfm_scores(star: Star) -> DataFrame:
     )
     act = materialize(act, "rfm")
     n = act.count()
-    scored = count_strictly_less(act, "recency_days", "_wr", descending=True)
-    scored = count_strictly_less(scored, "frequency", "_wf")
-    scored = count_strictly_less(scored, "monetary", "_wm")
+    # The three standings are independent ordered passes: run them as
+    # concurrent jobs, then join their small value tables back.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        wr = pool.submit(strictly_less_table, act, "recency_days", "_wr", True)
+        wf = pool.submit(strictly_less_table, act, "frequency", "_wf")
+        wm = pool.submit(strictly_less_table, act, "monetary", "_wm")
+        scored = (
+            act.join(wr.result(), "recency_days", "left")
+            .join(wf.result(), "frequency", "left")
+            .join(wm.result(), "monetary", "left")
+        )
 
     def score(w):
         return (F.lit(1) + F.floor(F.lit(5) * F.col(w) / F.lit(n))).cast("int")
