@@ -529,13 +529,18 @@ def _sales_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed staged lines kept as monthly line counts and sales in Spark's state store; late lines update their own month."""
     store = ST.stream_monthly_sales(_sales_stream(spark, folder), state_dir(spark, "stream_monthly", folder))
-    return store.read("monthly_sales")
+    return store.read_or_empty(
+        "monthly_sales", "year int, month int, line_count bigint, total_sales decimal(24,2)"
+    )
 
 
 def stream_daily_sales_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed daily sales, lines more than 30 days late counted apart and kept in a side table."""
     store, _ = ST.stream_daily_sales_with_lateness(_sales_stream(spark, folder), state_dir(spark, "stream_daily", folder))
-    return store.read("daily_sales")
+    return store.read_or_empty(
+        "daily_sales",
+        "order_date date, on_time_lines bigint, on_time_sales decimal(24,2), late_lines bigint, late_sales decimal(24,2)",
+    )
 
 
 def stream_dedup_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -547,7 +552,8 @@ def stream_dedup_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
 def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table maintained from streamed lines; keys never change once given."""
     store = ST.stream_customer_upsert(_sales_stream(spark, folder), state_dir(spark, "stream_customers", folder))
-    return store.read("customers").select(*CUSTOMERS)
+    schema = ", ".join(f"{c} {'bigint' if c == 'customer_key' else 'string'}" for c in CUSTOMERS)
+    return store.read_or_empty("customers", schema).select(*CUSTOMERS)
 
 
 def stream_new_orders(spark: SparkSession, folder: str) -> DataFrame:

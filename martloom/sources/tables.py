@@ -121,6 +121,13 @@ class VersionedTables:
             raise LookupError(f"no published version under {self.root}")
         return self.spark.read.parquet(self.path(name, version))
 
+    def read_or_empty(self, name: str, schema: T.StructType | str) -> DataFrame:
+        """The latest published ``name``, or an empty frame of ``schema``
+        when nothing has been published yet (a stream with no input)."""
+        if self.latest() is None:
+            return self.spark.createDataFrame([], schema)
+        return self.read(name)
+
     def counts(self, version: str | None = None) -> DataFrame:
         version = version or self.latest()
         return (
