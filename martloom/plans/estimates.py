@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martloom.functions.clean import blank_to_null, id_key
 from martloom.plans.warehouse import Star
@@ -117,9 +118,15 @@ def _fit(per: DataFrame, months: int) -> DataFrame:
     big_m = float(months)
     st = big_m * (big_m - 1) / 2
     stt = (big_m - 1) * big_m * (2 * big_m - 1) / 6
-    sums = per.groupBy("category").agg(
-        F.sum(F.col("y").cast("double")).alias("sy"), F.sum(F.col("t") * F.col("y").cast("double")).alias("sty")
-    )
+    if isinstance(per.schema["y"].dataType, T.DecimalType):
+        # Exact decimal sums, so the result does not depend on the order in
+        # which partial sums are combined.
+        sy = F.sum("y").cast("double")
+        sty = F.sum(F.col("t").cast("decimal(10,0)") * F.col("y")).cast("double")
+    else:
+        sy = F.sum("y")
+        sty = F.sum(F.col("t") * F.col("y"))
+    sums = per.groupBy("category").agg(sy.alias("sy"), sty.alias("sty"))
     den = big_m * stt - st * st
     slope = (F.lit(big_m) * F.col("sty") - F.lit(st) * F.col("sy")) / F.lit(den) if den != 0 else F.lit(0.0)
     return sums.select(

@@ -456,18 +456,26 @@ FROM r JOIN dim_customer dc USING (customer_sk)
 SALES_ANOMALY_MONTHS_SQL = _with(
     f"""
 , m AS {_MONTHLY}
-, s AS (
-  SELECT a.year, a.month, a.total_sales, count(*) AS n, avg(CAST(b.total_sales AS DOUBLE)) AS peer_mean,
-         stddev_samp(CAST(b.total_sales AS DOUBLE)) AS peer_std
-  FROM m a JOIN m b ON a.month = b.month AND a.year <> b.year
-  GROUP BY a.year, a.month, a.total_sales HAVING count(*) >= 2)
+, g AS (
+  SELECT year, month, total_sales,
+         count(*) OVER (PARTITION BY month) - 1 AS n,
+         sum(total_sales) OVER (PARTITION BY month) - total_sales AS s,
+         CAST(sum(CAST(total_sales * total_sales AS DECIMAL(38,4))) OVER (PARTITION BY month)
+              - CAST(total_sales * total_sales AS DECIMAL(38,4)) AS DECIMAL(38,4)) AS ss
+  FROM m
+)
+, st AS (
+  SELECT year, month, total_sales,
+         CAST(s AS DOUBLE) / n AS peer_mean,
+         sqrt(greatest(CAST(n * ss - CAST(s * s AS DECIMAL(38,4)) AS DOUBLE), 0.0) / CAST(n * (n - 1) AS DOUBLE)) AS peer_std
+  FROM g WHERE n >= 2
+)
 SELECT year, month, total_sales, peer_mean, peer_std,
        CASE WHEN peer_std <> 0 THEN (CAST(total_sales AS DOUBLE) - peer_mean) / peer_std END AS z_score
-FROM s WHERE abs(CASE WHEN peer_std <> 0 THEN (CAST(total_sales AS DOUBLE) - peer_mean) / peer_std END) > 2
+FROM st WHERE abs(CASE WHEN peer_std <> 0 THEN (CAST(total_sales AS DOUBLE) - peer_mean) / peer_std END) > 2
 """
 )
 
-
 STAR_REPORT_SQL = {
     "normalize_customers": NORMALIZE_CUSTOMERS_SQL,
     "normalize_products": NORMALIZE_PRODUCTS_SQL,

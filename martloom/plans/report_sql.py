@@ -248,18 +248,23 @@ GROUP BY a.sub_category, b.sub_category, sa.k, sb.k, n.n
 
 CATEGORY_SALES_TREND_SQL = "WITH " + STAR_CTES + """,
 cm AS (SELECT p.category, year * 12 + month - 1 AS m, sum(sales) AS y FROM f JOIN dim_product p USING (product_sk) GROUP BY 1, 2),
-b AS (SELECT min(m) AS lo, max(m) AS hi FROM cm),
-grid AS (SELECT g AS m FROM b, range(lo, hi + 1) AS r(g)),
-cats AS (SELECT DISTINCT category FROM cm),
-full_series AS (
-  SELECT c.category, g.m - b.lo AS t, CAST(coalesce(cm.y, 0) AS DOUBLE) AS y
-  FROM cats c CROSS JOIN grid g CROSS JOIN b
-  LEFT JOIN cm ON cm.category IS NOT DISTINCT FROM c.category AND cm.m = g.m
+b AS (SELECT min(m) AS lo, max(m) - min(m) + 1 AS months FROM cm),
+s AS (
+  SELECT cm.category, b.months, CAST(sum(cm.y) AS DOUBLE) AS sy, CAST(sum((cm.m - b.lo) * cm.y) AS DOUBLE) AS sty
+  FROM cm, b GROUP BY cm.category, b.months
+),
+k AS (
+  SELECT *, CAST(months AS DOUBLE) AS bm,
+         CAST(months AS DOUBLE) * (CAST(months AS DOUBLE) - 1) / 2 AS st,
+         (CAST(months AS DOUBLE) - 1) * CAST(months AS DOUBLE) * (2 * CAST(months AS DOUBLE) - 1) / 6 AS stt
+  FROM s
+),
+fit AS (
+  SELECT category, months, sy, st, bm,
+         CASE WHEN bm * stt - st * st <> 0 THEN (bm * sty - st * sy) / (bm * stt - st * st) ELSE 0.0 END AS slope
+  FROM k
 )
-SELECT category, CAST(count(*) AS INTEGER) AS months,
-       CASE WHEN count(*) = 1 THEN 0.0 ELSE regr_slope(y, t) END AS slope,
-       CASE WHEN count(*) = 1 THEN max(y) ELSE regr_intercept(y, t) END AS intercept
-FROM full_series GROUP BY category
+SELECT category, CAST(months AS INTEGER) AS months, slope, (sy - slope * st) / bm AS intercept FROM fit
 """
 
 REPORT_SQL = {
