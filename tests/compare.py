@@ -28,9 +28,11 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
+        # Doubles must match exactly: both sides form exact decimal sums and
+        # then apply the same double operations.
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return repr(v)
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.01"))) if v == v.quantize(decimal.Decimal("0.01")) else str(v)
     if isinstance(v, dt.datetime):
