@@ -14,6 +14,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A partition counts as skewed at 5x the median and 256 MB; AQE splits it.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
+    # Target post-shuffle partition size and scan split size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -85,5 +91,14 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def suggested_shuffle_partitions(input_bytes: int, total_cores: int, target_bytes: int = 256 * 1024 * 1024) -> int:
+    """A ``spark.sql.shuffle.partitions`` for a job reading ``input_bytes``:
+    enough partitions that each holds about ``target_bytes`` of shuffled data
+    (AQE coalesces any that come out small), and at least two per core.
+    For example, 100 TB on 1,000 executors of 8 cores gives about 400,000."""
+    by_size = -(-int(input_bytes) // int(target_bytes))
+    return max(2 * int(total_cores), by_size, 1)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
