@@ -47,3 +47,12 @@ def test_fact_scan_is_pruned(spark, data_root):
     plan = _plan(jobs.rollup_year_month(spark, f"{data_root}/sf0.01"))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all(s.count(":") <= 2 for s in schemas), schemas
+
+
+@pytest.mark.parametrize("name", ["top_products_per_category", "top_categories_per_segment"])
+def test_top_k_trims_before_the_shuffle(spark, data_root, name):
+    """A rank filter plans as a partial WindowGroupLimit below the exchange
+    (a hot category is cut to its top rows in every task) and a final one
+    above it."""
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
+    assert plan.count("WindowGroupLimit") >= 2
