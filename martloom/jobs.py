@@ -589,3 +589,16 @@ def stream_ingest_zip_drops(spark: SparkSession, folder: str) -> DataFrame:
 def sales_by_ship_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and lines per ship mode."""
     return A.sales_by_ship_mode(_star(spark, folder))
+
+
+def stream_operational_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Operational tables kept current from streamed staged batches, each
+    batch's items added once; row count per table after catching up."""
+    loader = ST.stream_operational_load(_sales_stream(spark, folder), state_dir(spark, "stream_oltp", folder))
+    if loader.store.latest() is None:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    heads = loader.store.counts().where(F.col("table_name").isin("customers", "products", "orders"))
+    items = loader.order_items().agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit("order_items").alias("table_name"), "row_count"
+    )
+    return heads.unionByName(items)

@@ -291,3 +291,21 @@ REPORT_SQL = {
     "category_pair_affinity": CATEGORY_PAIR_AFFINITY_SQL,
     "category_sales_trend": CATEGORY_SALES_TREND_SQL,
 }
+
+# Streamed incremental load: header tables as in the one-pass load; a line
+# becomes an item when its order existed once its own batch was loaded.
+STREAM_OPERATIONAL_LOAD_SQL = "WITH " + STAR_CTES + f""",
+firsts AS (
+  SELECT trim(order_id, ' ') AS order_id, min(batch_id) AS first_batch
+  FROM sales_raw WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND customer_id IS NOT NULL
+  GROUP BY 1
+)
+SELECT 'customers' AS table_name, count(*) AS row_count FROM customers
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'orders', count(*) FROM orders
+UNION ALL SELECT 'order_items', count(*)
+  FROM sales_raw s JOIN firsts f ON f.order_id = trim(s.order_id, ' ')
+  WHERE s.order_id IS NOT NULL AND s.product_id IS NOT NULL AND f.first_batch <= s.batch_id
+"""
+
+REPORT_SQL["stream_operational_load"] = STREAM_OPERATIONAL_LOAD_SQL
