@@ -1,4 +1,4 @@
-"""Column computations over whole texts, a few megabytes of Arrow data at a time."""
+"""Column computations over whole texts, a little Arrow data at a time."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 # Texts handed to a computation at once.  One longer text goes alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

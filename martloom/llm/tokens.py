@@ -11,7 +11,7 @@ SPACE, WORD, MARK = 0, 1, 2
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 # Bytes of text hashed at once.
-_PIECE = 1 << 20
+_PIECE = 1 << 17
 
 
 def _classes(marks: bool) -> np.ndarray:
