@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
@@ -54,7 +55,7 @@ class BenchmarkIndex:
     """Fingerprints and shingles of a bounded block of items."""
 
     def __init__(self, ids: Sequence[int], texts: pa.Array) -> None:
-        words, bounds = hash_tokens(texts)
+        words, bounds = hash_tokens(pc.utf8_lower(texts))
         self.ids, self.sizes = np.asarray(ids, np.int64), np.diff(bounds)
         grams, ends = shingles(words, bounds, SHINGLE_WORDS)
         self.grams = [dict(zip(*np.unique(grams[a:b], return_counts=True), strict=True)) for a, b in zip(ends, ends[1:], strict=False)]
@@ -108,7 +109,7 @@ class BenchmarkIndex:
 
     def search(self, texts: pa.Array) -> list[pa.Array]:
         """Identifiers of the items found in each text, in order."""
-        words, bounds = hash_tokens(texts)
+        words, bounds = hash_tokens(pc.utf8_lower(texts))
         grams, ends = shingles(words, bounds, SHINGLE_WORDS)
         found: list[set[int]] = [set() for _ in range(len(texts))]
         sums = bit_sums(words)
@@ -133,8 +134,9 @@ def find_contamination(
 
     An item counts as held if a stretch of its length has a weighted Jaccard
     similarity of 0.8 or more in five-word shingles, whatever the case and
-    punctuation.  Items of fewer than five words must match whole.  Texts and items
-    that are null or have no words match nothing.  The benchmark is searched in
+    punctuation.  An item of fewer than five words counts only as a whole document,
+    as ordinary text is full of such phrases.  Texts and items that are null or
+    have no words match nothing.  The benchmark is searched in
     blocks of bounded size, one pass each.
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() != "benchmark_items"]

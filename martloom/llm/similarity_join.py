@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField
@@ -53,7 +54,7 @@ class _Sketcher:
         self.points = np.sort(np.random.default_rng(11).integers(0, 1 << 32, samples, np.uint32))
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        words, bounds = hash_tokens(texts)
+        words, bounds = hash_tokens(pc.utf8_lower(texts))
         grams, ends = shingles(words, bounds, SHINGLE_WORDS)
         grams = (grams >> np.uint64(32)).astype(np.uint32)
         sets, names, samples = [], [], []
@@ -106,7 +107,10 @@ def find_buckets(classes: DataFrame, runs: int) -> DataFrame:
         large = shared.where(F.col("size") > SMALL_BUCKET)
         if level == LEVELS or large.isEmpty():
             break
-        nodes = large.join(narrow, "_name").select("_name", "run", F.explode(_branches(F.col("path"), F.col("run"), level)).alias("path"))
+        # One row per set meets its samples, however many buckets it is in.
+        open_paths = large.groupBy("_name").agg(F.collect_list(F.struct("run", "path")).alias("open")).join(narrow, "_name")
+        branches = F.flatten(F.transform("open", lambda n: F.transform(_branches(n["path"], n["run"], level), lambda p: F.struct(n["run"].alias("run"), p.alias("path")))))
+        nodes = open_paths.select("_name", F.inline(branches))
     return found.distinct()
 
 
