@@ -31,9 +31,11 @@ from martloom.session import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.99
-# Sets in a bucket that are compared pair by pair; larger buckets split again.
+# Sets in a bucket that are compared pair by pair; larger buckets split again, up to
+# LEVELS times.  What is together then is mostly near copies, which further splits
+# would only multiply; such a bucket is compared in parts.
 SMALL_BUCKET = 64
-LEVELS = 8
+LEVELS = 4
 # A quarter of the paths fork at each level: 1 / SIMILARITY branches on average.
 FORKS = 4
 
