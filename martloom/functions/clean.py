@@ -65,7 +65,7 @@ def parse_money(c: Column | str) -> Column:
 
     NULL when the text is not a decimal number or does not fit; callers use
     that to reject a whole file (see :mod:`martloom.sources.drops`)."""
-    return F.round(_col(c).try_cast("decimal(38,10)"), 2).try_cast(MONEY)
+    return _col(c).try_cast(MONEY)
 
 
 def money_or_zero(c: Column | str) -> Column:

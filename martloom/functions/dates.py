@@ -26,7 +26,8 @@ def key_month(k: Column | str) -> Column:
 
 
 def key_to_date(k: Column | str) -> Column:
-    return F.to_date(_col(k).cast("string"), "yyyyMMdd")
+    k = _col(k)
+    return F.make_date(key_year(k), key_month(k), k % 100)
 
 
 def iso_weekday(d: Column | str) -> Column:

@@ -16,6 +16,7 @@ from martloom.plans import basket as B
 from martloom.plans import estimates as E
 from martloom.plans import incremental as I
 from martloom.plans import masters as M
+from martloom.operators.projections import report_order
 from martloom.plans import staging_reports as S
 from martloom.sources import drops as D
 from martloom.sources.staging import StagingArea
@@ -124,12 +125,12 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollup_year_month(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by order year and month with year subtotals and a grand total."""
-    return A.rollup_year_month(_star(spark, folder))
+    return report_order(A.rollup_year_month(_star(spark, folder)), ["year", "month"])
 
 
 def cube_region_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by customer region and segment, by each alone and overall."""
-    return A.cube_region_segment(_star(spark, folder))
+    return report_order(A.cube_region_segment(_star(spark, folder)), ["region", "segment"])
 
 
 def rank_category_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -558,7 +559,7 @@ def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_new_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders inserted from the first batch with a valid line for them; never changed afterwards."""
-    return ST.stream_new_orders(_sales_stream(spark, folder), state_dir(spark, "stream_orders", folder)).read()
+    return ST.stream_new_orders(_sales_stream(spark, folder), state_dir(spark, "stream_orders", folder)).read().select(*ST.NEW_ORDER_OUTPUT)
 
 
 def stream_ingest_csv_drops(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,8 +70,10 @@ class IncrementalLoader:
     line and never change; their keys follow (first batch, order id).
     Several new batches in one call give the same tables as loading them one
     by one in batch order.  Unlike a full rebuild, a line whose order only
-    becomes valid in a later batch is not turned into an item then: each
-    batch's lines are matched once, when the batch is loaded.
+    becomes valid in a later batch is not turned into an item then.
+
+    :meth:`load_part` takes any part of any batches.  The tables are the same
+    in the end however the lines were cut up, but for the numbers of the keys.
     """
 
     def __init__(self, spark, root: str):
@@ -127,8 +129,16 @@ class IncrementalLoader:
         batches were loaded."""
         new_lines = materialize(staged.join(self.loaded_batches(), "batch_id", "left_anti"), "incremental-lines")
         batches = sorted(r.batch_id for r in new_lines.select("batch_id").distinct().collect())
-        if not batches:
-            return 0
+        if batches:
+            self._add(new_lines, [f"batch:{b}" for b in batches])
+        return len(batches)
+
+    def load_part(self, lines: DataFrame, tag: str) -> None:
+        """Load lines that may be any part of any batches, once per ``tag``."""
+        if self.store.published().where(F.col("tag") == tag).isEmpty():
+            self._add(materialize(lines, "incremental-lines"), [tag])
+
+    def _add(self, new_lines: DataFrame, covers: list[str]) -> None:
         first_load = self.store.latest() is None
         customers = self._merge_entities(
             None if first_load else self.table("customers"), new_lines, "customer_id", "customer_key", CUSTOMER_ATTRS
@@ -150,16 +160,26 @@ class IncrementalLoader:
             ["batch_id", "customer_id", "customer_key", "order_date", "ship_date", "ship_mode"],
         )
         # Orders keep the batch that inserted them, so a line is only turned
-        # into an item if its order existed once its own batch was loaded.
-        cols = ["order_key", "order_id", "customer_key", "order_date", "ship_date", "ship_mode", "first_batch_id"]
-        firsts = firsts.withColumn("first_batch_id", F.col("batch_id"))
+        # into an item if its order existed once its own batch was loaded.  A
+        # later part of that batch, or an earlier batch that arrives late, may
+        # hold a better line for the header; the order keeps its key.
+        header = ["customer_key", "order_date", "ship_date", "ship_mode", "first_batch_id"]
+        firsts = firsts.withColumnRenamed("batch_id", "first_batch_id")
         if first_load:
-            orders = assign_dense_keys(firsts, ["batch_id", "order_id"], "order_key").select(*cols)
+            orders = assign_dense_keys(firsts, ["first_batch_id", "order_id"], "order_key").select("order_key", "order_id", *header)
         else:
             current = self.table("orders")
-            fresh = firsts.join(current.select("order_id"), "order_id", "left_anti")
-            fresh = assign_dense_keys(fresh, ["batch_id", "order_id"], "order_key", start_after=max_key(current, "order_key"))
-            orders = current.select(*cols).unionByName(fresh.select(*cols))
+            known = current.join(customers.select("customer_id", "customer_key"), "customer_key")
+            best = lowest_per_key(
+                known.select("order_id", "customer_id", *header).unionByName(firsts.select("order_id", "customer_id", *header)),
+                ["order_id"],
+                ["first_batch_id", "order_date", "ship_date", "ship_mode", "customer_id"],
+                header,
+            )
+            kept = best.join(current.select("order_id", "order_key"), "order_id")
+            fresh = best.join(current.select("order_id"), "order_id", "left_anti")
+            fresh = assign_dense_keys(fresh, ["first_batch_id", "order_id"], "order_key", start_after=max_key(current, "order_key"))
+            orders = kept.select("order_key", "order_id", *header).unionByName(fresh.select("order_key", "order_id", *header))
         self.store.write({"orders": orders}, version)
         orders = self.spark.read.parquet(self.store.path("orders", version))
 
@@ -170,9 +190,17 @@ class IncrementalLoader:
             money_or_zero("sales").alias("unit_price"),
             "batch_id",
         )
-        items = lines.join(orders.select("order_id", "order_key", "first_batch_id"), "order_id").where(
-            F.col("first_batch_id") <= F.col("batch_id")
-        ).join(products.select("product_id", "product_key"), "product_id").select(
+        if not first_load:
+            # Lines without an order so far get another chance.
+            lines = lines.unionByName(self.table("waiting_lines"))
+        matched = materialize(
+            lines.join(orders.select("order_id", "order_key", "first_batch_id"), "order_id", "left").join(
+                products.select("product_id", "product_key"), "product_id", "left"
+            ),
+            "incremental-items",
+        )
+        has_order = F.coalesce(F.col("first_batch_id") <= F.col("batch_id"), F.lit(False)) & F.col("product_key").isNotNull()
+        items = matched.where(has_order).select(
             (F.lit(start + 1) + F.monotonically_increasing_id()).alias("item_key"),
             "order_key",
             "product_key",
@@ -180,9 +208,8 @@ class IncrementalLoader:
             "unit_price",
             F.col("unit_price").cast(MONEY).alias("line_total"),
         )
-        self.store.write({"order_items_delta": items}, version)
+        self.store.write({"order_items_delta": items, "waiting_lines": matched.where(~has_order).select(*lines.columns)}, version)
         counts = {n: self.spark.read.parquet(self.store.path(n, version)).count() for n in ["customers", "products", "orders", "order_items_delta"]}
-        # The version is published and its batches marked loaded by the same
+        # The version is published and its input marked loaded by the same
         # ledger append.
-        self.store.publish(version, counts, covers=[f"batch:{b}" for b in batches])
-        return len(batches)
+        self.store.publish(version, counts, covers=covers)

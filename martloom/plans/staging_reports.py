@@ -111,9 +111,10 @@ def repeated_staged_rows(staged: DataFrame) -> DataFrame:
     )
     candidates = staged.withColumn("_fp", fingerprint).join(repeated, "_fp", "left_semi")
     return (
-        candidates.groupBy(*SOURCE_COLUMNS)
+        candidates.groupBy("_fp", *SOURCE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("batch_id").alias("batches"))
         .where(F.col("copies") > 1)
+        .drop("_fp")
     )
 
 

@@ -18,6 +18,7 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -53,9 +54,14 @@ RAW_ZIP_SCHEMA = T.StructType(
 )
 
 
+# The csv module refuses fields over 131,072 characters unless told otherwise.
+_LONGEST_FIELD = 2**31 - 1
+
+
 def _tokenize(text: str) -> Iterator[list[str | None]]:
     """Data records of one CSV text as lists aligned to ``SOURCE_COLUMNS``;
     columns whose header is absent are ``None``."""
+    csv.field_size_limit(_LONGEST_FIELD)
     reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, None)
     if header is None:
@@ -115,6 +121,9 @@ def _zip_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             except UnicodeDecodeError as exc:
                 yield pd.DataFrame([[name, member.filename, f"member is not UTF-8: {exc}", None, *empty]], columns=cols)
                 continue
+            except (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError) as exc:  # damaged, cut short or locked
+                yield pd.DataFrame([[name, member.filename, f"member cannot be read: {exc}", None, *empty]], columns=cols)
+                continue
             rows: list[list] = []
             for no, rec in enumerate(_tokenize(text), start=1):
                 rows.append([name, member.filename, None, no, *rec])
