@@ -135,17 +135,17 @@ def cube_region_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_category_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Categories ranked by sales within each order year; ties share a rank and leave a gap."""
-    return A.rank_category_by_year(_star(spark, folder))
+    return report_order(A.rank_category_by_year(_star(spark, folder)), ["year", "sales_rank", "category"])
 
 
 def dense_rank_category_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Categories ranked by sales within each customer segment; ties leave no gap."""
-    return A.dense_rank_category_by_segment(_star(spark, folder))
+    return report_order(A.dense_rank_category_by_segment(_star(spark, folder)), ["segment", "sales_dense_rank", "category"])
 
 
 def month_over_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales with the previous month that had sales and the change."""
-    return A.month_over_month(_star(spark, folder))
+    return report_order(A.month_over_month(_star(spark, folder)), ["year", "month"])
 
 
 def top_categories_per_segment(spark: SparkSession, folder: str) -> DataFrame:
