@@ -69,7 +69,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 for k in range(0, len(parts) - 3, 4):
                     four = parts[k : k + 4]
                     end = begin + sum(map(len, four)) + 3
-                    if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in four):
+                    if all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255 for p in four):
                         found.append(("ip", begin, end))
                     begin = end + 1
             if at >= grouped_end:
