@@ -37,13 +37,3 @@ def iso_weekday(d: Column | str) -> Column:
 
 def is_weekend(d: Column | str) -> Column:
     return iso_weekday(d).isin(6, 7)
-
-
-def month_start(d: Column | str) -> Column:
-    return F.trunc(_col(d), "month")
-
-
-def month_index(d: Column | str) -> Column:
-    """Months since year 0, so consecutive calendar months differ by 1."""
-    d = _col(d)
-    return (F.year(d) * 12 + F.month(d) - 1).cast("int")

@@ -1,13 +1,15 @@
 """Runnable jobs: each takes a ``SparkSession`` and a data folder holding
 the input tables as ``<name>.parquet`` and returns a result DataFrame.
 
-Reports over the star share one build per session and folder
-(:func:`martloom.plans.load.warehouse_for`); entry points such as
-:func:`build_warehouse` and :func:`normalize_sales` always run a fresh load.
+Reports over the star read the warehouse published for the folder
+(:func:`martloom.plans.load.warehouse_for`), which is rebuilt when new lines were
+staged; :func:`build_warehouse` and :func:`normalize_sales` always run a fresh load.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,10 @@ from martloom.streaming import staged as ST
 from martloom.plans.load import (
     OPERATIONAL_TABLES,
     build_warehouse_from,
+    files_digest,
     load_operational,
     read_table,
     warehouse_for,
-    _BUILT,
 )
 from martloom.plans.warehouse import STAR_TABLES
 from martloom.schema import (
@@ -68,11 +70,8 @@ def normalize_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh rebuild of the operational tables and the star; row count per
-    star table.  Later reports in the session read this build."""
-    staged = read_table(spark, folder, "sales_raw")
-    wh = build_warehouse_from(staged, new_work_dir(spark, "warehouse"))
-    _BUILT[(spark.sparkContext.applicationId, folder.rstrip("/"))] = wh
-    return wh.star.counts().where(F.col("table_name").isin(STAR_TABLES))
+    star table.  It replaces the published star that all reports read."""
+    return warehouse_for(spark, folder, rebuild=True).star.counts().where(F.col("table_name").isin(STAR_TABLES))
 
 
 def normalize_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,6 +152,21 @@ def top_categories_per_segment(spark: SparkSession, folder: str) -> DataFrame:
     return A.top_categories_per_segment(_star(spark, folder))
 
 
+def customer_sales_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of sales held by the top 1%, 5%, 10% and 20% of customers."""
+    return A.customer_sales_concentration(_star(spark, folder))
+
+
+def refresh_star_with_new_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the star up to date with the lines staged in the last 30 days;
+    returns the order months whose facts or sales changed."""
+    staged = _staged(spark, folder)
+    latest = staged.agg(F.max("loaded_at")).first()[0]
+    old = staged.where(F.col("loaded_at") <= F.lit(str((latest or datetime.max) - timedelta(days=30))).cast("timestamp_ntz"))
+    before = build_warehouse_from(old, new_work_dir(spark, "warehouse-before"))
+    return A.changed_months(before.star, _star(spark, folder))
+
+
 def sales_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by order year, quarter and month with quarter, year and grand subtotals."""
     return A.sales_by_quarter(_star(spark, folder))
@@ -339,26 +353,33 @@ def ship_mode_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
 # -- masters -------------------------------------------------------------------
 
 
+def _master_store(spark: SparkSession, folder: str, *names: str) -> VersionedTables:
+    """Where versions of these masters are kept; a replaced input master starts anew."""
+    return VersionedTables(spark, state_dir(spark, names[0], folder.rstrip("/"), *[files_digest(spark, folder, n) for n in names]))
+
+
+def _current(store: VersionedTables, folder: str, name: str) -> DataFrame:
+    """The master as the last run left it, or the input table before the first."""
+    version = store.latest()
+    return store.read(name, version) if version else read_table(store.spark, folder, name)
+
+
 def upsert_customer_master(spark: SparkSession, folder: str) -> DataFrame:
     """Merge cleaned staged customers into the customer master: known ids keep their key and take the new attributes, new ids get keys after the largest; written as a new version."""
-    master = read_table(spark, folder, "customer_master")
-    out = M.upsert_customer_master(master, _staged(spark, folder), F.localtimestamp())
-    store = VersionedTables(spark, new_work_dir(spark, "customer_master"))
+    store = _master_store(spark, folder, "customer_master")
+    out = M.upsert_customer_master(_current(store, folder, "customer_master"), _staged(spark, folder), F.localtimestamp())
     version = store.write({"customer_master": out})
-    written = spark.read.parquet(store.path("customer_master", version))
-    store.publish(version, {"customer_master": written.count()})
-    return written.select(*CUSTOMERS)
+    M.publish_masters(store, version, ["customer_master"])
+    return store.read("customer_master", version).select(*CUSTOMERS)
 
 
 def upsert_product_master(spark: SparkSession, folder: str) -> DataFrame:
     """Merge cleaned staged products into the product master, as for customers."""
-    master = read_table(spark, folder, "product_master")
-    out = M.upsert_product_master(master, _staged(spark, folder), F.localtimestamp())
-    store = VersionedTables(spark, new_work_dir(spark, "product_master"))
+    store = _master_store(spark, folder, "product_master")
+    out = M.upsert_product_master(_current(store, folder, "product_master"), _staged(spark, folder), F.localtimestamp())
     version = store.write({"product_master": out})
-    written = spark.read.parquet(store.path("product_master", version))
-    store.publish(version, {"product_master": written.count()})
-    return written.select(*PRODUCTS)
+    M.publish_masters(store, version, ["product_master"])
+    return store.read("product_master", version).select(*PRODUCTS)
 
 
 def insert_new_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,8 +391,9 @@ def insert_new_orders(spark: SparkSession, folder: str) -> DataFrame:
 
     staged = _staged(spark, folder)
     now = F.localtimestamp()
-    store = VersionedTables(spark, new_work_dir(spark, "order_master"))
-    customers = M.upsert_customer_master(read_table(spark, folder, "customer_master"), staged, now)
+    store = _master_store(spark, folder, "order_master", "customer_master")
+    master = _current(store, folder, "order_master")
+    customers = M.upsert_customer_master(_current(store, folder, "customer_master"), staged, now)
     # The customer upsert and the order-candidate reduction only read the
     # staged lines, so they run as concurrent jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -379,11 +401,10 @@ def insert_new_orders(spark: SparkSession, folder: str) -> DataFrame:
         version = store.write({"customer_master": customers})
         pairs = pairs_f.result()
     customers = spark.read.parquet(store.path("customer_master", version))
-    orders = M.insert_new_orders(read_table(spark, folder, "order_master"), customers, staged, now, pairs)
+    orders = M.insert_new_orders(master, customers, staged, now, pairs)
     store.write({"order_master": orders}, version)
-    written = spark.read.parquet(store.path("order_master", version))
-    store.publish(version, {"customer_master": customers.count(), "order_master": written.count()})
-    return written.select(*ORDERS)
+    M.publish_masters(store, version, ["customer_master", "order_master"])
+    return store.read("order_master", version).select(*ORDERS)
 
 
 def master_constraint_check(spark: SparkSession, folder: str) -> DataFrame:

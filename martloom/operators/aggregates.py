@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.schema import MONEY_SUM
-from martloom.session import materialize, shuffle_partitions
+from martloom.session import materialize
 
 
 def rollup_with_total(
@@ -52,9 +52,8 @@ def ordered_running(
     totals (one row per partition, broadcast) supply the offsets.
     ``order_by`` must give a total order for the result to be reproducible.
     """
-    spark = df.sparkSession
-    n = num_partitions or shuffle_partitions(spark)
-    ranged = materialize(df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id()), "running")
+    ranges = df.repartitionByRange(num_partitions, *order_by) if num_partitions else df.repartitionByRange(*order_by)
+    ranged = materialize(ranges.withColumn("_part", F.spark_partition_id()), "running")
     local = Window.partitionBy("_part").orderBy(*order_by)
     with_local = ranged.withColumn("_lpos", F.row_number().over(local)).withColumn(
         "_lsum", F.sum(value).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -85,10 +84,3 @@ def strictly_less_table(df: DataFrame, col: str, out_col: str, descending: bool
     order = [F.col(col).desc()] if descending else [F.col(col).asc()]
     running = ordered_running(hist, order, "_cnt", "_p", "_upto")
     return running.select(col, (F.col("_upto") - F.col("_cnt")).cast("long").alias(out_col))
-
-
-def count_strictly_less(df: DataFrame, col: str, out_col: str, descending: bool = False) -> DataFrame:
-    """``df`` with ``out_col``: how many rows have a strictly smaller ``col``
-    (or strictly larger with ``descending``); the counts join back on the
-    value."""
-    return df.join(strictly_less_table(df, col, out_col, descending), col, "left")

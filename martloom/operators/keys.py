@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martloom.session import materialize, shuffle_partitions
+from martloom.session import materialize
 
 
 def assign_dense_keys(
     df: DataFrame,
-    order_by: Sequence[str],
+    order_by: Sequence[str | Column],
     key_col: str,
     start_after: int = 0,
     num_partitions: int | None = None,
@@ -34,10 +34,10 @@ def assign_dense_keys(
     partitions and break the offsets.  ``order_by`` should be unique per row
     for the numbering to be reproducible.
     """
-    spark = df.sparkSession
-    n = num_partitions or shuffle_partitions(spark)
+    # Without a given number, adaptive execution merges small ranges.
+    ranges = df.repartitionByRange(num_partitions, *order_by) if num_partitions else df.repartitionByRange(*order_by)
     ranged = materialize(
-        df.repartitionByRange(n, *order_by)
+        ranges
         .sortWithinPartitions(*order_by)
         .withColumn("__dk_part", F.spark_partition_id())
         .withColumn("__dk_pos", F.monotonically_increasing_id()),
@@ -50,7 +50,7 @@ def assign_dense_keys(
     offsets = counts.select(
         "__dk_part", "__dk_first", F.coalesce(F.sum("__dk_rows").over(before), F.lit(0)).alias("__dk_before")
     )
-    # One row per partition: the broadcast side is bounded by ``n``.
+    # One row per partition: the broadcast side is bounded by their number.
     keyed = ranged.join(F.broadcast(offsets), "__dk_part").withColumn(
         key_col,
         (F.lit(int(start_after)) + F.col("__dk_before") + F.col("__dk_pos") - F.col("__dk_first") + 1).cast("long"),
@@ -156,7 +156,7 @@ def insert_if_absent(target: DataFrame, candidates: DataFrame, key: str, sk: str
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-null ``fk`` matches no parent ``pk``."""
     return child.where(F.col(fk).isNotNull()).join(
-        parent.select(F.col(pk).alias("_pk")).distinct(), F.col(fk) == F.col("_pk"), "left_anti"
+        parent.select(F.col(pk).alias("_pk")), F.col(fk) == F.col("_pk"), "left_anti"
     )
 
 

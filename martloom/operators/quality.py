@@ -39,8 +39,10 @@ def duplicate_rows(df: DataFrame, table_name: str, col: str) -> DataFrame:
 
 
 def orphan_rows(child: DataFrame, table_name: str, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Rows whose non-null ``fk`` has no parent row."""
-    n = orphans(child.select(fk), fk, parent, pk).agg(F.count(F.lit(1)).cast("long").alias("violations"))
+    """Rows whose non-null ``fk`` has no parent row.  Rows are counted per key
+    first, so a key that many rows share meets the parents once."""
+    per_key = child.groupBy(fk).agg(F.count(F.lit(1)).alias("_rows"))
+    n = orphans(per_key, fk, parent, pk).agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("violations"))
     return n.select(F.lit(table_name).alias("table_name"), F.lit(f"foreign_key:{fk}").alias("rule"), "violations")
 
 
@@ -81,20 +83,6 @@ def assert_no_violations(violations: DataFrame, allow: tuple[str, ...] = ()) ->
     return rows
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``(table_name, row_count)`` for each table, as one DataFrame."""
-    parts = [
-        df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name, df in tables.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def counts_of(checked: list[tuple[str, str, int]]) -> dict[str, int]:
     """Row counts reported alongside the rule checks."""
     return {t: n for t, rule, n in checked if rule == "rows"}

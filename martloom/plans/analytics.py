@@ -165,6 +165,33 @@ def month_over_month(star: Star) -> DataFrame:
     return m.select("year", "month", "total_sales", prev.alias("prev_sales"), (F.col("total_sales") - prev).alias("sales_change"))
 
 
+def changed_months(before: Star, after: Star) -> DataFrame:
+    """Order months whose number of facts or sum of sales differs between two stars."""
+    def months(star: Star, side: str) -> DataFrame:
+        per = star.fact.groupBy(key_year("order_date_sk").alias("year"), key_month("order_date_sk").alias("month"))
+        return per.agg(F.count(F.lit(1)).alias(f"facts_{side}"), _sum(alias=f"sales_{side}"))
+
+    both = months(before, "before").join(months(after, "after"), ["year", "month"], "full_outer")
+    filled = both.select(
+        "year",
+        "month",
+        *[F.coalesce(c, F.lit(0).cast(both.schema[c].dataType)).alias(c) for c in ("facts_before", "sales_before", "facts_after", "sales_after")],
+    )
+    return filled.where("facts_before <> facts_after or sales_before <> sales_after")
+
+
+def customer_sales_concentration(star: Star, percents: tuple[int, ...] = (1, 5, 10, 20)) -> DataFrame:
+    """Share of all sales held by the best customers, for each percentage of them."""
+    totals = star.fact.groupBy("customer_sk").agg(F.sum("sales").cast(MONEY_SUM).alias("sales"))
+    ranked = ordered_running(totals, [F.col("sales").desc(), F.col("customer_sk").asc()], "sales")
+    n, everything = ranked.agg(F.max("position"), F.max_by("running", "position")).first()
+    cuts = [(p, -(-n * p // 100)) for p in percents] if n else []
+    tops = star.fact.sparkSession.createDataFrame(cuts, "top_percent int, customers long")
+    return ranked.join(F.broadcast(tops), F.col("position") == F.col("customers")).select(
+        "top_percent", "customers", F.col("running").cast(MONEY_SUM).alias("total_sales"), _ratio(F.col("running"), F.lit(everything)).alias("sales_share")
+    )
+
+
 def largest_monthly_change(star: Star) -> DataFrame:
     changes = month_over_month(star).where(F.col("sales_change").isNotNull())
     everything = Window.partitionBy()

@@ -1,94 +1,35 @@
 """Market-basket co-occurrence of product sub-categories.
 
-Pairs are never emitted per order.  Each order's set of sub-categories is
-encoded as a bitmask over the sorted sub-category list, orders with the same
-set collapse into one weighted basket, and every pair count is a conditional
-sum over those distinct baskets.  Work grows with the number of distinct
-baskets and the number of pairs, not with the number of items in an order.
+Orders with the same set of sub-categories collapse into one weighted basket
+before any pair is formed, so the work grows with the number of distinct baskets,
+not with the number of orders or items.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martloom.operators.keys import assign_dense_keys
 from martloom.plans.warehouse import Star
 from martloom.session import materialize
 
-_BITS = 63  # bits used per 64-bit word (the sign bit is left alone)
-_EXPRS_PER_PASS = 1000  # pair accumulators per aggregate pass
-
-
-def _has(i: int) -> Column:
-    word, bit = divmod(i, _BITS)
-    return F.shiftright(F.col(f"_w{word}"), bit).bitwiseAND(F.lit(1)) == 1
-
 
 def category_pair_affinity(star: Star) -> DataFrame:
-    spark = star.fact.sparkSession
-    order_subcats = (
-        star.fact.select("dd_order_id", "product_sk")
-        .join(star.products.select("product_sk", "sub_category"), "product_sk")
-        .where(F.col("sub_category").isNotNull())
-        .select("dd_order_id", "sub_category")
-        .distinct()
-    )
-    n_orders = star.fact.select("dd_order_id").distinct().count()
-    vocab = assign_dense_keys(order_subcats.select("sub_category").distinct(), ["sub_category"], "_idx").select(
-        "sub_category", (F.col("_idx") - 1).cast("int").alias("_idx")
-    )
-    vocab = materialize(vocab, "basket-vocab")
-    v = vocab.count()
-    empty = "sub_category_a string, sub_category_b string, orders_together bigint, support double, lift double"
-    if v < 2 or n_orders == 0:
-        return spark.createDataFrame([], empty)
-    words = (v + _BITS - 1) // _BITS
-    indexed = order_subcats.join(vocab, "sub_category")
-    masks = indexed.groupBy("dd_order_id").agg(
-        *[
-            F.sum(
-                F.when((F.col("_idx") / _BITS).cast("int") == w, F.expr(f"shiftleft(1L, _idx % {_BITS})"))
-                .otherwise(F.lit(0).cast("long"))
-            ).alias(f"_w{w}")
-            for w in range(words)
-        ]
-    )
-    baskets = materialize(masks.groupBy(*[f"_w{w}" for w in range(words)]).agg(F.count(F.lit(1)).alias("_c")), "baskets")
-
-    singles = baskets.agg(*[F.sum(F.when(_has(i), F.col("_c")).otherwise(0)).alias(f"s{i}") for i in range(v)])
-    single_rows = singles.selectExpr(
-        f"stack({v}, " + ", ".join(f"{i}, s{i}" for i in range(v)) + ") as (_idx, _orders_with)"
-    )
-
-    pairs = [(a, b) for a in range(v) for b in range(a + 1, v)]
-    parts = []
-    for start in range(0, len(pairs), _EXPRS_PER_PASS):
-        chunk = pairs[start : start + _EXPRS_PER_PASS]
-        agg = baskets.agg(
-            *[F.sum(F.when(_has(a) & _has(b), F.col("_c")).otherwise(0)).alias(f"p{a}_{b}") for a, b in chunk]
-        )
-        parts.append(
-            agg.selectExpr(
-                f"stack({len(chunk)}, " + ", ".join(f"{a}, {b}, p{a}_{b}" for a, b in chunk) + ") as (_a, _b, _n)"
-            )
-        )
-    pair_rows = parts[0]
-    for p in parts[1:]:
-        pair_rows = pair_rows.unionByName(p)
-    pair_rows = pair_rows.where(F.col("_n") > 0)
-
-    va = vocab.select(F.col("_idx").alias("_a"), F.col("sub_category").alias("sub_category_a"))
-    vb = vocab.select(F.col("_idx").alias("_b"), F.col("sub_category").alias("sub_category_b"))
-    sa = single_rows.select(F.col("_idx").alias("_a"), F.col("_orders_with").alias("_na"))
-    sb = single_rows.select(F.col("_idx").alias("_b"), F.col("_orders_with").alias("_nb"))
-    out = pair_rows.join(va, "_a").join(vb, "_b").join(sa, "_a").join(sb, "_b")
-    n = float(n_orders)
-    support = F.col("_n") / F.lit(n)
-    return out.select(
-        "sub_category_a",
-        "sub_category_b",
-        F.col("_n").cast("long").alias("orders_together"),
-        support.alias("support"),
-        (support / ((F.col("_na") / F.lit(n)) * (F.col("_nb") / F.lit(n)))).alias("lift"),
+    """Orders holding both sub-categories of each pair, with support and lift."""
+    lines = star.fact.select("dd_order_id", "product_sk").join(star.products.select("product_sk", "sub_category"), "product_sk")
+    # An order without any sub-category is an empty basket: it counts among the orders.
+    per_order = lines.groupBy("dd_order_id").agg(F.array_sort(F.collect_set("sub_category")).alias("basket"))
+    baskets = materialize(per_order.groupBy("basket").agg(F.count(F.lit(1)).alias("orders")), "baskets")
+    n = F.lit(float(baskets.agg(F.sum("orders")).first()[0] or 0))
+
+    each = baskets.select("basket", "orders", F.posexplode("basket").alias("at", "sub_category_a"))
+    share = each.groupBy("sub_category_a").agg((F.sum("orders") / n).alias("share"))
+    later = F.slice("basket", F.col("at") + 2, F.size("basket"))
+    pairs = each.select("orders", "sub_category_a", F.explode(later).alias("sub_category_b"))
+    together = pairs.groupBy("sub_category_a", "sub_category_b").agg(F.sum("orders").alias("orders_together"))
+
+    share_b = share.select(F.col("sub_category_a").alias("sub_category_b"), F.col("share").alias("share_b"))
+    support = F.col("orders_together") / n
+    return together.join(share, "sub_category_a").join(share_b, "sub_category_b").select(
+        "sub_category_a", "sub_category_b", "orders_together", support.alias("support"), (support / (F.col("share") * F.col("share_b"))).alias("lift")
     )

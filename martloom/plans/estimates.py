@@ -9,6 +9,8 @@ be materialised as a category x month grid.
 
 from __future__ import annotations
 
+from statistics import median
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,6 +104,7 @@ def _category_months(star: Star) -> tuple[DataFrame, int | None, int]:
     per = per_product_month.join(star.products.select("product_sk", "category"), "product_sk").groupBy(
         "category", "m"
     ).agg(F.sum("_s").cast(MONEY_SUM).alias("y"))
+    per = materialize(per, "category-months")
     bounds = per.agg(F.min("m"), F.max("m")).first()
     if bounds[0] is None:
         return per.withColumn("t", F.lit(0)), None, 0
@@ -137,6 +140,18 @@ def _fit(per: DataFrame, months: int) -> DataFrame:
     )
 
 
+def _whole_months(per: DataFrame, share: float = 0.25, around: int = 12) -> tuple[int, int]:
+    """First and last month of the history without incomplete months at its edges:
+    those with under ``share`` of the median sales of the ``around`` months next
+    to them.  A month still being filled, or a single mistyped date, is no trend."""
+    totals = [(r.m, float(r.y)) for r in per.groupBy("m").agg(F.sum("y").alias("y")).orderBy("m").collect()]
+    for _ in range(2):
+        while len(totals) > 2 and totals[-1][1] < share * median(y for _, y in totals[-1 - around : -1]):
+            totals.pop()
+        totals.reverse()
+    return totals[0][0], totals[-1][0]
+
+
 def category_sales_trend(star: Star) -> DataFrame:
     per, _, months = _category_months(star)
     if months == 0:
@@ -153,16 +168,20 @@ def monthly_sales_forecast(star: Star, horizon: int = 3) -> DataFrame:
     log-linear: a least-squares line through ``log(max(y, 1))`` over every
     month of the history (an empty month counts as ``log 1 = 0`` and so adds
     nothing to the sums), plus the category's mean residual for the calendar
-    month, i.e. multiplicative seasonality.  ``trend_sales`` is the
+    month, i.e. multiplicative seasonality.  Incomplete months at the edges of
+    the history are left out, and the forecast starts after the last whole one.  ``trend_sales`` is the
     de-seasonalised trend, ``forecast_sales`` the forecast.  Held out on the
     last months of the data it is well ahead of a straight line on raw sales.
     """
     spark = star.fact.sparkSession
-    per, m0, months = _category_months(star)
+    per, _, months = _category_months(star)
     if months == 0:
         return spark.createDataFrame(
             [], "category string, year int, month int, horizon int, trend_sales double, forecast_sales double"
         )
+    m0, last = _whole_months(per)
+    months = last - m0 + 1
+    per = per.where(F.col("m").between(m0, last)).withColumn("t", (F.col("m") - F.lit(m0)).cast("int"))
     logs = per.withColumn("y", F.log(F.greatest(F.col("y").cast("double"), F.lit(1.0))))
     fit = _fit(logs, months)
     # Per calendar month: how many history months fall on it and their t sum.

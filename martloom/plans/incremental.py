@@ -46,14 +46,6 @@ def replay_orders(staged: DataFrame) -> DataFrame:
     )
 
 
-def replay_customer_keys(staged: DataFrame) -> DataFrame:
-    """Customer keys as left by the same replay: numbered by first batch,
-    then customer id."""
-    seen = staged.where(F.col("customer_id").isNotNull()).select(id_key("customer_id").alias("customer_id"), "batch_id")
-    firsts = seen.groupBy("customer_id").agg(F.min("batch_id").alias("first_batch_id"))
-    return assign_dense_keys(firsts, ["first_batch_id", "customer_id"], "customer_key")
-
-
 class IncrementalLoader:
     """Operational tables kept up to date one load at a time.
 

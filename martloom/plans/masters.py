@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.clean import strip_spaces
-from martloom.operators.keys import assign_dense_keys, max_key, orphans, upsert_by_key
-from martloom.operators.quality import rule_violations
+from martloom.operators.keys import delete_cascade, insert_if_absent, orphans, upsert_by_key
+from martloom.operators.quality import assert_no_violations, counts_of, rule_violations
 from martloom.plans.normalize import cleaned_entities, headers_from_pairs, order_candidates, order_pairs
-from martloom.schema import CUSTOMER_ATTRS, MONEY_SUM, PRODUCT_ATTRS
+from martloom.schema import CUSTOMER_ATTRS, MONEY_SUM, ORDERS, PRODUCT_ATTRS
+from martloom.sources.tables import VersionedTables
 
 
 def upsert_customer_master(master: DataFrame, staged: DataFrame, load_time: Column) -> DataFrame:
@@ -40,14 +41,11 @@ def insert_new_orders(
     lacks, keyed after its largest key in order-id order.  Running it again
     on its own output adds nothing.  ``pairs`` may hold the already reduced
     :func:`order_pairs` of ``staged``."""
-    m = max_key(order_master, "order_key")
     if pairs is None:
         pairs = order_pairs(order_candidates(staged))
     headers = headers_from_pairs(pairs, customers)
-    fresh = headers.join(order_master.select("order_id"), "order_id", "left_anti")
-    fresh = assign_dense_keys(fresh, ["order_id"], "order_key", start_after=m)
-    cols = ["order_key", "order_id", "customer_key", "order_date", "ship_date", "ship_mode"]
-    return order_master.select(*cols, "created_at").unionByName(fresh.select(*cols, load_time.alias("created_at")))
+    master = order_master.select(*ORDERS, "created_at")
+    return insert_if_absent(master, headers.withColumn("created_at", load_time), "order_id", "order_key")
 
 
 MASTER_RULES = {
@@ -68,6 +66,14 @@ def master_constraint_check(customer_master: DataFrame, product_master: DataFram
     ).where(F.col("rule") != "rows")
 
 
+def publish_masters(store: VersionedTables, version: str, names: list[str]) -> None:
+    """Publish written masters if they keep their not-null and unique rules.
+    Orders may point to customers that are gone; that is reported, not refused."""
+    tables = {n: store.read(n, version) for n in names}
+    rules = {n: {k: v for k, v in MASTER_RULES[n].items() if k != "foreign"} for n in names}
+    store.publish(version, counts_of(assert_no_violations(rule_violations(tables, rules))))
+
+
 def master_foreign_key_orphans(order_master: DataFrame, customer_master: DataFrame) -> DataFrame:
     return orphans(order_master, "customer_key", customer_master, "customer_key").select(
         "order_key", "order_id", "customer_key"
@@ -99,11 +105,11 @@ def delete_orders(orders: DataFrame, items: DataFrame, requests: DataFrame) -> D
         F.coalesce("sales_deleted", F.lit(0).cast(MONEY_SUM)).alias("sales_deleted"),
         "first_requested_at",
     )
-    keys = doomed.select("order_key")
+    orders_left, items_left = delete_cascade(orders, items, doomed, "order_key")
     unmatched = req.join(orders.select("order_id"), "order_id", "left_anti")
     return DeletionResult(
         deleted=deleted,
-        orders=orders.join(keys, "order_key", "left_anti"),
-        order_items=items.join(keys, "order_key", "left_anti"),
+        orders=orders_left,
+        order_items=items_left,
         unmatched=unmatched,
     )

@@ -246,6 +246,14 @@ JOIN share sa ON sa.sub_category = a.sub_category JOIN share sb ON sb.sub_catego
 GROUP BY a.sub_category, b.sub_category, sa.k, sb.k, n.n
 """
 
+CUSTOMER_SALES_CONCENTRATION_SQL = "WITH " + STAR_CTES + """,
+per AS (SELECT customer_sk, sum(sales) AS s FROM f GROUP BY 1),
+ranked AS (SELECT s, row_number() OVER (ORDER BY s DESC) AS rn, count(*) OVER () AS n, sum(s) OVER () AS total FROM per)
+SELECT CAST(p AS INT) AS top_percent, max((n * p + 99) // 100) AS customers, CAST(sum(s) AS DECIMAL(24,2)) AS total_sales,
+       CASE WHEN max(total) <> 0 THEN CAST(sum(s) AS DOUBLE) / CAST(max(total) AS DOUBLE) END AS sales_share
+FROM ranked, (VALUES (1), (5), (10), (20)) v(p) WHERE rn <= (n * p + 99) // 100 GROUP BY p
+"""
+
 CATEGORY_SALES_TREND_SQL = "WITH " + STAR_CTES + """,
 cm AS (SELECT p.category, year * 12 + month - 1 AS m, sum(sales) AS y FROM f JOIN dim_product p USING (product_sk) GROUP BY 1, 2),
 b AS (SELECT min(m) AS lo, max(m) - min(m) + 1 AS months FROM cm),
@@ -290,6 +298,7 @@ REPORT_SQL = {
     "stream_dedup_staged_rows": STREAM_DEDUP_STAGED_ROWS_SQL,
     "category_pair_affinity": CATEGORY_PAIR_AFFINITY_SQL,
     "category_sales_trend": CATEGORY_SALES_TREND_SQL,
+    "customer_sales_concentration": CUSTOMER_SALES_CONCENTRATION_SQL,
 }
 
 # Streamed incremental load: header tables as in the one-pass load; a line

@@ -172,7 +172,7 @@ class Star:
         return self.store.counts(self.version)
 
 
-def build_star(oltp: OperationalTables, store: VersionedTables) -> Star:
+def build_star(oltp: OperationalTables, store: VersionedTables, tag: str | None = None) -> Star:
     """Rebuild all five star tables as one new version, check them, publish.
 
     Dimensions are written first and read back, so their keys are fixed
@@ -196,5 +196,5 @@ def build_star(oltp: OperationalTables, store: VersionedTables) -> Star:
     )
     tables = {n: spark.read.parquet(store.path(n, version)) for n in STAR_TABLES}
     counts = counts_of(assert_no_violations(rule_violations(tables, STAR_RULES)))
-    store.publish(version, counts)
+    store.publish(version, counts, tag)
     return Star(store, version)

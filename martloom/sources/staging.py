@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martloom.operators.keys import assign_dense_keys
 from martloom.schema import SOURCE_COLUMNS, STAGED_SCHEMA
+from martloom.session import materialize
 from martloom.sources.tables import CommitLog, _exists
 
 STAGING_SCHEMA = T.StructType(
@@ -90,31 +92,25 @@ class StagingArea:
             done, F.col("source_name") == F.col("tag"), "left_anti"
         )
         bad = rejected.select(F.col(unit).alias("source_name"), "reason")
+        # Fixed before the ledgers change, which both depend on.
+        bad_fresh = materialize(bad.join(fresh_sources.select("source_name"), "source_name", "left_semi"), "rejected")
         good_sources = fresh_sources.join(bad.select("source_name"), "source_name", "left_anti")
-        # Sources are metadata, one row per file, and their names are needed
-        # on the driver for the ledger anyway, so batch ids are numbered there.
-        fresh = sorted(
-            ((r.arrived_at, r.source_name) for r in good_sources.select("arrived_at", "source_name").distinct().collect()),
-            key=lambda t: (t[0] is None, t[0] or 0, t[1]),
-        )
-        names = [name for _, name in fresh]
-        last_batch = self._last_batch() if names else -1
-        batches = self.spark.createDataFrame(
-            [(name, last_batch + i) for i, name in enumerate(names, start=1)], "source_name string, batch_id long"
-        )
-        bad_fresh = bad.join(fresh_sources.select("source_name"), "source_name")
-        bad_names = [r.source_name for r in bad_fresh.select("source_name").distinct().collect()]
-        if bad_names:
+        first_seen = good_sources.groupBy("source_name").agg(F.min("arrived_at").alias("arrived_at"))
+        order = [F.col("arrived_at").asc_nulls_last(), F.col("source_name")]
+        batches = materialize(assign_dense_keys(first_seen, order, "batch_id", start_after=self._last_batch()), "batches")
+        if not bad_fresh.isEmpty():
             self.quarantine.append(
-                bad_fresh.select("source_name", "reason", load_time.alias("quarantined_at")), bad_names
+                bad_fresh.select("source_name", "reason", load_time.alias("quarantined_at")),
+                bad_fresh.select(F.col("source_name").alias("tag")).distinct(),
             )
-        if not names:
+        staged = batches.count()
+        if not staged:
             return 0
-        # Ids are recorded before the lines are committed: a stop in between
-        # leaves an unused id behind, never a reused one.
-        batches.select("batch_id").coalesce(1).write.mode("append").parquet(f"{self.root}/batch_ids")
+        # The last id is recorded before the lines are committed: a stop in
+        # between leaves unused ids behind, never a reused one.
+        batches.agg(F.max("batch_id").alias("batch_id")).write.mode("append").parquet(f"{self.root}/batch_ids")
         member = F.col("member_name") if "member_name" in accepted.columns else F.lit(None).cast("string")
-        rows = accepted.withColumnRenamed(unit, "source_name").join(F.broadcast(batches), "source_name").select(
+        rows = accepted.withColumnRenamed(unit, "source_name").join(batches.select("source_name", "batch_id"), "source_name").select(
             *SOURCE_COLUMNS,
             "batch_id",
             load_time.alias("loaded_at"),
@@ -122,6 +118,6 @@ class StagingArea:
             member.alias("source_member"),
             "record_no",
         )
-        self.lines.append(rows, names)
+        self.lines.append(rows, batches.select(F.col("source_name").alias("tag")))
         self.lines.compact(min_commits=COMPACT_AFTER)
-        return len(names)
+        return staged

@@ -115,6 +115,10 @@ class VersionedTables:
         row = self.published().agg(F.max("version")).first()
         return row[0] if row else None
 
+    def version_for(self, tag: str) -> str | None:
+        """The newest version published under ``tag``."""
+        return self.published().where(F.col("tag") == tag).agg(F.max("version")).first()[0]
+
     def read(self, name: str, version: str | None = None) -> DataFrame:
         version = version or self.latest()
         if version is None:
@@ -164,8 +168,8 @@ class CommitLog:
     def has(self, tag: str) -> bool:
         return self.commits().where(F.col("tag") == tag).limit(1).count() > 0
 
-    def append(self, df: DataFrame, tags: list[str]) -> str:
-        """Write ``df`` as one commit covering ``tags``."""
+    def append(self, df: DataFrame, tags: list[str] | DataFrame) -> str:
+        """Write ``df`` as one commit covering ``tags``, a list or a frame with a ``tag`` column."""
         commit_id = "c" + _new_id()
         out = df.select(*[f.name for f in self.schema.fields])
         if self.partition_by:
@@ -176,20 +180,20 @@ class CommitLog:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.root}/data/commit_id={commit_id}")
-        now = _now_row()
-        self.spark.createDataFrame([(commit_id, t, now) for t in tags], _COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.root}/_commits")
+        if not isinstance(tags, DataFrame):
+            tags = self.spark.createDataFrame([(t,) for t in tags], "tag string")
+        ledger = tags.select(F.lit(commit_id).alias("commit_id"), "tag", F.lit(_now_row()).cast("timestamp_ntz").alias("committed_at"))
+        ledger.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         return commit_id
 
     _RETIRE = "retire:"
 
     def live_commits(self) -> list[str]:
         """Commits whose data is current: every commit not retired by a later
-        compaction (one small row per commit is read)."""
-        rows = self.commits().select("commit_id", "tag").collect()
-        retired = {r.tag[len(self._RETIRE):] for r in rows if r.tag and r.tag.startswith(self._RETIRE)}
-        return sorted({r.commit_id for r in rows} - retired)
+        compaction (one small row per commit reaches the driver)."""
+        commits = self.commits()
+        gone = commits.where(F.col("tag").startswith(self._RETIRE)).select(F.substring("tag", len(self._RETIRE) + 1, 1000).alias("commit_id"))
+        return sorted(r.commit_id for r in commits.select("commit_id").distinct().join(gone, "commit_id", "left_anti").collect())
 
     def compact(self, min_commits: int = 2) -> str | None:
         """Rewrite the live commits as one.  The new commit's ledger rows
