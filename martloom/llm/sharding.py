@@ -8,7 +8,9 @@ it meets its tolerance; then the rows are exchanged once.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +21,10 @@ from martloom.session import materialize, shuffle_partitions
 SHARDS = 24
 # A shard boundary may miss its exact share by this part of a shard.
 TOLERANCE = 0.001
-# Bits of the place that one round of probes tells apart: 4,096 probes for each open boundary.
-ROUND_BITS, FIRST_BITS, PLACE_BITS = 12, 16, 63
-TEXT_BITS = 40
+# Probes counted in one round, shared among the open boundaries, and the most ranges
+# that rows are dealt into: what the driver holds stays bounded at any input size.
+ROUND_PROBES, MOST_RANGES = 1 << 16, 1 << 14
+PLACE_BITS, TEXT_BITS = 63, 40
 FRAME_BYTES = 8
 
 
@@ -57,26 +60,28 @@ def find_boundaries(sizes: DataFrame, shards: int, parts: int, tolerance: float
     lines = [_Boundary(total * k / n, total / n / 4 if k % parts else total / shards * tolerance) for k in range(1, n)]
     while todo := [x for x in lines if x.cut is None]:
         bits = todo[0].bits
-        step = bits - min(bits, FIRST_BITS - 1 if bits == PLACE_BITS else ROUND_BITS)
+        ranges = sorted({x.low >> bits for x in todo})
+        step = max(0, bits - max(1, (ROUND_PROBES // len(ranges)).bit_length() - 1))
         probes = sizes
         if bits < PLACE_BITS:
-            open_ranges = sizes.sparkSession.createDataFrame([(x,) for x in sorted({x.low >> bits for x in todo})], "part long")
+            open_ranges = sizes.sparkSession.createDataFrame([(x,) for x in ranges], "part long")
             probes = sizes.join(F.broadcast(open_ranges), F.shiftright("place", bits) == F.col("part"), "left_semi")
         found = sorted(map(tuple, probes.groupBy(F.shiftright("place", step)).agg(F.sum("size")).collect()))
-        by_range: dict[int, list[tuple[int, int]]] = {}
-        for at, size in found:
-            by_range.setdefault(at >> (bits - step), []).append((at, size))
+        # Per open range: its probes, and the bytes from its start to the end of each.
+        counted = {}
+        for part, rows in groupby(found, lambda row: row[0] >> (bits - step)):
+            places, held = zip(*rows, strict=True)
+            counted[part] = places, list(accumulate(held))
         for x in todo:
-            # The last probe at or below the target, and the next one.
-            for at, size in by_range.get(x.low >> bits, []):
-                x.low = at << step
-                if x.below + size > x.target:
-                    break
-                x.below += size
-            else:
-                x.cut = x.low + (1 << step)
+            places, ends = counted.get(x.low >> bits, ((), []))
+            k = bisect_right(ends, x.target - x.below)
+            if k == len(ends):  # nothing lies above the target
+                x.cut = ((places[-1] if places else x.low >> step) + 1) << step
                 continue
-            under, over = x.target - x.below, x.below + size - x.target
+            x.low = places[k] << step
+            over = x.below + ends[k] - x.target
+            x.below += ends[k - 1] if k else 0
+            under = x.target - x.below
             if min(under, over) <= x.slack or step == 0:
                 x.cut = x.low if under <= over else x.low + (1 << step)
             x.bits = step
@@ -92,7 +97,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, text: str = "text", t
     """
     docs = without(docs, ["size", "shard", "slot"])
     placed = docs.withColumns({"size": _size(docs[f"`{text}`"]), "_place": _place(docs, text)})
-    parts = max(1, shuffle_partitions(docs.sparkSession) // shards)
+    parts = max(1, min(shuffle_partitions(docs.sparkSession), MOST_RANGES) // shards)
     sizes = materialize(placed.select(F.col("_place").alias("place"), "size"), "sizes")
     cuts = find_boundaries(sizes, shards, parts, tolerance)
     # Rows per range, from the places alone, number the slots without a second exchange.
@@ -105,12 +110,12 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, text: str = "text", t
         seen += counts.get(k, 0)
     dealt = placed.withColumn("_part", search(F.col("_place"))).repartitionById(len(offsets), F.col("_part"))
     order = Window.partitionBy("_part").orderBy("_place")
-    start = F.get(F.array(*map(F.lit, offsets)).cast("array<bigint>"), F.col("_part"))
+    start = F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), F.col("_part"))
     return dealt.withColumns({"shard": (F.col("_part") / parts).cast("int"), "slot": start + F.row_number().over(order) - 1}).drop("_place", "_part")
 
 
 def _range_of(cuts: list[int]):
-    array = F.array(*map(F.lit, cuts)).cast("array<bigint>")
+    array = F.from_json(F.lit(str(cuts)), "array<bigint>")
     steps = F.array(*[F.lit(2**k) for k in reversed(range(len(cuts).bit_length()))])
     return lambda place: F.aggregate(steps, F.lit(0), lambda at, step: F.when((at + step <= len(cuts)) & (F.get(array, at + step - 1) <= place), at + step).otherwise(at))
 
