@@ -51,10 +51,11 @@ def render_perspectives(turns: DataFrame, window: int = WINDOW_TURNS, conversati
     if crowded.isEmpty():
         rows = rows.withColumn("part", F.lit(0).cast("long"))
     else:
+        # Equal turns are dealt out by where they lie in the input.  That is read before
+        # the join, whose order may change when a lost task runs again.
+        rows = rows.withColumn("_spot", F.xxhash64("turn", "speaker", "text", F.monotonically_increasing_id()))
         rows = rows.join(crowded, rows["conv_id"].eqNullSafe(crowded["_c"]) & rows["window"].eqNullSafe(crowded["_w"]), "left")
-        # Equal turns are dealt out by where they lie in the input.
-        spot = F.xxhash64("turn", "speaker", "text", F.monotonically_increasing_id())
-        rows = rows.withColumn("part", F.coalesce(F.pmod(spot, F.col("_parts")), F.lit(0)))
+        rows = rows.withColumn("part", F.coalesce(F.pmod("_spot", "_parts"), F.lit(0)))
     grouped = rows.groupBy("conv_id", "window", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
     sides = F.array_sort(F.array_distinct(F.filter(F.transform("turns", lambda t: t["speaker"]), lambda s: ~s.isin(*SCENE))))
     seen = grouped.select("*", F.explode(sides).alias("assistant"))
