@@ -72,7 +72,8 @@ class CompressionClassifier:
 
     def fit(self, words: Sequence[Sequence[str]], labels: Sequence[int]) -> CompressionClassifier:
         """``words``: the distinct words of each document.  Every third document only calibrates."""
-        rows = list({tuple(w): y for w, y in zip(words, labels, strict=True)}.items())  # copies count once
+        # Copies count once, and the order of the input does not matter.
+        rows = sorted({tuple(w): y for w, y in sorted(zip(map(tuple, words), labels, strict=True))}.items())
         known, trial = [r for k, r in enumerate(rows) if k % 3], rows[::3]
         ordinary, toxic = ([w for w, y in known if y == side] for side in (0, 1))
         y = np.array([label for _, label in trial]) > 0
