@@ -1,14 +1,14 @@
-"""Benchmark decontamination with SimHash windows.
+"""Benchmark decontamination with word shingles.
 
-Items are compared with windows of about their own length.  Window fingerprints
-within a Hamming radius of an item's are found through blocks of bits: two
-64-bit values that differ in at most three bits agree in one of four blocks.
-Every such window is then checked by its exact weighted word shingles.
+A text that holds an item shares most of the item's shingles.  So it has at least one
+of any few of them: of each item, as many shingles are looked up as a copy can lack,
+and one more.  No copy is passed over that way.  Where one of them occurs, the
+similarity of the text around it is counted exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,110 +21,72 @@ from martloom.llm.batches import map_texts, read_table
 from martloom.llm.tokens import hash_tokens, shingles
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
-RADIUS = 3
-BLOCK_BITS = 64 // (RADIUS + 1)
+# The least similarity of a copy, as a fraction: 4/5.
+SIMILARITY = (4, 5)
 # Benchmark items searched for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
-# Window lengths in words; each serves items up to the next one.
-LENGTHS = tuple(sorted({max(1, round(1.25**k)) for k in range(45)}))
-
-
-def _step(length: int) -> int:
-    """Words between the starts of neighbouring windows."""
-    return max(1, length // 5)
-
-
-def _window_length(words: int) -> int:
-    """The longest window that lies whole inside ``words`` words wherever the grid of windows falls."""
-    return max(n for n in LENGTHS if n + _step(n) - 1 <= words)
-
-
-def fingerprints(starts: np.ndarray, length: int, sums: np.ndarray) -> np.ndarray:
-    """SimHash of the windows of ``length`` words at ``starts``; ``sums`` counts set bits up to each word."""
-    return np.packbits((sums[starts + length] - sums[starts]) * 2 > length, axis=1).view(np.uint64).ravel()
-
-
-def bit_sums(words: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(words) + 1, 64), np.int32)
-    np.cumsum(np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1), axis=0, dtype=np.int32, out=out[1:])
-    return out
+# Leading bits of a shingle by which most of a text is ruled out at once.
+SIEVE_BITS = 20
 
 
 class BenchmarkIndex:
-    """Fingerprints and shingles of a bounded block of items."""
+    """Shingles of a bounded block of items."""
 
     def __init__(self, ids: Sequence[int], texts: pa.Array) -> None:
-        words, bounds = hash_tokens(pc.utf8_lower(texts))
-        self.ids, self.sizes = np.asarray(ids, np.int64), np.diff(bounds)
-        grams, ends = shingles(words, bounds, SHINGLE_WORDS)
-        self.grams = [dict(zip(*np.unique(grams[a:b], return_counts=True), strict=True)) for a, b in zip(ends, ends[1:], strict=False)]
-        # For each window length: the fingerprints of every window of the items it serves.
-        self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        sums, found = bit_sums(words), {}
-        for item, (a, n) in enumerate(zip(bounds[:-1].tolist(), self.sizes.tolist(), strict=True)):
-            if n:
-                length = _window_length(n)
-                starts = np.arange(a, a + min(n - length, _step(length)) + 1)
-                prints = fingerprints(starts, length, sums)
-                found.setdefault(length, []).append((prints, np.full(len(prints), item)))
-        for length, parts in found.items():
-            self.windows[length] = tuple(np.concatenate(x) for x in zip(*parts, strict=True))
-        self.blocks = {n: [self._sorted(p, k) for k in range(RADIUS + 1)] for n, (p, _) in self.windows.items()}
-
-    @staticmethod
-    def _block(prints: np.ndarray, k: int) -> np.ndarray:
-        return (prints >> np.uint64(k * BLOCK_BITS)) & np.uint64((1 << BLOCK_BITS) - 1)
-
-    def _sorted(self, prints: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where the entries of each block value begin, and the entries in that order."""
-        block = self._block(prints, k).astype(np.int64)
-        return np.append(0, np.cumsum(np.bincount(block, minlength=1 << BLOCK_BITS))), np.argsort(block, kind="stable")
-
-    def _near(self, prints: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(window, item) numbers of all fingerprints within the radius."""
-        own, items = self.windows[length]
-        for k, (begin, order) in enumerate(self.blocks[length]):
-            value = self._block(prints, k).astype(np.int64)
-            count = begin[value + 1] - begin[value]
-            for window in np.array_split(np.flatnonzero(count), max(1, int(count.sum()) >> 20)):
-                n = count[window]
-                at = np.arange(n.sum()) + np.repeat(begin[value[window]] - (np.cumsum(n) - n), n)
-                pair = np.repeat(window, n), order[at]
-                close = np.bitwise_count(prints[pair[0]] ^ own[pair[1]]) <= RADIUS
-                yield pair[0][close], items[pair[1][close]]
-
-    def _similar(self, grams: np.ndarray, at: int, item: int, window: int) -> bool:
-        """Whether some stretch of the item's length near the window reaches the
-        weighted Jaccard similarity.  ``grams``: the shingles of one document."""
-        own = self.grams[item]
-        size = sum(own.values())
-        reach = int(self.sizes[item]) - window
-        for start in range(max(0, at - reach), min(at, max(0, len(grams) - size)) + 1):
-            values, counts = np.unique(grams[start : start + size], return_counts=True)
-            shared = sum(min(c, own.get(v, 0)) for v, c in zip(values.tolist(), counts.tolist(), strict=True))
-            if shared >= SIMILARITY * (size + counts.sum() - shared):
-                return True
-        return False
+        self.ids = np.asarray(ids, np.int64)
+        grams, ends = shingles(*hash_tokens(pc.utf8_lower(texts)), SHINGLE_WORDS)
+        self.sizes = np.diff(ends)
+        # The distinct shingles of each item in order, and how often it has them.
+        self.grams = [np.unique(grams[a:b], return_counts=True) for a, b in zip(ends, ends[1:], strict=False)]
+        every, spread = np.unique(np.concatenate([np.zeros(0, np.uint64), *[g for g, _ in self.grams]]), return_counts=True)
+        keys, items = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for item, (own, counts) in enumerate(self.grams):
+            # Those that the fewest items have come first, so a phrase common to many items is not looked up.
+            order = np.argsort(spread[np.searchsorted(every, own)], kind="stable")
+            lacking = int(self.sizes[item]) * (SIMILARITY[1] - SIMILARITY[0]) // SIMILARITY[1]
+            chosen = order[: np.searchsorted(np.cumsum(counts[order]), lacking, "right") + 1]
+            keys.append(own[chosen])
+            items.append(np.full(len(chosen), item))
+        key, item = np.concatenate(keys), np.concatenate(items)
+        order = np.argsort(key, kind="stable")
+        self.keys, self.items = key[order], item[order]
+        self.sieve = np.zeros(1 << SIEVE_BITS, bool)
+        self.sieve[self.keys >> np.uint64(64 - SIEVE_BITS)] = True
+
+    def _shared(self, grams: np.ndarray, item: int) -> int:
+        """The most shingles, repeats included, that a stretch of the item's length shares with it."""
+        own, counts = self.grams[item]
+        which = np.minimum(np.searchsorted(own, grams), len(own) - 1)
+        at = np.flatnonzero(own[which] == grams)
+        order = np.argsort(which[at], kind="stable")
+        place, gram = at[order], which[at][order]
+        # A shingle counts in the stretches that begin up to its place, unless they
+        # already have it as often as the item does.
+        before = np.arange(len(at)) - counts[gram]
+        full = (before >= 0) & (gram[before] == gram)
+        first = np.maximum(place - self.sizes[item] + 1, np.where(full, place[before] + 1, 0))
+        return int((np.searchsorted(np.sort(first), at, "right") - np.arange(len(at))).max())
 
     def search(self, texts: pa.Array) -> list[pa.Array]:
         """Identifiers of the items found in each text, in order."""
-        words, bounds = hash_tokens(pc.utf8_lower(texts))
-        grams, ends = shingles(words, bounds, SHINGLE_WORDS)
-        found: list[set[int]] = [set() for _ in range(len(texts))]
-        sums = bit_sums(words)
-        for length in self.windows:
-            step = _step(length)
-            count = np.maximum(0, (np.diff(bounds) - length) // step + 1)
-            owner = np.repeat(np.arange(len(texts)), count)
-            offset = (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)) * step
-            starts = bounds[owner] + offset
-            for windows, items in self._near(fingerprints(starts, length, sums), length):
-                for w, item in set(zip(windows.tolist(), items.tolist(), strict=True)):
-                    doc = int(owner[w])
-                    if item not in found[doc] and self._similar(grams[ends[doc] : ends[doc + 1]], int(offset[w]), item, length):
-                        found[doc].add(item)
-        return [pa.array([sorted(self.ids[list(x)].tolist()) for x in found], pa.list_(pa.int64()))]
+        grams, ends = shingles(*hash_tokens(pc.utf8_lower(texts)), SHINGLE_WORDS)
+        found: list[list[int]] = [[] for _ in range(len(texts))]
+        at = np.flatnonzero(self.sieve[grams >> np.uint64(64 - SIEVE_BITS)])
+        begin = np.searchsorted(self.keys, grams[at])
+        count = np.searchsorted(self.keys, grams[at], "right") - begin
+        at, item = np.repeat(at, count), self.items[np.arange(count.sum()) + np.repeat(begin - (np.cumsum(count) - count), count)]
+        doc = np.searchsorted(ends, at, "right") - 1
+        order = np.lexsort((at, item, doc))
+        at, item, doc = at[order], item[order], doc[order]
+        # Places of one item in one text that are too far apart for a common stretch are looked at apart.
+        new = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0) | (np.diff(at, prepend=0) >= self.sizes[item]))
+        for a, b in zip(new.tolist(), [*new[1:].tolist(), len(at)], strict=False):
+            d, i = int(doc[a]), int(item[a])
+            size, low, high = int(self.sizes[i]), int(ends[d]), int(ends[d + 1])
+            shared = self._shared(grams[max(low, int(at[a]) - size + 1) : min(high, int(at[b - 1]) + size)], i)
+            if shared * SIMILARITY[1] >= SIMILARITY[0] * (size + min(size, high - low) - shared):
+                found[d].append(i)
+        return [pa.array([sorted(set(self.ids[x].tolist())) for x in found], pa.list_(pa.int64()))]
 
 
 def find_contamination(

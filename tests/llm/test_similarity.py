@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -81,6 +82,33 @@ def test_leaked_items_are_found_anywhere(spark):
     assert find_contamination(rows, benchmark.limit(0)).where("size(benchmark_items) > 0").count() == 0
 
 
+def holds(text: list[str], item: list[str]) -> bool:
+    """Whether a stretch of the item's length is similar enough, by trying all."""
+    own, runs = (([tuple(w[k : k + 5]) for k in range(len(w) - 4)]) for w in (item, text))
+    stretches = [Counter(runs[k : k + len(own)]) for k in range(max(1, len(runs) - len(own) + 1))]
+    return any(5 * (Counter(own) & x).total() >= 4 * (Counter(own) | x).total() for x in stretches)
+
+
+def test_edited_items_are_found(spark):
+    rng = random.Random(4)
+
+    def edited(item: list[str], kind: int) -> list[str]:
+        copy = list(item)
+        for _ in range(len(item) // 50):
+            at = rng.randrange(len(copy))
+            copy[at : at + (kind != 2)] = [] if kind == 1 else ["other"]
+        return copy
+
+    items = [words(rng, n) for n in (60, 100, 100, 150, 400)] + [rng.choices("abc", k=100)]
+    docs = [[*words(rng, rng.randint(0, 60)), *edited(item, kind), *words(rng, rng.randint(0, 60))] for item in items for kind in range(3) for _ in range(6)]
+    rows = spark.createDataFrame([(k, " ".join(d)) for k, d in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    found = {r.doc_id: r.benchmark_items for r in find_contamination(rows, benchmark).collect()}
+    wanted = {k: [i for i, item in enumerate(items) if holds(d, item)] for k, d in enumerate(docs)}
+    assert sum(map(len, wanted.values())) > 80
+    assert found == wanted
+
+
 def test_every_speaker_becomes_the_assistant(spark):
     # A made-up dialogue of three speakers.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi é"), (1, 2, "bob", None), (1, 3, "cat", "Bye"), (1, 4, "ann", "Bye"), (None, None, None, "alone")]
