@@ -109,6 +109,15 @@ def test_edited_items_are_found(spark):
     assert found == wanted
 
 
+def test_items_without_their_first_or_last_words_are_found(spark):
+    rng = random.Random(6)
+    items = [words(rng, 100) for _ in range(30)]
+    docs = [[*words(rng, rng.randint(20, 90)), *(item[10:] if k % 2 else item[:-10]), *words(rng, 50)] for k, item in enumerate(items)]
+    rows = spark.createDataFrame([(k, " ".join(d)) for k, d in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    assert {r.doc_id: r.benchmark_items for r in find_contamination(rows, benchmark).collect()} == {k: [k] for k in range(30)}
+
+
 def test_every_speaker_becomes_the_assistant(spark):
     # A made-up dialogue of three speakers.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi é"), (1, 2, "bob", None), (1, 3, "cat", "Bye"), (1, 4, "ann", "Bye"), (None, None, None, "alone")]
