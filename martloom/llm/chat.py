@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.llm.batches import read_table
+from martloom.operators.keys import assign_dense_keys
 from martloom.session import materialize
 
 # Turns rendered together.  Longer dialogues come in several windows, in order.
@@ -18,6 +19,8 @@ WINDOW_TURNS = 64
 # Speakers that set the scene; they keep their role from every side.
 SCENE = ("system",)
 UNKNOWN = "unknown"
+# What a row adds to a window: a turn of its own, a repeated opening turn, or a participant.
+OWN, OPENING, SIDE = range(3)
 
 
 def _header(speaker: Column, side: Column) -> Column:
@@ -28,16 +31,41 @@ def _header(speaker: Column, side: Column) -> Column:
     )
 
 
+def _per_conversation(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Inner join by conversation; rows without one belong together."""
+    right = right.withColumnRenamed("conv_id", "_conv")
+    return left.join(right, left["conv_id"].eqNullSafe(right["_conv"])).drop("_conv")
+
+
+def _with_parts(rows: DataFrame, window: int) -> DataFrame:
+    """Add ``part``: the running position of a turn in its window, in runs of ``window`` turns."""
+    crowded = rows.groupBy("conv_id", "window").count().where(F.col("count") > window)
+    crowded = materialize(crowded.select(F.col("conv_id").alias("_c"), F.col("window").alias("_w")), "crowded")
+    first = F.lit(0).cast("long").alias("part")
+    if crowded.isEmpty():
+        return rows.select("*", first)
+    # Equal turns are told apart by where they lie in the input.  That is read before
+    # the join, whose order may change when a lost task runs again.
+    spots = rows.withColumn("_spot", F.monotonically_increasing_id())
+    same = F.col("conv_id").eqNullSafe(F.col("_c")) & F.col("window").eqNullSafe(F.col("_w"))
+    placed = assign_dense_keys(spots.join(crowded, same, "left_semi"), ["conv_id", "window", "turn", "speaker", "text", "_spot"], "_at")
+    begin = placed.groupBy(F.col("conv_id").alias("_c"), F.col("window").alias("_w")).agg(F.min("_at").alias("_begin"))
+    cut = placed.join(begin, same).select(*rows.columns, F.floor((F.col("_at") - F.col("_begin")) / window).alias("part"))
+    return rows.join(crowded, same, "left_anti").select("*", first).unionByName(cut)
+
+
 def render_perspectives(turns: DataFrame, window: int = WINDOW_TURNS, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text") -> DataFrame:
-    """One row per conversation, window and participant speaking in it:
+    """One row per conversation, window, part and participant of the conversation:
     ``conv_id``, ``window``, ``part``, ``assistant``, ``n_turns``, ``dialogue``
     and ``masks`` (start and end of the assistant's texts in code points, end exclusive).
 
     Turns are ordered by number, then speaker, then text; those without a number
     form a last window.  A missing speaker is called "unknown", a missing text is
     empty, and turns without a conversation belong together.  Repeated turns
-    stay.  A window crowded with repeated turn numbers is cut into ``part``s, so no
-    row grows with the table.
+    stay.  A window with more than ``window`` turns is cut into ``part``s that follow
+    each other, so no row grows with the table.  System turns before anyone speaks
+    head every row of the conversation (of many, those in its first row);
+    ``n_turns`` does not count them again.
     """
     rows = turns.select(
         turns[f"`{conversation}`"].alias("conv_id"),
@@ -46,19 +74,27 @@ def render_perspectives(turns: DataFrame, window: int = WINDOW_TURNS, conversati
         F.coalesce(turns[f"`{speaker}`"], F.lit(UNKNOWN)).alias("speaker"),
         F.coalesce(turns[f"`{text}`"], F.lit("")).alias("text"),
     )
-    crowded = rows.groupBy("conv_id", "window").count().where(F.col("count") > 4 * window)
-    crowded = materialize(crowded.select(F.col("conv_id").alias("_c"), F.col("window").alias("_w"), F.ceil(F.col("count") / window).alias("_parts")), "crowded")
-    if crowded.isEmpty():
-        rows = rows.withColumn("part", F.lit(0).cast("long"))
-    else:
-        # Equal turns are dealt out by where they lie in the input.  That is read before
-        # the join, whose order may change when a lost task runs again.
-        rows = rows.withColumn("_spot", F.xxhash64("turn", "speaker", "text", F.monotonically_increasing_id()))
-        rows = rows.join(crowded, rows["conv_id"].eqNullSafe(crowded["_c"]) & rows["window"].eqNullSafe(crowded["_w"]), "left")
-        rows = rows.withColumn("part", F.coalesce(F.pmod("_spot", "_parts"), F.lit(0)))
-    grouped = rows.groupBy("conv_id", "window", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
-    sides = F.array_sort(F.array_distinct(F.filter(F.transform("turns", lambda t: t["speaker"]), lambda s: ~s.isin(*SCENE))))
-    seen = grouped.select("*", F.explode(sides).alias("assistant"))
+    rows = _with_parts(rows, window)
+    speaks = ~F.col("speaker").isin(*SCENE)
+    places = rows.select("conv_id", "window", "part").distinct()
+    sides = _per_conversation(places, rows.where(speaks).select("conv_id", "speaker").distinct())
+    begin = rows.groupBy("conv_id").agg(F.min("window").alias("_window"), F.min(F.when(speaks, F.col("turn"))).alias("_spoken"))
+    opening = _per_conversation(rows.where(~speaks & (F.col("part") == 0)), begin)
+    opening = opening.where((F.col("window") == F.col("_window")) & F.coalesce(F.col("turn") < F.col("_spoken"), F.lit(True)))
+    later = _per_conversation(places, begin.select("conv_id", "_window")).where(~F.col("window").eqNullSafe(F.col("_window")) | (F.col("part") > 0))
+    opening = _per_conversation(later.drop("_window"), opening.select("conv_id", "turn", "speaker", "text"))
+    entry = F.struct((F.col("kind") == OWN).alias("own"), "turn", "speaker", "text")
+    everything = (
+        rows.withColumn("kind", F.lit(OWN))
+        .unionByName(opening.withColumn("kind", F.lit(OPENING)))
+        .unionByName(sides.withColumn("kind", F.lit(SIDE)), allowMissingColumns=True)
+    )
+    seen = everything.groupBy("conv_id", "window", "part").agg(
+        F.array_sort(F.collect_list(F.when(F.col("kind") != SIDE, entry))).alias("turns"),
+        F.array_sort(F.collect_list(F.when(F.col("kind") == SIDE, F.col("speaker")))).alias("sides"),
+        F.count_if(F.col("kind") == OWN).cast("int").alias("n_turns"),
+    )
+    seen = seen.select("*", F.explode("sides").alias("assistant"))
     side = F.col("assistant")
     pieces = F.transform("turns", lambda t: F.struct(_header(t["speaker"], side).alias("head"), t["text"].alias("body"), (t["speaker"] == side).alias("own")))
     seen = seen.withColumn("pieces", pieces)
@@ -75,7 +111,7 @@ def render_perspectives(turns: DataFrame, window: int = WINDOW_TURNS, conversati
         "window",
         "part",
         "assistant",
-        F.size("turns").alias("n_turns"),
+        "n_turns",
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit("\n"))), "").alias("dialogue"),
         F.aggregate("pieces", start, place)["masks"].alias("masks"),
     )

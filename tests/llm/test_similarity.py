@@ -135,3 +135,15 @@ def test_long_and_crowded_dialogues_come_in_windows(spark):
     own = [r.dialogue[m.start : m.end] for r in rows for m in r.masks]
     assert sorted(own) == sorted(t[3] for t in turns)
     assert render_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_long_dialogues_show_every_side_in_every_window(spark):
+    # A made-up dialogue: cat speaks only at its start.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "cat", "Hi")] + [(1, k, f"s{k % 2}", f"t{k}") for k in range(2, 150)] + [(1, None, "s0", "late"), (2, 70, "dan", "Hm")]
+    rows = render_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.conv_id, -1 if r.window is None else r.window, r.assistant) for r in rows) == [(1, w, s) for w in (-1, 0, 1, 2) for s in ("cat", "s0", "s1")] + [(2, 1, "dan")]
+    for r in rows:
+        assert r.dialogue.count("<|system|>\nBe kind.\n") == (r.conv_id == 1)
+        assert r.dialogue.startswith("<|system|>") == (r.conv_id == 1)
+        assert all(r.dialogue[m.start - 14 : m.start] == "<|assistant|>\n" for m in r.masks)
+    assert sum(r.n_turns for r in rows if r.assistant in ("cat", "dan")) == len(turns)
