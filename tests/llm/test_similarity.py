@@ -147,3 +147,14 @@ def test_long_dialogues_show_every_side_in_every_window(spark):
         assert r.dialogue.startswith("<|system|>") == (r.conv_id == 1)
         assert all(r.dialogue[m.start - 14 : m.start] == "<|assistant|>\n" for m in r.masks)
     assert sum(r.n_turns for r in rows if r.assistant in ("cat", "dan")) == len(turns)
+
+
+def test_crowded_windows_are_cut_into_consecutive_runs(spark):
+    # Made-up turns without a number: order is by speaker, then text.
+    turns = [(None, None, f"s{k % 2}", f"t{k:04}") for k in range(700)] + [(3, 5, "s0", "again")] * 300
+    rows = render_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)).collect()
+    for conversation in (None, 3):
+        parts = sorted((r.part, r.dialogue) for r in rows if r.conv_id == conversation and r.assistant == "s0")
+        wanted = sorted((t[2], t[3]) for t in turns if t[0] == conversation)
+        assert [p for p, _ in parts] == list(range(-(-len(wanted) // 64)))
+        assert [t for _, d in parts for t in d.split("\n")[1::2]] == [t for _, t in wanted]
