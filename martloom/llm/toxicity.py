@@ -3,7 +3,7 @@
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
 Text is compressed in windows of one word: a window that the toxic dictionary
 shortens more than the ordinary one speaks for toxic text.  How much shorter it
-must be, and how many such windows make a text toxic, is calibrated on labelled
+must be, and what share of such windows makes a text toxic, is calibrated on labelled
 documents that the dictionaries did not see.
 """
 
@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField
 
 from martloom.llm.batches import map_texts, read_table
 from martloom.llm.labelled import fold, labelled_sample
@@ -53,7 +53,7 @@ class CompressionClassifier:
 
     def __init__(self) -> None:
         self.toxic = self.ordinary = CARRIER
-        self.gain, self.windows = 1, 0.5
+        self.gain, self.limit = 1, 0.5
         self._open()
 
     def _open(self) -> None:
@@ -64,16 +64,17 @@ class CompressionClassifier:
         ]
 
     def __getstate__(self) -> dict:
-        return {k: getattr(self, k) for k in ("toxic", "ordinary", "gain", "windows")}
+        return {k: getattr(self, k) for k in ("toxic", "ordinary", "gain", "limit")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__ |= state
         self._open()
 
-    def fit(self, words: Sequence[Sequence[str]], labels: Sequence[int]) -> CompressionClassifier:
-        """``words``: the distinct words of each document.  Every third document only calibrates."""
+    def fit(self, documents: Sequence[Mapping[str, int]], labels: Sequence[int]) -> CompressionClassifier:
+        """``documents``: how often each has its words.  Every third document only calibrates."""
         # Copies count once, and the order of the input does not matter.
-        rows = sorted({tuple(w): y for w, y in sorted(zip(map(tuple, words), labels, strict=True))}.items())
+        counted = [tuple(sorted(d.items())) for d in documents]
+        rows = [(dict(d), y) for d, y in sorted(dict(sorted(zip(counted, labels, strict=True))).items())]
         known, trial = [r for k, r in enumerate(rows) if k % 3], rows[::3]
         ordinary, toxic = ([w for w, y in known if y == side] for side in (0, 1))
         y = np.array([label for _, label in trial]) > 0
@@ -87,14 +88,15 @@ class CompressionClassifier:
             self.toxic = _trained([[w for w in x if w in typical] for x in toxic])
             self.ordinary = _trained([[w for w in x if plain[w] >= 3 and w not in typical] for x in ordinary])
             self._open()
-            saved = [self.lengths_saved(w) for w, _ in trial]
+            saved = [self.lengths_saved(list(w)) for w, _ in trial]
             for gain in range(1, 9):
-                hits = np.array([(g >= gain).sum() for g in saved])
-                for n in range(1, 12):
-                    quality = (hits[y] >= n).mean() + (hits[~y] < n).mean()
-                    if quality > best:
-                        self.gain, self.windows = gain, n - 0.5
-                        best, chosen = quality, self.__getstate__()
+                shares = np.array([_share(g >= gain, w) for g, (w, _) in zip(saved, trial, strict=True)])
+                levels = np.unique(shares)
+                limits = (levels[1:] + levels[:-1]) / 2
+                quality = np.searchsorted(np.sort(shares[~y]), limits) / (~y).sum() - np.searchsorted(np.sort(shares[y]), limits) / y.sum()
+                if len(limits) and quality.max() > best:
+                    self.gain, self.limit = gain, float(limits[quality.argmax()])
+                    best, chosen = quality.max(), self.__getstate__()
         self.__setstate__(chosen)
         return self
 
@@ -109,20 +111,29 @@ class CompressionClassifier:
         return np.fromiter(map(self.gains.__getitem__, words), np.int64, len(words))
 
     def scores(self, texts: pa.Array) -> list[np.ndarray]:
-        """Between 0 and 1; 0.5 lies at the calibrated number of toxic windows."""
-        hits = [(self.lengths_saved(list(set(_WORD.findall(t.lower())))) >= self.gain).sum() for t in texts.to_pylist()]
-        return [1 / (1 + np.exp(-1.5 * (np.array(hits, np.float64) - self.windows)))]
+        """Between 0 and 1; 0.5 lies at the calibrated share of toxic windows."""
+        documents = [Counter(_WORD.findall(t.lower())) for t in texts.to_pylist()]
+        shares = np.array([_share(self.lengths_saved(list(d)) >= self.gain, d) for d in documents], np.float64)
+        return [shares / (shares + self.limit)]
 
 
-def _distinct_words(texts: pa.Array) -> list[pa.Array]:
-    return [pa.array([" ".join(sorted(set(_WORD.findall(t.lower())))) for t in texts.to_pylist()], pa.string())]
+def _share(toxic: np.ndarray, document: Mapping[str, int]) -> float:
+    """Part of a document's words, repeats included, that are ``toxic``."""
+    counts = np.fromiter(document.values(), np.int64, len(document))
+    return float(counts[toxic].sum() / max(1, counts.sum()))
+
+
+def _counted_words(texts: pa.Array) -> list[pa.Array]:
+    documents = [Counter(_WORD.findall(t.lower())) for t in texts.to_pylist()]
+    return [pa.array([list(d) for d in documents], pa.list_(pa.string())), pa.array([list(d.values()) for d in documents], pa.list_(pa.int64()))]
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, held_out: tuple[int, int] = HELD_OUT, text: str = "text") -> CompressionClassifier:
-    """Fit on at most ``rows`` documents per class; only their distinct words reach the driver."""
+    """Fit on at most ``rows`` documents per class; only their distinct words and counts reach the driver."""
     sample = labelled_sample(docs, labels, "toxic", rows, held_out)
-    known = map_texts(sample, _distinct_words, [StructField("_words", StringType())], text, ["_label"]).collect()
-    return CompressionClassifier().fit([r[1].split(" ") for r in known], [r[0] for r in known])
+    fields = [StructField("_words", ArrayType(StringType())), StructField("_counts", ArrayType(LongType()))]
+    known = map_texts(sample, _counted_words, fields, text, ["_label"]).collect()
+    return CompressionClassifier().fit([dict(zip(r[1], r[2], strict=True)) for r in known], [r[0] for r in known])
 
 
 def score_toxicity(docs: DataFrame, model: CompressionClassifier, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
