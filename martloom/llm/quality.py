@@ -97,8 +97,9 @@ def _packed_sets(texts: pa.Array) -> list[pa.Array]:
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, held_out: tuple[int, int] = HELD_OUT, text: str = "text") -> NaiveBayesSvm:
     """Fit on at most ``rows`` documents per class; only their n-gram sets reach the driver."""
-    sample = labelled_sample(docs, labels, "quality", rows, held_out)
-    packed = map_texts(sample, _packed_sets, [StructField("_grams", BinaryType())], text, ["_label"]).collect()
+    sample = labelled_sample(docs, labels, "quality", rows, held_out, text=text)
+    # The fit depends on the order of the rows.
+    packed = sorted(map_texts(sample, _packed_sets, [StructField("_grams", BinaryType())], text, ["_label"]).collect())
     return NaiveBayesSvm().fit([np.frombuffer(r[1], np.int32) for r in packed], [r[0] for r in packed])
 
 

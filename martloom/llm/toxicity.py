@@ -130,7 +130,7 @@ def _counted_words(texts: pa.Array) -> list[pa.Array]:
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, held_out: tuple[int, int] = HELD_OUT, text: str = "text") -> CompressionClassifier:
     """Fit on at most ``rows`` documents per class; only their distinct words and counts reach the driver."""
-    sample = labelled_sample(docs, labels, "toxic", rows, held_out)
+    sample = labelled_sample(docs, labels, "toxic", rows, held_out, text=text)
     fields = [StructField("_words", ArrayType(StringType())), StructField("_counts", ArrayType(LongType()))]
     known = map_texts(sample, _counted_words, fields, text, ["_label"]).collect()
     return CompressionClassifier().fit([dict(zip(r[1], r[2], strict=True)) for r in known], [r[0] for r in known])
