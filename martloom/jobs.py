@@ -471,7 +471,8 @@ def category_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Three-month sales forecast per category (log-linear trend, monthly seasonality)."""
-    return E.monthly_sales_forecast(_star(spark, folder))
+    loaded = read_table(spark, folder, "sales_raw").agg(F.to_date(F.max("loaded_at"))).first()[0]
+    return E.monthly_sales_forecast(_star(spark, folder), loaded=loaded)
 
 
 def category_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ be materialised as a category x month grid.
 
 from __future__ import annotations
 
+import datetime as dt
 from statistics import median
 
 from pyspark.sql import DataFrame
@@ -97,13 +98,13 @@ def sampled_sales_by_region(
 
 
 def _category_months(star: Star) -> tuple[DataFrame, int | None, int]:
-    """Per (category, t) exact sales, with t = months since the first order
+    """Per (category, t) exact sales and line count, with t = months since the first order
     month with facts, plus that first month and the number of months."""
     m = (F.expr("int(order_date_sk / 10000)") * 12 + F.expr("int(order_date_sk / 100) % 100") - 1).alias("m")
-    per_product_month = star.fact.groupBy("product_sk", m).agg(F.sum("sales").alias("_s"))
+    per_product_month = star.fact.groupBy("product_sk", m).agg(F.sum("sales").alias("_s"), F.count(F.lit(1)).alias("_n"))
     per = per_product_month.join(star.products.select("product_sk", "category"), "product_sk").groupBy(
         "category", "m"
-    ).agg(F.sum("_s").cast(MONEY_SUM).alias("y"))
+    ).agg(F.sum("_s").cast(MONEY_SUM).alias("y"), F.sum("_n").alias("n"))
     per = materialize(per, "category-months")
     bounds = per.agg(F.min("m"), F.max("m")).first()
     if bounds[0] is None:
@@ -140,13 +141,16 @@ def _fit(per: DataFrame, months: int) -> DataFrame:
     )
 
 
-def _whole_months(per: DataFrame, share: float = 0.25, around: int = 12) -> tuple[int, int]:
-    """First and last month of the history without incomplete months at its edges:
-    those with under ``share`` of the median sales of the ``around`` months next
-    to them.  A month still being filled, or a single mistyped date, is no trend."""
-    totals = [(r.m, float(r.y)) for r in per.groupBy("m").agg(F.sum("y").alias("y")).orderBy("m").collect()]
+def _whole_months(per: DataFrame, loaded: dt.date | None = None, share: float = 0.01, around: int = 12) -> tuple[int, int]:
+    """First and last month of the history.  The month of the last load and later
+    ones are still being filled.  Months at the edges with under ``share`` of the
+    median line count of the ``around`` months next to them hold only mistyped dates.
+    A month that is whole but low stays."""
+    totals = [(r.m, r.n) for r in per.groupBy("m").agg(F.sum("n").alias("n")).orderBy("m").collect()]
+    if loaded is not None:
+        totals = [t for t in totals if t[0] < loaded.year * 12 + loaded.month - 1] or totals
     for _ in range(2):
-        while len(totals) > 2 and totals[-1][1] < share * median(y for _, y in totals[-1 - around : -1]):
+        while len(totals) > 2 and totals[-1][1] < share * median(n for _, n in totals[-1 - around : -1]):
             totals.pop()
         totals.reverse()
     return totals[0][0], totals[-1][0]
@@ -161,15 +165,16 @@ def category_sales_trend(star: Star) -> DataFrame:
     return _fit(per, months)
 
 
-def monthly_sales_forecast(star: Star, horizon: int = 3) -> DataFrame:
+def monthly_sales_forecast(star: Star, horizon: int = 3, loaded: dt.date | None = None) -> DataFrame:
     """Next ``horizon`` months of sales per category.
 
     Sales grow geometrically with a strong yearly pattern, so the model is
     log-linear: a least-squares line through ``log(max(y, 1))`` over every
     month of the history (an empty month counts as ``log 1 = 0`` and so adds
     nothing to the sums), plus the category's mean residual for the calendar
-    month, i.e. multiplicative seasonality.  Incomplete months at the edges of
-    the history are left out, and the forecast starts after the last whole one.  ``trend_sales`` is the
+    month, i.e. multiplicative seasonality.  The month of the last load
+    (``loaded``) is still being filled, so it is left out, as are stray dates at the edges of
+    the history; the forecast starts after the last whole month.  ``trend_sales`` is the
     de-seasonalised trend, ``forecast_sales`` the forecast.  Held out on the
     last months of the data it is well ahead of a straight line on raw sales.
     """
@@ -179,7 +184,7 @@ def monthly_sales_forecast(star: Star, horizon: int = 3) -> DataFrame:
         return spark.createDataFrame(
             [], "category string, year int, month int, horizon int, trend_sales double, forecast_sales double"
         )
-    m0, last = _whole_months(per)
+    m0, last = _whole_months(per, loaded)
     months = last - m0 + 1
     per = per.where(F.col("m").between(m0, last)).withColumn("t", (F.col("m") - F.lit(m0)).cast("int"))
     logs = per.withColumn("y", F.log(F.greatest(F.col("y").cast("double"), F.lit(1.0))))

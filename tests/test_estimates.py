@@ -125,3 +125,17 @@ def test_sampled_estimate_is_close_to_exact(spark, data_root):
         half_width = (r.ci_high - r.ci_low) / 2
         # Four standard errors: far outside that is a bug, not bad luck.
         assert abs(r.est_sales - exact[r.region]) <= 2.05 * half_width, r
+
+
+def test_low_but_whole_months_stay_in_the_history(spark):
+    import datetime as dt
+
+    from martloom.plans.estimates import _whole_months
+
+    # Sales that fall to a tenth in winter, one mistyped date before and one after.
+    lines = [1] + [100 if k % 12 in (0, 1, 11) else 1000 for k in range(24300, 24326)] + [2]
+    per = spark.createDataFrame([(24299 + k, "a", n, float(n)) for k, n in enumerate(lines)], "m int, category string, n long, y double")
+    assert _whole_months(per) == (24300, 24325)
+    # 24325 is February 2027.
+    assert _whole_months(per, dt.date(2027, 3, 1)) == (24300, 24325)
+    assert _whole_months(per, dt.date(2027, 2, 28)) == (24300, 24324)
