@@ -8,6 +8,7 @@ identifier.  A small parser then expands each anchor to the full span and checks
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 from collections.abc import Sequence
 
@@ -44,7 +45,8 @@ def _anchors() -> ahocorasick.Automaton:
     for scheme in SCHEMES:
         automaton.add_word(scheme, ("scheme", len(scheme)))
     for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
+        # In any mix of small and capital letters.
+        for form in map("".join, itertools.product(*zip(cue, cue.upper(), strict=True))):
             automaton.add_word(form, ("cue", len(form)))
     automaton.make_automaton()
     return automaton
