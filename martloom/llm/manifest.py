@@ -22,7 +22,7 @@ from itertools import groupby, islice
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from martloom.llm.batches import read_table
 from martloom.operators.keys import assign_dense_keys
