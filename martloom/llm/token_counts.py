@@ -15,6 +15,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,66 +28,54 @@ from martloom.session import materialize
 
 # What every task holds: so many pre-tokens of at most so many characters each.
 COMMON, COMMON_CHARS = 1 << 17, 100
-# Characters of words and pre-tokens that a task remembers before it starts afresh.
-REMEMBERED_CHARS = 1 << 24
+# Distinct words, and characters of text, that a task collects before it starts afresh.
+HELD_WORDS, HELD_CHARS = 500_000, 1 << 26
 TOKEN_LIMIT = 2048
 
 _GAPS = re.compile(r"[ \t-\r]+")
-_PLAIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+# Words of these characters are cut by the pattern below; a-z with the small letters of Latin-1 are its letters.
+_LATIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+_PLAIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+
+
+def split_words(text: str) -> list[str]:
+    """The text between white space, with some empty strings perhaps."""
+    # str.split also cuts at these four control characters, which are no white space here.
+    return _GAPS.split(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
 
 class PreTokenizer:
-    """Cuts texts as a ``tokenizers`` file of the lower-casing word BPE kind does.
+    """Cuts words as a ``tokenizers`` file of the lower-casing word BPE kind does.
 
-    White space ends every pre-token, so texts are cut there first and each distinct
-    word is cut once.  Words of visible ASCII go by a pattern that equals the file's;
-    all others go through the library.
+    White space ends every pre-token, so words can be cut on their own.  Those of common
+    Latin letters and signs go by a pattern that equals the file's; all others go through
+    the library.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.json = tokenizer_json
-        self._start()
-
-    def _start(self) -> None:
-        self.tokenizer = Tokenizer.from_str(self.json)
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.at_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special))) + ")") if self.special else None
-        self.known: dict[str, tuple[str, ...]] = {}
-        self.chars = 0
-
-    def __getstate__(self) -> dict:
-        return {"json": self.json}
-
-    def __setstate__(self, state: dict) -> None:
-        self.json = state["json"]
-        self._start()
-
-    def _cut(self, word: str) -> Iterator[str]:
-        for part in self.at_special.split(word) if self.at_special else [word]:
-            if part in self.special:
-                yield part
-            elif part.isascii() and part.isprintable():
-                yield from _PLAIN.findall(part.lower())
-            elif part:
-                yield from (p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(part)))
-
-    def pre_tokens(self, word: str) -> tuple[str, ...]:
-        found = self.known.get(word)
-        if found is None:
-            found = tuple(self._cut(word))
-            self.chars += 2 * len(word) + 100
-            if self.chars > REMEMBERED_CHARS:
-                self.known, self.chars = {}, 0
-            self.known[word] = found
-        return found
-
-    def frequencies(self, text: str) -> Counter:
-        """How often each pre-token occurs in a text."""
-        found: Counter = Counter()
-        for word, n in Counter(_GAPS.split(text)).items():
-            for p in self.pre_tokens(word):
-                found[p] += n
-        return found
+        # The library writes each byte of a pre-token as a visible character.
+        self.letters = {ord(c): self._by_library(c)[0] for c in map(chr, range(0xDF, 0x100)) if c != "÷"}
+
+    def __reduce__(self) -> tuple:
+        return PreTokenizer, (self.json,)
+
+    def _by_library(self, part: str) -> list[str]:
+        return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(part))]
+
+    def cut(self, word: str) -> list[str]:
+        """The pre-tokens of a word; a special token's string is one of its own."""
+        if word.isascii() and word.isalpha():
+            return [word.lower()]
+        if self.at_special and self.at_special.search(word):
+            return [p for part in self.at_special.split(word) for p in ([part] if part in self.special else self.cut(part))]
+        if _LATIN.fullmatch(word):
+            found = _PLAIN.findall(word.lower())
+            return found if word.isascii() else [p.translate(self.letters) for p in found]
+        return self._by_library(word)
 
     def pieces(self, pre_token: str) -> int:
         """Tokens of one pre-token."""
@@ -97,27 +86,25 @@ def _vocabulary(texts: DataFrame, cutter: PreTokenizer) -> DataFrame:
     """Every distinct pre-token of a column of texts, its frequency and its number of tokens."""
     found = StructType([StructField("pre_token", StringType()), StructField("frequency", LongType())])
 
-    def flush(total: Counter) -> pa.RecordBatch:
+    def flush(words: Counter) -> pa.RecordBatch:
+        total: Counter = Counter()
+        for word, n in words.items():
+            for p in cutter.cut(word):
+                total[p] += n
         return pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], found.names)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter = Counter()
+        words: Counter = Counter()
         chars = 0
         for batch in batches:
             for piece in text_slices(batch, 0):
-                before = len(total)
-                words: Counter = Counter()
                 for text in piece.column(0).to_pylist():
-                    words.update(_GAPS.split(text or ""))
-                for word, n in words.items():
-                    for p in cutter.pre_tokens(word):
-                        total[p] += n
-                chars += 100 * (len(total) - before) + piece.nbytes // 8
-                if chars > REMEMBERED_CHARS:
-                    yield flush(total)
-                    total, chars = Counter(), 0
-        if total:
-            yield flush(total)
+                    words.update(split_words(text or ""))
+                chars += piece.nbytes
+                if len(words) > HELD_WORDS or chars > HELD_CHARS:
+                    yield flush(words)
+                    words, chars = Counter(), 0
+        yield flush(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,6 +115,33 @@ def _vocabulary(texts: DataFrame, cutter: PreTokenizer) -> DataFrame:
     return distinct.mapInArrow(count, StructType([*found.fields, StructField("tokens", LongType())]))
 
 
+class _Known:
+    """What a task knows of the words it has met: their tokens in common pre-tokens, and their other pre-tokens."""
+
+    def __init__(self, cutter: PreTokenizer, common: dict[str, int]) -> None:
+        self.cutter, self.common = cutter, common
+        self.tokens: dict[str, int] = {}
+        self.open: dict[str, list[str]] = {}
+        self.chars = 0
+
+    def learn(self, words: list[str]) -> None:
+        for word in words:
+            parts = self.cutter.cut(word)
+            self.tokens[word] = sum(self.common.get(p, 0) for p in parts)
+            if rest := [p for p in parts if p not in self.common]:
+                self.open[word] = rest
+            self.chars += len(word)
+
+    def split(self, text: str) -> tuple[int, list[tuple[str, int]]]:
+        """Tokens of a text in common pre-tokens, and its other pre-tokens with their frequencies."""
+        words = Counter(split_words(text))
+        if len(self.tokens) > HELD_WORDS or self.chars > HELD_CHARS // 4:
+            self.__init__(self.cutter, self.common)
+        self.learn([w for w in words if w not in self.tokens])
+        tokens = sum(map(mul, map(self.tokens.__getitem__, words), words.values()))
+        return tokens, [(p, words[w]) for w in words if w in self.open for p in self.open[w]]
+
+
 def _most_frequent(vocabulary: DataFrame) -> dict[str, int]:
     """Tokens of the most frequent pre-tokens, ``COMMON`` at most.
 
@@ -157,13 +171,11 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, text: str = "text", keep:
     common = _most_frequent(vocabulary.where(F.char_length("pre_token") <= COMMON_CHARS))
     rest = pa.list_(pa.struct([("pre_token", pa.string()), ("frequency", pa.int64())]))
 
+    known = _Known(cutter, common)
+
     def split(texts: pa.Array) -> tuple[list[int], pa.Array]:
-        known, open_ = [], []
-        for t in texts.to_pylist():
-            frequencies = cutter.frequencies(t)
-            known.append(sum(common[p] * n for p, n in frequencies.items() if p in common))
-            open_.append([(p, n) for p, n in frequencies.items() if p not in common])
-        return known, pa.array(open_, rest)
+        tokens, others = zip(*map(known.split, texts.to_pylist()), strict=True)
+        return tokens, pa.array(others, rest)
 
     item = StructType([StructField("pre_token", StringType()), StructField("frequency", LongType())])
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() != "n_tokens"]

@@ -14,7 +14,7 @@ from martloom.llm.token_counts import count_tokens, document_token_counts, read_
 # of white space and control characters, letters whose lower case is special, and repeats.
 TEXTS = [
     None, "", " \n\t", "Hello, it's the DOG's 1234th walk!", "x" * 60_000, "word, " * 50_000, "<|endoftext|>", "a<|startoftext|>b <|ENDOFTEXT|> <|endoftext |>",
-    "a\x1cb\x1fc\x85d\xa0e f　g\x0bh\x0ci\x00j\x7fk", "ΟΔΥΣΣΕΥΣ İstanbul ǅ ﬁ ß ẞ", "é ́x é", "日本語のテキスト 한국어 текст", "😀😀 👩‍👩‍👧 ½ ² Ⅷ ١٢", "don't 'Sup 'S 's''s", "=" * 300,
+    "a\x1cb\x1fc\x85d\xa0e f　g\x0bh\x0ci\x00j\x7fk", "ΟΔΥΣΣΕΥΣ İstanbul ǅ ﬁ ß ẞ", "é ́x é", "日本語のテキスト 한국어 текст", "😀😀 👩‍👩‍👧 ½ ² Ⅷ ١٢", "Ñandú, ÇA ÷ × ÿ µ ª ÀÉ’s naïve…", "don't 'Sup 'S 's''s", "=" * 300,
     "repeated", "repeated", "I'LL we'Ve __init__(self) -> None: # $9.99",
 ]
 
@@ -27,6 +27,7 @@ def library_counts(texts) -> list[int]:
 @pytest.mark.parametrize("common", [1 << 17, 3, 0])
 def test_counts_equal_the_library(spark, monkeypatch, common):
     monkeypatch.setattr(token_counts, "COMMON", common)
+    monkeypatch.setattr(token_counts, "HELD_WORDS", 20 + common)
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(TEXTS)], "doc_id long, text string, N_Tokens string")
     found = count_tokens(docs.repartition(4), read_tokenizer())
     assert found.columns == ["doc_id", "text", "n_tokens"]
