@@ -103,8 +103,12 @@ def _to_batches(rows: Iterator[tuple], types: list[pa.DataType], names: list[str
 
 
 def _by_run(nodes: DataFrame) -> DataFrame:
-    """Deliver nodes to the task of their run, in order."""
-    return nodes.repartition("tree", "run").sortWithinPartitions("tree", "run", "position")
+    """Deliver nodes to the task of their run, in order.
+
+    The key is a hash: Spark would leave out an exchange by the columns of the join before
+    it, and then may split the join's partitions, and runs with them.
+    """
+    return nodes.repartition(F.xxhash64("tree", "run")).sortWithinPartitions("tree", "run", "position")
 
 
 def _rise(nodes: DataFrame) -> DataFrame:
