@@ -11,10 +11,11 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField
+from pyspark.sql.types import BinaryType, BooleanType, StringType, StructField
 
 from martloom.llm.batches import map_texts, read_table
 
@@ -22,8 +23,8 @@ from martloom.llm.batches import map_texts, read_table
 _WHITE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 # The split into words that byte-level BPE vocabularies of this kind are built on.
 WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+"
-# Chunks of text whose ids a worker remembers before it starts afresh.
-REMEMBERED_CHUNKS = 700_000
+# Bytes, about, that a worker keeps of chunks and their ids before it starts afresh.
+REMEMBERED_BYTES = 96 << 20
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -67,10 +68,11 @@ class BytePairCodec:
         self.split = regex.compile(WORDS)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, int] = {}
+        self.held = 0
         self.ids, self.at, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("known", "ids", "at", "count", "split", "cut")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("known", "held", "ids", "at", "count", "split", "cut")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__ |= state
@@ -125,9 +127,11 @@ class BytePairCodec:
         """Remember the ids of chunks: a string stands for itself after a space,
         a tuple for the string in it.  A chunk with outer white space has no ids
         of its own, as its split depends on what is next to it."""
-        if len(self.known) + len(chunks) > REMEMBERED_CHUNKS:
-            self._forget()
         new = [c for c in chunks if c not in self.known]
+        if self.known and self.held + _weight(new) > REMEMBERED_BYTES:
+            self._forget()
+            new = list(chunks)
+        self.held += _weight(new)
         own = [c for c in new if type(c) is tuple]
         new = [c for c in new if type(c) is str]
         open_ended = [c for c in new if not c or c[0] in _WHITE or c[-1] in _WHITE]
@@ -193,6 +197,11 @@ class BytePairCodec:
         return [pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:], strict=False)], pa.string())]
 
 
+def _weight(chunks: list) -> int:
+    # An entry takes some 200 bytes, and a character up to four with its share of the ids.
+    return 200 * len(chunks) + 4 * sum(len(c) if type(c) is str else len(c[0]) for c in chunks)
+
+
 def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
@@ -216,11 +225,32 @@ def decode_documents(encoded: DataFrame, codec: BytePairCodec, keep: list[str] |
     return map_texts(ids, codec.decode, [StructField("decoded", StringType())], "token_ids", keep)
 
 
+def encode_and_check(docs: DataFrame, codec: BytePairCodec, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Like :func:`encode_documents`, with ``exact``: whether the ids decode to the same text.
+
+    One pass does both, and the decoded text goes no further."""
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        (ids,) = codec.encode(texts)
+        return [ids, pc.equal(codec.decode(ids)[0], texts)]
+
+    coded = map_texts(docs, both, [StructField("token_ids", BinaryType()), StructField("exact", BooleanType())], text, keep)
+    return coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the number of tokens, and digests of the ids and of the text decoded from them."""
     codec = load_codec()
-    encoded = encode_documents(read_table(spark, folder, "documents"), codec, keep=["doc_id"])
-    decoded = decode_documents(encoded, codec)
-    return decoded.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256")
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        (ids,) = codec.encode(texts)
+        return [ids, codec.decode(ids)[0]]
+
+    docs = read_table(spark, folder, "documents")
+    coded = map_texts(docs, both, [StructField("token_ids", BinaryType()), StructField("decoded", StringType())], keep=["doc_id"])
+    return coded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
