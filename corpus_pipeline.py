@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.llm.batches import read_table
-from martloom.llm.bpe import decode_documents, encode_documents, load_codec
+from martloom.llm.bpe import encode_and_check, load_codec
 from martloom.llm.contamination import find_contamination
 from martloom.llm.exact_dedup import drop_copies
 from martloom.llm.quality import fit_quality_model, score_quality
@@ -42,9 +42,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packed token ids of each document; ``exact`` says that they decode to the same text."""
-    codec = load_codec()
-    encoded = encode_documents(docs, codec)
-    return decode_documents(encoded, codec).withColumn("exact", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded", "text")
+    return encode_and_check(docs, load_codec(), keep=[c for c in docs.columns if c != "text"])
 
 
 STAGES = [
