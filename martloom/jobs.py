@@ -21,6 +21,7 @@ from martloom.plans import masters as M
 from martloom.operators.projections import report_order
 from martloom.plans import staging_reports as S
 from martloom.sources import drops as D
+from martloom.sources import landing as L
 from martloom.sources.staging import StagingArea
 from martloom.streaming import staged as ST
 from martloom.plans.load import (
@@ -493,12 +494,13 @@ _ZIP_OUT = ["archive_name", "member_name", "record_no", *SOURCE_COLUMNS]
 
 def ingest_csv_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the CSV drops, stage accepted files as new batches after the
-    existing staged lines, quarantine rejected ones; returns the staged
-    records of accepted files."""
+    existing staged lines, quarantine rejected ones, report on each (with its
+    dates that could not be parsed); returns the staged records of accepted files."""
     drops = read_table(spark, folder, "csv_drops")
     accepted, rejected = D.parse_csv_drops(drops)
     area = StagingArea(spark, state_dir(spark, "ingest_csv", folder), _staged(spark, folder))
-    area.stage(accepted, rejected, drops.select("file_name", "arrived_at"), "file_name", F.localtimestamp())
+    report = D.staging_report(accepted, rejected, drops, "file_name")
+    area.stage(accepted, rejected, drops.select("file_name", "arrived_at"), "file_name", F.localtimestamp(), report)
     return area.lines.read().select(F.col("source_name").alias("file_name"), "record_no", *SOURCE_COLUMNS)
 
 
@@ -513,6 +515,20 @@ def ingest_zip_drops(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def landing_area(spark: SparkSession, folder: str) -> StagingArea:
+    """The staging table of the landing folder, after the lines staged already."""
+    return StagingArea(spark, state_dir(spark, "landing", folder.rstrip("/")), _staged(spark, folder))
+
+
+def load_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage every sound file of the landing folder once, as a batch of its own, quarantine
+    faulty ones with the reason, and report on each.  Only files not seen before are read."""
+    files = read_table(spark, folder, "landing_files")
+    area = landing_area(spark, folder)
+    L.stage_landing_files(area, files, F.localtimestamp())
+    return area.report_on(files, "path").select("path", "outcome", "record_count", "unparsed_dates", "sales_sum")
+
+
 def unparsed_dates_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw file and date column: values that could not be parsed as dates."""
     return D.unparsed_dates(D.tokenize_csv_drops(read_table(spark, folder, "csv_drops")))

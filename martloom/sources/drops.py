@@ -160,7 +160,8 @@ def tokenize_zip_drops(drops: DataFrame) -> DataFrame:
 
 def type_records(raw: DataFrame, keep: list[str]) -> DataFrame:
     """Raw field texts -> typed staged columns, plus ``_bad_sales`` (the raw
-    amount text when it is present but not a decimal number)."""
+    amount text when it is present but not a decimal number) and ``_bad_dates``
+    (how many of the two dates are present but could not be parsed)."""
     nt = {c: null_token_to_null(F.col(c)) for c in SOURCE_COLUMNS}
     sales = parse_money(nt["sales"])
     typed = [
@@ -171,7 +172,8 @@ def type_records(raw: DataFrame, keep: list[str]) -> DataFrame:
     ]
     typed += [nt[c].alias(c) for c in SOURCE_COLUMNS[4:17]]
     typed += [sales.alias("sales"), F.when(nt["sales"].isNotNull() & sales.isNull(), nt["sales"]).alias("_bad_sales")]
-    return raw.select(*keep, *typed)
+    bad_dates = [(nt[c].isNotNull() & parse_date(nt[c]).isNull()).cast("long") for c in ("order_date", "ship_date")]
+    return raw.select(*keep, *typed, (bad_dates[0] + bad_dates[1]).alias("_bad_dates"))
 
 
 def split_accepted(typed: DataFrame, unit: str) -> tuple[DataFrame, DataFrame]:
@@ -203,6 +205,21 @@ def parse_zip_drops(drops: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, broken.unionByName(bad_sales)
 
 
+def staging_report(accepted: DataFrame, rejected: DataFrame, sources: DataFrame, unit: str) -> DataFrame:
+    """One row per file or archive: ``outcome`` (``staged`` or the reason against it), and for staged
+    ones the number of records, of dates that could not be parsed, and the sum of sales."""
+    totals = accepted.groupBy(unit).agg(
+        F.count(F.lit(1)).alias("record_count"), F.sum("_bad_dates").alias("unparsed_dates"), F.sum("sales").alias("sales_sum")
+    )
+    known = sources.select(unit).join(rejected.select(unit, "reason"), unit, "left").join(totals, unit, "left")
+    staged = F.col("reason").isNull()
+    return known.select(
+        unit,
+        F.coalesce("reason", F.lit("staged")).alias("outcome"),
+        *[F.when(staged, F.coalesce(c, F.lit(0))).alias(c) for c in ("record_count", "unparsed_dates", "sales_sum")],
+    )
+
+
 def unparsed_dates(raw: DataFrame, unit: str = "file_name") -> DataFrame:
     """Per file and date column: values that are not NULL tokens yet parse
     to no date, with the smallest failing text as an example."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martloom.operators.keys import assign_dense_keys
-from martloom.schema import SOURCE_COLUMNS, STAGED_SCHEMA
+from martloom.schema import MONEY_SUM, SOURCE_COLUMNS, STAGED_SCHEMA
 from martloom.session import materialize
 from martloom.sources.tables import CommitLog, _exists
 
@@ -38,6 +38,18 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+# What became of each source; the counts are null unless it was staged.
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("source_name", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("record_count", T.LongType()),
+        T.StructField("unparsed_dates", T.LongType()),
+        T.StructField("sales_sum", MONEY_SUM),
+    ]
+)
+
+
 class StagingArea:
     """Staged lines loaded from drops, next to an existing staged table."""
 
@@ -46,6 +58,7 @@ class StagingArea:
         self.root = root.rstrip("/")
         self.lines = CommitLog(spark, f"{root}/lines", STAGING_SCHEMA)
         self.quarantine = CommitLog(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+        self.reports = CommitLog(spark, f"{root}/reports", REPORT_SCHEMA)
         self.base = base
         self._base_last: int | None = None
 
@@ -75,6 +88,15 @@ class StagingArea:
     def _done(self) -> DataFrame:
         return self.lines.committed_tags().unionByName(self.quarantine.committed_tags())
 
+    def new_sources(self, sources: DataFrame, unit: str) -> DataFrame:
+        """Rows of ``sources`` that are neither staged nor quarantined yet."""
+        return sources.join(self._done().select(F.col("tag").alias(unit)), unit, "left_anti")
+
+    def report_on(self, sources: DataFrame, unit: str) -> DataFrame:
+        """The reports on these sources, as far as they were staged or quarantined."""
+        done = self.reports.read().join(self._done().select(F.col("tag").alias("source_name")), "source_name", "left_semi")
+        return done.join(sources.select(F.col(unit).alias("source_name")), "source_name", "left_semi").withColumnRenamed("source_name", unit)
+
     def stage(
         self,
         accepted: DataFrame,
@@ -82,11 +104,12 @@ class StagingArea:
         sources: DataFrame,
         unit: str,
         load_time: Column,
+        report: DataFrame | None = None,
     ) -> int:
         """Append accepted records of sources not seen before, one new batch
         id per source in ``(arrived_at, name)`` order after the largest staged
-        batch id; quarantine rejected sources.  Returns the number of sources
-        staged."""
+        batch id; quarantine rejected sources.  ``report`` has a row per source
+        (see :data:`REPORT_SCHEMA`).  Returns the number of sources staged."""
         done = self._done()
         fresh_sources = sources.select(F.col(unit).alias("source_name"), "arrived_at").join(
             done, F.col("source_name") == F.col("tag"), "left_anti"
@@ -98,6 +121,12 @@ class StagingArea:
         first_seen = good_sources.groupBy("source_name").agg(F.min("arrived_at").alias("arrived_at"))
         order = [F.col("arrived_at").asc_nulls_last(), F.col("source_name")]
         batches = materialize(assign_dense_keys(first_seen, order, "batch_id", start_after=self._last_batch()), "batches")
+        if report is not None:
+            # Before the sources are marked as done, so that none is left without its report.
+            told = self.reports.committed_tags().select(F.col("tag").alias("source_name"))
+            news = materialize(report.withColumnRenamed(unit, "source_name").join(told, "source_name", "left_anti"), "reports")
+            if not news.isEmpty():
+                self.reports.append(news, news.select(F.col("source_name").alias("tag")))
         if not bad_fresh.isEmpty():
             self.quarantine.append(
                 bad_fresh.select("source_name", "reason", load_time.alias("quarantined_at")),
