@@ -26,12 +26,12 @@ from martloom.sources.staging import StagingArea
 from martloom.streaming import staged as ST
 from martloom.plans.load import (
     OPERATIONAL_TABLES,
-    build_warehouse_from,
     files_digest,
     load_operational,
     read_table,
     warehouse_for,
 )
+from martloom.plans.refresh import deliver, star_for
 from martloom.plans.warehouse import STAR_TABLES
 from martloom.schema import (
     CUSTOMERS,
@@ -51,6 +51,11 @@ from martloom.sources.tables import VersionedTables
 
 
 def _star(spark: SparkSession, folder: str):
+    return star_for(spark, folder)
+
+
+def _built_star(spark: SparkSession, folder: str):
+    """The star with keys numbered in id order, as only a whole build gives them."""
     return warehouse_for(spark, folder).star
 
 
@@ -97,27 +102,27 @@ def normalize_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension: every loaded customer under a key numbered in id order."""
-    return _star(spark, folder).customers.select(*DIM_CUSTOMER)
+    return _built_star(spark, folder).customers.select(*DIM_CUSTOMER)
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Product dimension: every loaded product under a key numbered in id order."""
-    return _star(spark, folder).products.select(*DIM_PRODUCT)
+    return _built_star(spark, folder).products.select(*DIM_PRODUCT)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-free calendar over all order and ship dates of the loaded orders."""
-    return _star(spark, folder).dates.select(*DIM_DATE)
+    return _built_star(spark, folder).dates.select(*DIM_DATE)
 
 
 def dim_ship_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct non-blank ship modes of the loaded orders, keyed in code-point order."""
-    return _star(spark, folder).ship_modes.select(*DIM_SHIP_MODE)
+    return _built_star(spark, folder).ship_modes.select(*DIM_SHIP_MODE)
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales fact: one row per order item with dimension keys, date keys, order id and amount."""
-    return _star(spark, folder).fact.select(*FACT_SALES)
+    return _built_star(spark, folder).fact.select(*FACT_SALES)
 
 
 # -- star reports ------------------------------------------------------------
@@ -159,13 +164,12 @@ def customer_sales_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_star_with_new_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring the star up to date with the lines staged in the last 30 days;
-    returns the order months whose facts or sales changed."""
+    """Bring the star up to date with the lines staged in the last 30 days, working out again
+    only the orders they touch; returns the order months whose facts or sales changed."""
     staged = _staged(spark, folder)
     latest = staged.agg(F.max("loaded_at")).first()[0]
-    old = staged.where(F.col("loaded_at") <= F.lit(str((latest or datetime.max) - timedelta(days=30))).cast("timestamp_ntz"))
-    before = build_warehouse_from(old, new_work_dir(spark, "warehouse-before"))
-    return A.changed_months(before.star, _star(spark, folder))
+    is_old = F.col("loaded_at") <= F.lit(str((latest or datetime.max) - timedelta(days=30))).cast("timestamp_ntz")
+    return A.changed_months(*deliver(spark, folder, staged.where(is_old), staged.where(~is_old)))
 
 
 def sales_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,13 +369,20 @@ def _current(store: VersionedTables, folder: str, name: str) -> DataFrame:
     return store.read(name, version) if version else read_table(store.spark, folder, name)
 
 
+def _current_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The one customer master, brought up to date with the staged lines if it isn't yet."""
+    store, tag = _master_store(spark, folder, "customer_master"), files_digest(spark, folder, "sales_raw")
+    version = store.version_for(tag)
+    if version is None:
+        out = M.upsert_customer_master(_current(store, folder, "customer_master"), _staged(spark, folder), F.localtimestamp())
+        version = store.write({"customer_master": out})
+        M.publish_masters(store, version, ["customer_master"], tag)
+    return store.read("customer_master", version)
+
+
 def upsert_customer_master(spark: SparkSession, folder: str) -> DataFrame:
     """Merge cleaned staged customers into the customer master: known ids keep their key and take the new attributes, new ids get keys after the largest; written as a new version."""
-    store = _master_store(spark, folder, "customer_master")
-    out = M.upsert_customer_master(_current(store, folder, "customer_master"), _staged(spark, folder), F.localtimestamp())
-    version = store.write({"customer_master": out})
-    M.publish_masters(store, version, ["customer_master"])
-    return store.read("customer_master", version).select(*CUSTOMERS)
+    return _current_customers(spark, folder).select(*CUSTOMERS)
 
 
 def upsert_product_master(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,20 +402,16 @@ def insert_new_orders(spark: SparkSession, folder: str) -> DataFrame:
     from martloom.session import materialize
 
     staged = _staged(spark, folder)
-    now = F.localtimestamp()
     store = _master_store(spark, folder, "order_master", "customer_master")
-    master = _current(store, folder, "order_master")
-    customers = M.upsert_customer_master(_current(store, folder, "customer_master"), staged, now)
     # The customer upsert and the order-candidate reduction only read the
     # staged lines, so they run as concurrent jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        pairs_f = pool.submit(lambda: materialize(order_pairs(order_candidates(staged)), "order-pairs"))
-        version = store.write({"customer_master": customers})
-        pairs = pairs_f.result()
-    customers = spark.read.parquet(store.path("customer_master", version))
-    orders = M.insert_new_orders(master, customers, staged, now, pairs)
-    store.write({"order_master": orders}, version)
-    M.publish_masters(store, version, ["customer_master", "order_master"])
+        customers = pool.submit(_current_customers, spark, folder)
+        pairs = materialize(order_pairs(order_candidates(staged)), "order-pairs")
+        customers = customers.result()
+    orders = M.insert_new_orders(_current(store, folder, "order_master"), customers, staged, F.localtimestamp(), pairs)
+    version = store.write({"order_master": orders})
+    M.publish_masters(store, version, ["order_master"])
     return store.read("order_master", version).select(*ORDERS)
 
 
@@ -482,8 +489,16 @@ def category_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_batches_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders as left by loading the staged batches one at a time in batch order."""
-    return I.replay_orders(_staged(spark, folder))
+    """Load the staged batches in batch order, each once, with their items; returns the resulting orders.
+    Batches loaded by an earlier run are skipped."""
+    loader = I.IncrementalLoader(spark, state_dir(spark, "replay", folder.rstrip("/")))
+    staged = _staged(spark, folder)
+    if not loader.load(staged) and loader.store.latest() is None:
+        return I.replay_orders(staged)  # nothing staged: no orders
+    customers = loader.table("customers").select("customer_key", "customer_id")
+    return loader.table("orders").join(customers, "customer_key").select(
+        "order_key", "order_id", "customer_id", "order_date", "ship_date", "ship_mode", "first_batch_id"
+    )
 
 
 # -- drops ---------------------------------------------------------------------

@@ -130,6 +130,13 @@ def _published(spark: SparkSession, root: str, tag: str) -> Warehouse | None:
     return Warehouse(oltp, versions[0], Star(star, versions[1])) if all(versions) else None
 
 
+def find_warehouse(spark: SparkSession, folder: str) -> Warehouse | None:
+    """The warehouse of the staged files as they are now, if one is published."""
+    tag = files_digest(spark, folder, "sales_raw")
+    root = state_dir(spark, "warehouse", folder.rstrip("/"))
+    return _KNOWN.get((spark.sparkContext.applicationId, root, tag)) or _published(spark, root, tag)
+
+
 def warehouse_for(spark: SparkSession, folder: str, rebuild: bool = False) -> Warehouse:
     """The published warehouse of ``folder``.
 

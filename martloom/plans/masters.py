@@ -66,12 +66,13 @@ def master_constraint_check(customer_master: DataFrame, product_master: DataFram
     ).where(F.col("rule") != "rows")
 
 
-def publish_masters(store: VersionedTables, version: str, names: list[str]) -> None:
+def publish_masters(store: VersionedTables, version: str, names: list[str], tag: str | None = None) -> None:
     """Publish written masters if they keep their not-null and unique rules.
-    Orders may point to customers that are gone; that is reported, not refused."""
+    Orders may point to customers that are gone; that is reported, not refused.
+    ``tag`` names the staged lines they were made from."""
     tables = {n: store.read(n, version) for n in names}
     rules = {n: {k: v for k, v in MASTER_RULES[n].items() if k != "foreign"} for n in names}
-    store.publish(version, counts_of(assert_no_violations(rule_violations(tables, rules))))
+    store.publish(version, counts_of(assert_no_violations(rule_violations(tables, rules))), tag)
 
 
 def master_foreign_key_orphans(order_master: DataFrame, customer_master: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ a single equi-join on ``order_key`` plus a product lookup.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -172,13 +173,16 @@ class Star:
         return self.store.counts(self.version)
 
 
-def build_star(oltp: OperationalTables, store: VersionedTables, tag: str | None = None) -> Star:
+def build_star(
+    oltp: OperationalTables, store: VersionedTables, tag: str | None = None, beside: Mapping[str, DataFrame] | None = None
+) -> Star:
     """Rebuild all five star tables as one new version, check them, publish.
 
     Dimensions are written first and read back, so their keys are fixed
     before the fact is built from them.  Not-null, unique and the fact's five
     foreign keys are checked before publishing; any violation rejects the
-    whole refresh and readers keep the previous star.
+    whole refresh and readers keep the previous star.  ``beside`` holds further
+    tables to be kept with the version.
     """
     spark = oltp.orders.sparkSession
     version = store.write(
@@ -187,6 +191,7 @@ def build_star(oltp: OperationalTables, store: VersionedTables, tag: str | None
             "dim_customer": dim_customer(oltp.customers, oltp.keys_dense_by_id),
             "dim_product": dim_product(oltp.products, oltp.keys_dense_by_id),
             "dim_date": dim_date(oltp.orders),
+            **(beside or {}),
         }
     )
     dims = {n: spark.read.parquet(store.path(n, version)) for n in ["dim_ship_mode", "dim_customer", "dim_product", "dim_date"]}

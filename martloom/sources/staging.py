@@ -148,5 +148,5 @@ class StagingArea:
             "record_no",
         )
         self.lines.append(rows, batches.select(F.col("source_name").alias("tag")))
-        self.lines.compact(min_commits=COMPACT_AFTER)
+        self.lines.compact_tiers(COMPACT_AFTER)
         return staged

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
+_LEASE_SCHEMA = "reader string, version string, change int"
+
+
 def _new_id() -> str:
     # Sorts by creation time; the random suffix keeps concurrent ids apart.
     return f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
@@ -50,6 +54,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _now_row():
     import datetime as _dt
 
@@ -62,16 +71,22 @@ class VersionedTables:
     ``write`` puts every table of a new version under ``root/v=<id>/``;
     ``publish`` appends the version's row counts to ``root/_published``.
     ``read`` resolves the newest published version.
+
+    :meth:`remove_unused` deletes versions that this object wrote itself, once a
+    newer one is published and no reader holds them (:meth:`hold`).
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()
 
     def write(self, tables: Mapping[str, DataFrame], version: str | None = None) -> str:
         """Write every table of a version; independent tables are written by
         concurrent Spark jobs so small ones do not wait for large ones."""
-        version = version or _new_id()
+        if version is None:
+            version = _new_id()
+            self._made.add(version)
         items = list(tables.items())
         if len(items) == 1:
             name, df = items[0]
@@ -132,6 +147,45 @@ class VersionedTables:
             return self.spark.createDataFrame([], schema)
         return self.read(name)
 
+    @contextmanager
+    def hold(self, version: str | None = None) -> Iterator[str]:
+        """Keep a version (by default the newest) from being removed while it is read,
+        by this application or another."""
+        version, reader = version or self.latest(), uuid.uuid4().hex
+        self._lease(reader, version, 1)
+        try:
+            yield version
+        finally:
+            self._lease(reader, version, -1)
+
+    def _lease(self, reader: str, version: str, change: int) -> None:
+        row = self.spark.createDataFrame([(reader, version, change)], _LEASE_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_readers")
+
+    def _held(self) -> set[str]:
+        """Versions that some reader holds (one small row per open reader reaches the driver)."""
+        if not _exists(self.spark, f"{self.root}/_readers"):
+            return set()
+        leases = self.spark.read.schema(_LEASE_SCHEMA).parquet(f"{self.root}/_readers")
+        return {r.version for r in leases.groupBy("reader", "version").agg(F.sum("change").alias("n")).where("n > 0").collect()}
+
+    def in_use(self, version: str) -> set[str]:
+        """The versions whose files a reader of ``version`` needs."""
+        return {version}
+
+    def remove_unused(self) -> list[str]:
+        """Delete the versions written by this object that no reader can still use: those older
+        than the newest published one, unless they are held.  Returns them."""
+        newest = self.latest()
+        if newest is None:
+            return []
+        used = set().union(*[self.in_use(v) for v in {newest, *self._held()}])
+        gone = sorted(v for v in self._made if v < newest and v not in used)
+        for v in gone:
+            _delete(self.spark, f"{self.root}/v={v}")
+            self._made.discard(v)
+        return gone
+
     def counts(self, version: str | None = None) -> DataFrame:
         version = version or self.latest()
         return (
@@ -148,7 +202,7 @@ class CommitLog:
     records ``(commit_id, tag)`` in ``root/_commits``.  A tag (a file name, a
     stream epoch, a batch id) that is already committed is skipped, so a
     restarted job never appends the same input twice.  :meth:`compact`
-    folds many small commits into one.
+    folds many small commits into one, tier by tier.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: list[str] | None = None):
@@ -156,6 +210,7 @@ class CommitLog:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by or [])
+        self._made: set[str] = set()
 
     def commits(self) -> DataFrame:
         if not _exists(self.spark, f"{self.root}/_commits"):
@@ -168,9 +223,10 @@ class CommitLog:
     def has(self, tag: str) -> bool:
         return self.commits().where(F.col("tag") == tag).limit(1).count() > 0
 
-    def append(self, df: DataFrame, tags: list[str] | DataFrame) -> str:
+    def append(self, df: DataFrame, tags: list[str] | DataFrame, tier: int = 0) -> str:
         """Write ``df`` as one commit covering ``tags``, a list or a frame with a ``tag`` column."""
-        commit_id = "c" + _new_id()
+        commit_id = f"c{_new_id()}" + (f"-t{tier}" if tier else "")
+        self._made.add(commit_id)
         out = df.select(*[f.name for f in self.schema.fields])
         if self.partition_by:
             # One task per partition value, so each commit adds one file per
@@ -195,18 +251,47 @@ class CommitLog:
         gone = commits.where(F.col("tag").startswith(self._RETIRE)).select(F.substring("tag", len(self._RETIRE) + 1, 1000).alias("commit_id"))
         return sorted(r.commit_id for r in commits.select("commit_id").distinct().join(gone, "commit_id", "left_anti").collect())
 
+    @staticmethod
+    def _tier(commit_id: str) -> int:
+        return int(commit_id.partition("-t")[2] or 0)
+
     def compact(self, min_commits: int = 2) -> str | None:
         """Rewrite the live commits as one.  The new commit's ledger rows
         retire the old ones in the same append, so readers switch in one
         step; the old commits' tags stay in the ledger, so inputs already
         appended are still recognised."""
         live = self.live_commits()
-        if len(live) < min_commits:
-            return None
-        return self.append(self.read(), [self._RETIRE + c for c in live])
+        return self._merge(live, max(map(self._tier, live), default=0)) if len(live) >= min_commits else None
+
+    def _merge(self, commits: list[str], tier: int) -> str:
+        return self.append(self._read(commits), [self._RETIRE + c for c in commits], tier)
+
+    def compact_tiers(self, per_tier: int) -> int:
+        """Merge the live commits of a tier into one of the next tier, wherever a tier holds
+        ``per_tier`` or more.  A row is so rewritten once per tier, a logarithmic number
+        of times.  Returns the number of merges."""
+        merges, tier, live = 0, 0, self.live_commits()
+        while tier <= max(map(self._tier, live), default=-1):
+            small = [c for c in live if self._tier(c) == tier]
+            tier += 1
+            if len(small) >= per_tier:
+                live = [c for c in live if c not in small] + [self._merge(small, tier)]
+                merges += 1
+        return merges
+
+    def remove_retired(self) -> int:
+        """Delete the files of merged commits that this object wrote itself.  Frames read
+        before the merge stop working, so call it when none is in use."""
+        gone = self._made - set(self.live_commits())
+        for c in gone:
+            _delete(self.spark, f"{self.root}/data/commit_id={c}")
+        self._made -= gone
+        return len(gone)
 
     def read(self) -> DataFrame:
-        ids = self.live_commits()
+        return self._read(self.live_commits())
+
+    def _read(self, ids: list[str]) -> DataFrame:
         if not ids:
             return self.spark.createDataFrame([], self.schema)
         paths = [f"{self.root}/data/commit_id={i}" for i in ids]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martloom import jobs
 from martloom.operators.quality import IntegrityError
-from martloom.plans import load
+from martloom.plans import incremental, load
 from martloom.plans.masters import publish_masters
 from martloom.plans.reference_sql import STAR_CTES
 from martloom.sources.tables import VersionedTables
@@ -94,3 +94,32 @@ def test_streamed_drops_equal_the_batch_ingest(spark, data_root, folder):
             drops.where(half == part).write.mode("append").parquet(f"{live}/{kind}_drops.parquet")
             got = stream(spark, live)
         assert as_multiset(got.collect()) == as_multiset(expected.select(*got.columns).collect())
+
+
+def test_orders_and_customers_share_their_keys(spark, data_root, folder):
+    """Both master jobs run in turn while lines arrive; every order points to its own customer."""
+    staged = load.read_table(spark, f"{data_root}/sf0.001", "sales_raw")
+    part = F.pmod(F.xxhash64("customer_id"), F.lit(3))
+    for k in range(3):
+        staged.where(F.coalesce(part, F.lit(0)) == k).write.mode("append").parquet(f"{folder}/sales_raw.parquet")
+        first, second = (jobs.upsert_customer_master, jobs.insert_new_orders)[:: 1 if k % 2 else -1]
+        made = {f: f(spark, folder) for f in (first, second)}
+    customers = made[jobs.upsert_customer_master]
+    assert as_multiset(jobs.upsert_customer_master(spark, folder).collect()) == as_multiset(customers.collect())
+    known = load.read_table(spark, folder, "order_master").select("order_id")
+    new = made[jobs.insert_new_orders].join(known, "order_id", "left_anti").join(customers, "customer_key", "left")
+    own = staged.select(F.trim("order_id").alias("order_id"), F.regexp_replace("customer_id", "[ \\t\\n\\r\\x0B\\f]", "").alias("customer_id")).distinct()
+    assert new.count() > 0 and new.join(own, ["order_id", "customer_id"], "left_anti").isEmpty()
+
+
+def test_replay_resumes_and_adds_items_once(spark, data_root, folder):
+    staged = load.read_table(spark, f"{data_root}/odd", "sales_raw")
+    middle = staged.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    for lines in (staged.where(F.col("batch_id") <= middle), staged.where(F.col("batch_id") > middle)):
+        lines.write.mode("append").parquet(f"{folder}/sales_raw.parquet")
+        found = jobs.replay_batches_in_order(spark, folder)
+    assert as_multiset(found.collect()) == as_multiset(incremental.replay_orders(staged).collect())
+    loader = incremental.IncrementalLoader(spark, jobs.state_dir(spark, "replay", folder))
+    items = loader.order_items().count()
+    jobs.replay_batches_in_order(spark, folder)
+    assert items == loader.order_items().count() > 0
