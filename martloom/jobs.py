@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 from martloom.plans import analytics as A
 from martloom.plans import basket as B
 from martloom.plans import estimates as E
+from martloom.plans import extracts as X
+from martloom.plans import history as H
 from martloom.plans import incremental as I
 from martloom.plans import masters as M
+from martloom.plans import outlook as O
+from martloom.plans import repeats as R
 from martloom.operators.projections import report_order
 from martloom.plans import staging_reports as S
 from martloom.sources import drops as D
 from martloom.sources import landing as L
 from martloom.sources.staging import StagingArea
 from martloom.streaming import staged as ST
+from martloom.plans.daily import daily_star, monthly_sales_report
 from martloom.plans.load import (
     OPERATIONAL_TABLES,
     files_digest,
@@ -46,7 +51,7 @@ from martloom.schema import (
     SOURCE_COLUMNS,
     STAGED_SCHEMA,
 )
-from martloom.session import new_work_dir, state_dir
+from martloom.session import materialize, new_work_dir, state_dir
 from martloom.sources.tables import VersionedTables
 
 
@@ -399,7 +404,6 @@ def insert_new_orders(spark: SparkSession, folder: str) -> DataFrame:
     from concurrent.futures import ThreadPoolExecutor
 
     from martloom.plans.normalize import order_candidates, order_pairs
-    from martloom.session import materialize
 
     staged = _staged(spark, folder)
     store = _master_store(spark, folder, "order_master", "customer_master")
@@ -449,6 +453,89 @@ def delete_orders_cascade(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(store.path("deleted_orders", version))
 
 
+# -- history, extracts and the daily run -----------------------------------------
+
+
+def _kept(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
+    """A table made from the staged lines: the published one, or a new version if lines were staged since."""
+    store, tag = VersionedTables(spark, state_dir(spark, name, folder.rstrip("/"))), files_digest(spark, folder, "sales_raw")
+    version = store.version_for(tag)
+    if version is None:
+        version = store.write(build())
+        store.publish(version, {name: store.read(name, version).count()}, tag)
+    return store.read(name, version)
+
+
+def undo_restaged_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Find batches whose lines were all staged before under an earlier batch id, and write the
+    staging table without them (``staging``, beside the returned list)."""
+
+    def clean() -> dict[str, DataFrame]:
+        staged = _staged(spark, folder)
+        removed = materialize(R.repeated_batches(staged), "repeated-batches")
+        return {"repeated_batches": removed, "staging": R.without_batches(staged, removed)}
+
+    return _kept(spark, folder, "repeated_batches", clean)
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of every customer's attributes over the loads, each with the time it was valid."""
+    return _kept(spark, folder, "customer_history", lambda: {"customer_history": H.customer_history(_staged(spark, folder))})
+
+
+def sales_by_region_at_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by the region where customers were when they ordered, beside those by their present region;
+    the facts' customer versions are written as ``fact_versions``."""
+    star, history = _star(spark, folder), customer_history(spark, folder)
+
+    def versions() -> dict[str, DataFrame]:
+        by_day = materialize(H.versions_by_day(star, history), "versions-by-day")
+        facts = star.fact.join(by_day.select("customer_sk", "order_date_sk", "customer_id", "version"), ["customer_sk", "order_date_sk"])
+        return {"versions_by_day": by_day, "fact_versions": facts}
+
+    return H.sales_by_region_at_order(_kept(spark, folder, "versions_by_day", versions), history)
+
+
+def publish_dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The star as one flat sales table, published as a table of its own."""
+    return _kept(spark, folder, "dashboard_extract", lambda: {"dashboard_extract": X.dashboard_extract(_star(spark, folder))})
+
+
+def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders placed but not yet shipped on each calendar day, with their value."""
+    return X.open_order_backlog(_star(spark, folder))
+
+
+def _loaded_until(spark: SparkSession, folder: str):
+    """The date of the latest load; with nothing staged, today, which then changes nothing."""
+    return _staged(spark, folder).agg(F.coalesce(F.to_date(F.max("loaded_at")), F.current_date())).first()[0]
+
+
+def customer_reorder_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each customer is to order in the next 30 days, with a back-test on the last 30."""
+    return O.reorder_propensity(_star(spark, folder), _loaded_until(spark, folder))
+
+
+def product_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly demand per product over its complete months, and how much it varies."""
+    return O.product_demand_profile(_star(spark, folder), _loaded_until(spark, folder).replace(day=1))
+
+
+def run_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily run: stage the landing folder, leave out repeated batches and deleted orders, publish
+    the star, and report monthly sales from it."""
+    files = read_table(spark, folder, "landing_files")
+    area = landing_area(spark, folder)
+    L.stage_landing_files(area, files, F.localtimestamp())
+    # A landed file's lines count as loaded when it landed.
+    landed = area.lines.read().join(files.select(F.col("path").alias("source_name"), "landed_at"), "source_name")
+    landed = landed.withColumn("loaded_at", F.col("landed_at").cast("timestamp_ntz")).select(*STAGED_SCHEMA.fieldNames())
+    lines = _staged(spark, folder).select(*STAGED_SCHEMA.fieldNames()).unionByName(landed)
+    tag = " ".join(files_digest(spark, folder, n) for n in ("sales_raw", "landing_files", "order_deletions"))
+    star = daily_star(spark, lines, read_table(spark, folder, "order_deletions"), state_dir(spark, "daily", folder.rstrip("/")), tag)
+    return monthly_sales_report(star)
+
+
 # -- estimates -----------------------------------------------------------------
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.functions.clean import blank_to_null, id_key
+from martloom.functions.dates import key_to_date, key_year
 from martloom.plans.warehouse import Star
 from martloom.schema import CUSTOMER_ATTRS, MONEY_SUM
 
@@ -50,26 +51,24 @@ def customer_history(staged: DataFrame, earlier: DataFrame | None = None) -> Dat
     return found if earlier is None else earlier.where("not is_current").select(*HISTORY).unionByName(found)
 
 
-def facts_by_version(star: Star, history: DataFrame) -> DataFrame:
-    """Facts and sales per customer version and order date: a fact belongs to the last version that
-    started on or before its order date, or else to the first.  Reduced to customers and days first."""
-    per_day = star.fact.groupBy("customer_sk", "order_date_sk").agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"))
+def versions_by_day(star: Star, history: DataFrame) -> DataFrame:
+    """Facts and sales per customer and order date, with the customer version they belong to: the last one
+    that started on or before the order date, or else the first."""
+    per_day = star.fact.groupBy("customer_sk", "order_date_sk").agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").cast(MONEY_SUM).alias("sales"))
     days = per_day.join(star.customers.select("customer_sk", "customer_id"), "customer_sk").select(
-        "customer_id", F.to_date(F.col("order_date_sk").cast("string"), "yyyyMMdd").alias("day"), F.lit(1).alias("kind"), F.lit(None).cast("int").alias("version"), "lines", "sales"
-    )
-    starts = history.select(
-        "customer_id", F.to_date("valid_from").alias("day"), F.lit(0).alias("kind"), "version", F.lit(None).cast("long").alias("lines"), F.lit(None).cast(MONEY_SUM).alias("sales")
+        "customer_id", key_to_date("order_date_sk").alias("day"), F.lit(1).alias("kind"), F.lit(None).cast("int").alias("version"), "customer_sk", "order_date_sk", "lines", "sales"
     )
+    starts = history.select("customer_id", F.to_date("valid_from").alias("day"), F.lit(0).alias("kind"), "version")
     so_far = Window.partitionBy("customer_id").orderBy("day", "kind", "version")
-    met = days.unionByName(starts).withColumn("version", F.coalesce(F.last("version", ignorenulls=True).over(so_far), F.lit(1)))
-    return met.where("kind = 1").select("customer_id", "version", F.col("day").alias("order_date"), "lines", "sales")
+    met = days.unionByName(starts, allowMissingColumns=True).withColumn("version", F.coalesce(F.last("version", ignorenulls=True).over(so_far), F.lit(1)))
+    return met.where("kind = 1").drop("kind", "day")
 
 
 def sales_by_region_at_order(versioned: DataFrame, history: DataFrame) -> DataFrame:
     """Per order year and region: facts and sales of customers who were there when they ordered, and of those there now."""
     now = history.where("is_current").select("customer_id", F.col("region").alias("now"))
     rows = versioned.join(history.select("customer_id", "version", F.col("region").alias("then")), ["customer_id", "version"]).join(now, "customer_id")
-    year = F.year("order_date").alias("year")
+    year = key_year("order_date_sk").alias("year")
     sums = rows.groupBy(year, "then", "now").agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales"))
     both = F.inline(F.array(F.struct(F.col("then").alias("region"), F.lit(True).alias("_then")), F.struct(F.col("now").alias("region"), F.lit(False).alias("_then"))))
     each = sums.select("year", "lines", "sales", both)
