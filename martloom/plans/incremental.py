@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.clean import blank_to_null, id_key, money_or_zero, strip_spaces
-from martloom.operators.keys import assign_dense_keys, lowest_per_key, max_key
+from martloom.operators.keys import assign_dense_keys, lowest_per_key
 from martloom.plans.normalize import order_candidates
 from martloom.schema import CUSTOMER_ATTRS, MONEY, ORDER_ITEMS, PRODUCT_ATTRS
 from martloom.session import materialize
-from martloom.sources.tables import VersionedTables
+from martloom.sources.layers import LayeredTables
 
 
 def replay_orders(staged: DataFrame) -> DataFrame:
@@ -50,11 +50,12 @@ class IncrementalLoader:
     """Operational tables kept up to date one load at a time.
 
     Each :meth:`load` takes staged lines, keeps only batches not loaded
-    before, and publishes one new version holding the customers, products
-    and orders after the load plus the items of the new lines only.  The
-    item table is the union of the published item deltas, so items of an
-    earlier batch are never added again, and the loaded batch ids travel in
-    the version's ledger row, so a restarted load skips them.
+    before, and publishes one new version: the customers, products and orders
+    that the load changed or added, as a layer over the earlier ones, and the
+    items of the new lines.  The item table is the union of the published item
+    deltas, so items of an earlier batch are never added again, and the loaded
+    batch ids travel in the version's ledger row, so a restarted load skips
+    them.  So do the largest keys, which no load has to look for.
 
     Customers and products keep, per attribute, the maximum over every line
     loaded so far; new ids get keys after the current largest in (first
@@ -70,7 +71,7 @@ class IncrementalLoader:
 
     def __init__(self, spark, root: str):
         self.spark = spark
-        self.store = VersionedTables(spark, root)
+        self.store = LayeredTables(spark, root, {"customers": "customer_id", "products": "product_id", "orders": "order_id"})
 
     # -- reading -----------------------------------------------------------
 
@@ -79,9 +80,14 @@ class IncrementalLoader:
         return tags.select(F.expr("substring(tag, 7)").cast("long").alias("batch_id"))
 
     def _versions(self) -> list[str]:
-        rows = self.store.published().select("version").distinct().collect()
+        rows = self.store.published().where("table_name = 'order_items_delta'").select("version").distinct().collect()
         return sorted(r.version for r in rows)
 
+    def _largest(self, key_col: str) -> int:
+        """The largest key given out so far, from the ledger."""
+        row = self.store.published().where(F.col("table_name") == f"largest {key_col}").agg(F.max("row_count")).first()
+        return row[0] or 0
+
     def table(self, name: str) -> DataFrame:
         """``customers``, ``products`` or ``orders`` after the latest load
         (orders also carry the ``first_batch_id`` that inserted them)."""
@@ -104,17 +110,13 @@ class IncrementalLoader:
         if current is None:
             fresh = assign_dense_keys(src, ["_first_batch", id_col], key_col)
             return fresh.select(key_col, id_col, *attrs)
-        m = max_key(current, key_col)
-        j = current.alias("c").join(src.alias("s"), id_col, "full_outer")
-        kept = j.where(F.col(f"c.{key_col}").isNotNull()).select(
-            F.col(f"c.{key_col}").alias(key_col), id_col,
-            *[F.greatest(F.col(f"c.{a}"), F.col(f"s.{a}")).alias(a) for a in attrs],
-        )
-        fresh = j.where(F.col(f"c.{key_col}").isNull()).select(
-            id_col, F.col("s._first_batch").alias("_first_batch"), *[F.col(f"s.{a}").alias(a) for a in attrs]
-        )
-        fresh = assign_dense_keys(fresh, ["_first_batch", id_col], key_col, start_after=m).select(key_col, id_col, *attrs)
-        return kept.unionByName(fresh)
+        both = src.alias("s").join(current.alias("c"), id_col, "left")
+        merged = [F.greatest(F.col(f"c.{a}"), F.col(f"s.{a}")).alias(a) for a in attrs]
+        differs = ~F.struct(*merged).eqNullSafe(F.struct(*[F.col(f"c.{a}").alias(a) for a in attrs]))
+        known = F.col(key_col).isNotNull()
+        rows = materialize(both.where(~known | differs).select(key_col, id_col, "_first_batch", *merged), "changed-entities")
+        fresh = assign_dense_keys(rows.where(~known).drop(key_col), ["_first_batch", id_col], key_col, start_after=self._largest(key_col))
+        return rows.where(known).select(key_col, id_col, *attrs).unionByName(fresh.select(key_col, id_col, *attrs))
 
     def load(self, staged: DataFrame) -> int:
         """Load the batches of ``staged`` not loaded before; returns how many
@@ -132,15 +134,15 @@ class IncrementalLoader:
 
     def _add(self, new_lines: DataFrame, covers: list[str]) -> None:
         first_load = self.store.latest() is None
-        customers = self._merge_entities(
-            None if first_load else self.table("customers"), new_lines, "customer_id", "customer_key", CUSTOMER_ATTRS
-        )
-        products = self._merge_entities(
-            None if first_load else self.table("products"), new_lines, "product_id", "product_key", PRODUCT_ATTRS
-        )
-        version = self.store.write({"customers": customers, "products": products})
-        customers = self.spark.read.parquet(self.store.path("customers", version))
-        products = self.spark.read.parquet(self.store.path("products", version))
+        changed = {}
+        for name, id_col, key_col, attrs in (
+            ("customers", "customer_id", "customer_key", CUSTOMER_ATTRS),
+            ("products", "product_id", "product_key", PRODUCT_ATTRS),
+        ):
+            rows = self._merge_entities(None if first_load else self.table(name), new_lines, id_col, key_col, attrs)
+            changed[name] = materialize(rows, name)
+        members = {n: df if first_load else self._over(n, df) for n, df in changed.items()}
+        customers, products = members["customers"], members["products"]
 
         cands = order_candidates(new_lines, extra=("batch_id",)).join(
             customers.select("customer_id", "customer_key"), "customer_id"
@@ -160,7 +162,8 @@ class IncrementalLoader:
         if first_load:
             orders = assign_dense_keys(firsts, ["first_batch_id", "order_id"], "order_key").select("order_key", "order_id", *header)
         else:
-            current = self.table("orders")
+            # Only orders that the new lines name can change.
+            current = materialize(self.table("orders").join(firsts.select("order_id"), "order_id", "left_semi"), "named-orders")
             known = current.join(customers.select("customer_id", "customer_key"), "customer_key")
             best = lowest_per_key(
                 known.select("order_id", "customer_id", *header).unionByName(firsts.select("order_id", "customer_id", *header)),
@@ -168,14 +171,14 @@ class IncrementalLoader:
                 ["first_batch_id", "order_date", "ship_date", "ship_mode", "customer_id"],
                 header,
             )
-            kept = best.join(current.select("order_id", "order_key"), "order_id")
+            kept = best.join(current.select("order_id", "order_key"), "order_id").select("order_key", "order_id", *header)
             fresh = best.join(current.select("order_id"), "order_id", "left_anti")
-            fresh = assign_dense_keys(fresh, ["first_batch_id", "order_id"], "order_key", start_after=max_key(current, "order_key"))
-            orders = kept.select("order_key", "order_id", *header).unionByName(fresh.select("order_key", "order_id", *header))
-        self.store.write({"orders": orders}, version)
-        orders = self.spark.read.parquet(self.store.path("orders", version))
+            fresh = assign_dense_keys(fresh, ["first_batch_id", "order_id"], "order_key", start_after=self._largest("order_key"))
+            orders = kept.subtract(current.select(*kept.columns)).unionByName(fresh.select("order_key", "order_id", *header))
+        changed["orders"] = materialize(orders, "orders")
+        orders = changed["orders"] if first_load else self._over("orders", changed["orders"])
 
-        start = 0 if first_load else max_key(self.order_items(), "item_key")
+        start = self._largest("item_key")
         lines = new_lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select(
             strip_spaces("order_id").alias("order_id"),
             id_key("product_id").alias("product_id"),
@@ -184,7 +187,7 @@ class IncrementalLoader:
         )
         if not first_load:
             # Lines without an order so far get another chance.
-            lines = lines.unionByName(self.table("waiting_lines"))
+            lines = lines.unionByName(self.spark.read.parquet(self.store.path("waiting_lines", self._versions()[-1])))
         matched = materialize(
             lines.join(orders.select("order_id", "order_key", "first_batch_id"), "order_id", "left").join(
                 products.select("product_id", "product_key"), "product_id", "left"
@@ -200,8 +203,26 @@ class IncrementalLoader:
             "unit_price",
             F.col("unit_price").cast(MONEY).alias("line_total"),
         )
+        version = self.store.write(changed) if first_load else self.store.write_change(changed)
         self.store.write({"order_items_delta": items, "waiting_lines": matched.where(~has_order).select(*lines.columns)}, version)
-        counts = {n: self.spark.read.parquet(self.store.path(n, version)).count() for n in ["customers", "products", "orders", "order_items_delta"]}
+        written = {n: self.spark.read.parquet(self.store.path(n, version)) for n in [*changed, "order_items_delta"]}
+        keys = {"customers": "customer_key", "products": "product_key", "orders": "order_key", "order_items_delta": "item_key"}
+        counts, before = {}, {} if first_load else {r.table_name: r.row_count for r in self.store.counts().collect()}
+        for name, key in keys.items():
+            # Rows with keys beyond the largest so far are new, all others replace earlier ones.
+            last = self._largest(key)
+            new, largest = written[name].agg(F.count_if(F.col(key) > last), F.max(key)).first()
+            counts[name] = new + (before.get(name, 0) if name != "order_items_delta" else 0)
+            counts[f"largest {key}"] = max(last, largest or 0)
         # The version is published and its input marked loaded by the same
         # ledger append.
-        self.store.publish(version, counts, covers=covers)
+        if first_load:
+            self.store.publish(version, counts, covers=covers)
+        else:
+            self.store.publish_change(version, counts, covers=covers)
+            self.store.fold()
+
+    def _over(self, name: str, rows: DataFrame) -> DataFrame:
+        """A table as it will be with these rows."""
+        key = self.store.keys[name]
+        return self.table(name).join(rows.select(key), key, "left_anti").select(*rows.columns).unionByName(rows)

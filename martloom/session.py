@@ -56,7 +56,7 @@ def work_root(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of a stateful job's folder changes, so a job
 # never resumes from state written in an older layout.
-STATE_LAYOUT = "5"
+STATE_LAYOUT = "6"
 
 # Session setting naming a separate set of job state (for example one per
 # environment); jobs under different scopes never see each other's progress.

@@ -7,7 +7,7 @@ changes are small, and drops what a later layer replaced.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,15 +67,15 @@ class LayeredTables(VersionedTables):
             tables[f"{name}.replaced"] = replaced[name].select(key) if name in replaced else new.select(key).distinct()
         return self.write(tables)
 
-    def publish_change(self, version: str, counts: Mapping[str, int], tag: str | None = None) -> str:
+    def publish_change(self, version: str, counts: Mapping[str, int], tag: str | None = None, covers: Sequence[str] = ()) -> str:
         """Make a written change visible on top of the newest version; returns the version to read."""
         below = self.layers(self.latest())
         written = sum(self.spark.read.parquet(self.path(n, version)).count() for n in self.keys)
-        self._publish_layers(version, [*below, version], {**counts, _WRITTEN: written}, tag)
+        self._publish_layers(version, [*below, version], {**counts, _WRITTEN: written}, tag, covers)
         return version
 
-    def _publish_layers(self, version: str, layers: list[str], counts: Mapping[str, int], tag: str | None) -> None:
-        self.publish(version, counts, tag, covers=[f"{_LAYER}{n:06d}:{v}" for n, v in enumerate(layers)])
+    def _publish_layers(self, version: str, layers: list[str], counts: Mapping[str, int], tag: str | None, covers: Sequence[str] = ()) -> None:
+        self.publish(version, counts, tag, covers=[*covers, *[f"{_LAYER}{n:06d}:{v}" for n, v in enumerate(layers)]])
 
     def fold(self) -> str | None:
         """Merge the newest layers, from the top down as long as those above hold ``MERGE_SHARE`` of the
@@ -100,7 +100,7 @@ class LayeredTables(VersionedTables):
             for name in self.keys:
                 tables[f"{name}.replaced"] = self.spark.read.parquet(*[self.path(f"{name}.replaced", v) for v in merged]).distinct()
         version = self.write(tables)
-        counts = {r.table_name: r.row_count for r in self.counts(newest).collect() if r.table_name != _WRITTEN}
+        counts = {r.table_name: r.row_count for r in self.counts(newest).collect() if r.table_name in self.keys}
         tag = self.published().where((F.col("version") == newest) & ~F.coalesce(F.col("tag").startswith(_LAYER), F.lit(False))).agg(F.max("tag")).first()[0]
         self._publish_layers(version, [*layers[:first], version], {**counts, _WRITTEN: above}, tag)
         return version
