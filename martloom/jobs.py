@@ -525,7 +525,7 @@ def run_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run: stage the landing folder, leave out repeated batches and deleted orders, publish
     the star, and report monthly sales from it."""
     files = read_table(spark, folder, "landing_files")
-    area = landing_area(spark, folder)
+    area = _landing_area(spark, folder)
     L.stage_landing_files(area, files, F.localtimestamp())
     # A landed file's lines count as loaded when it landed.
     landed = area.lines.read().join(files.select(F.col("path").alias("source_name"), "landed_at"), "source_name")
@@ -617,7 +617,7 @@ def ingest_zip_drops(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def landing_area(spark: SparkSession, folder: str) -> StagingArea:
+def _landing_area(spark: SparkSession, folder: str) -> StagingArea:
     """The staging table of the landing folder, after the lines staged already."""
     return StagingArea(spark, state_dir(spark, "landing", folder.rstrip("/")), _staged(spark, folder))
 
@@ -626,7 +626,7 @@ def load_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stage every sound file of the landing folder once, as a batch of its own, quarantine
     faulty ones with the reason, and report on each.  Only files not seen before are read."""
     files = read_table(spark, folder, "landing_files")
-    area = landing_area(spark, folder)
+    area = _landing_area(spark, folder)
     L.stage_landing_files(area, files, F.localtimestamp())
     return area.report_on(files, "path").select("path", "outcome", "record_count", "unparsed_dates", "sales_sum")
 

@@ -11,7 +11,7 @@ import pytest
 
 from martloom import jobs
 
-TABLES = ["sales_raw", "csv_drops", "zip_drops", "customer_master", "product_master", "order_master", "order_deletions"]
+TABLES = ["sales_raw", "csv_drops", "zip_drops", "customer_master", "product_master", "order_master", "order_deletions", "landing_files"]
 JOBS = sorted(
     name
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)

@@ -42,7 +42,7 @@ def test_daily_run_drops_repeats_and_deleted_orders(spark, data_root, tmp_path):
     folder = str(tmp_path)
     found = as_multiset(jobs.run_daily_load(spark, folder).collect())
     requests = read_table(spark, folder, "order_deletions").select(F.trim("order_id").alias("dd_order_id"))
-    landed = jobs.landing_area(spark, folder).lines.read()
+    landed = jobs._landing_area(spark, folder).lines.read()
     landed = landed.join(read_table(spark, folder, "landing_files").select(F.col("path").alias("source_name"), F.col("landed_at").cast("timestamp_ntz")), "source_name")
     staged = read_table(spark, folder, "sales_raw")
     lines = staged.unionByName(landed.withColumn("loaded_at", F.col("landed_at")).select(*staged.columns))
@@ -54,6 +54,6 @@ def test_daily_run_drops_repeats_and_deleted_orders(spark, data_root, tmp_path):
     )
     assert found == as_multiset(expected.collect()) and found
     # A run without anything new changes nothing.
-    staged_before = jobs.landing_area(spark, folder).lines.read().count()
+    staged_before = jobs._landing_area(spark, folder).lines.read().count()
     assert as_multiset(jobs.run_daily_load(spark, folder).collect()) == found
-    assert jobs.landing_area(spark, folder).lines.read().count() == staged_before > 0
+    assert jobs._landing_area(spark, folder).lines.read().count() == staged_before > 0
