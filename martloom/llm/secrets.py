@@ -17,6 +17,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.llm.arrays import bind, running_sums
 from martloom.llm.batches import read_table, without
 
 
@@ -133,18 +134,21 @@ def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Spans of all leftmost matches: the lengths of what lies between them, and their own, add up to places."""
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    groups = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else matches
-    steps = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("hit"), groups.alias("part"))
-    kind = "array<struct<start:bigint,order:int,kind:string,end:bigint,size:int>>"
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(kind).alias("spans"))
+    sizes = F.transform(matches, F.length)
+    parts = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), F.length) if rule.group else sizes
+    gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
+    # One gap more than there are matches: what follows the last.
+    steps = F.filter(F.arrays_zip(gaps.alias("gap"), sizes.alias("size"), parts.alias("part")), lambda s: s["size"].isNotNull())
 
-    def add(state: Column, step: Column) -> Column:
-        begin = state["at"] + F.length(step["gap"])
-        end = begin + F.coalesce(F.length(step["hit"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"), F.coalesce(F.length(step["part"]), F.lit(0)).alias("size"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def place(steps: Column) -> Column:
+        ends = running_sums(F.transform(steps, lambda s: s["gap"] + s["size"]))
+        return F.zip_with(
+            steps,
+            ends,
+            lambda s, end: F.struct((end - s["size"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), end.alias("end"), s["part"].alias("part")),
+        )
 
-    return F.filter(F.aggregate(steps, start, add)["spans"], lambda s: s["size"] >= rule.least)
+    return F.filter(bind(steps, place), lambda s: s["part"] >= rule.least)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
@@ -154,24 +158,24 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "te
     A null or empty text has none; repeated rows stay; an input column named
     ``spans`` is replaced.
     """
-    docs = without(docs, ["spans"])
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
     indexed = {k: q for k, q in queries.items() if q is not True}
-    body = F.coalesce(docs[f"`{text}`"], F.lit(""))
-    rows = docs.withColumn("_hash", F.xxhash64(docs[f"`{text}`"]))
+    # Plain names inside, so that any column name may come along.
+    kept = without(docs, ["spans"]).columns
+    rows = docs.select(*[docs[f"`{c}`"].alias(f"c{n}") for n, c in enumerate(kept)], docs[f"`{text}`"].alias("body"), F.xxhash64(docs[f"`{text}`"]).alias("hash"))
+    body = F.coalesce("body", F.lit(""))
     if indexed:
         index = build_index(docs, sorted(set().union(*map(trigrams_in, indexed.values()))), text)
-        found = candidates(index, indexed)
-        rows = rows.join(found.withColumnRenamed("rules", "_rules"), rows["_hash"] == found["text_hash"], "left").drop("text_hash")
+        rows = rows.join(candidates(index, indexed), F.col("hash") == F.col("text_hash"), "left")
     else:
-        rows = rows.withColumn("_rules", F.array().cast("array<string>"))
-    none = F.array().cast("array<struct<start:bigint,order:int,kind:string,end:bigint,size:int>>")
+        rows = rows.withColumn("rules", F.array().cast("array<string>"))
+    none = F.array().cast("array<struct<start:bigint,order:int,kind:string,end:bigint,part:int>>")
     each = []
     for order, rule in enumerate(rules):
-        possible = F.array_contains("_rules", rule.kind) if rule.kind in indexed else F.rlike(body, F.lit(rule.pattern))
+        possible = F.array_contains("rules", rule.kind) if rule.kind in indexed else F.rlike(body, F.lit(rule.pattern))
         each.append(F.when(possible, _spans(body, rule, order)).otherwise(none))
     slim = F.transform(F.array_sort(F.concat(*each)), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    return rows.withColumn("spans", slim).drop("_hash", "_rules")
+    return rows.select(*[F.col(f"c{n}").alias(c) for n, c in enumerate(kept)], slim.alias("spans"))
 
 
 def _joined(spans: Column) -> Column:
