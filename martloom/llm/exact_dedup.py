@@ -9,7 +9,7 @@ of any size spreads over as many tasks as its bytes need.
 
 from __future__ import annotations
 
-import math
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ from martloom.session import materialize, shuffle_partitions
 LEAD = 48
 # Sampled rows for each range of content.
 SAMPLES_PER_RANGE = 40
+# The most ranges, so that the splitters stay few at any input size, and the
+# ranges whose sample is sorted in one task.
+MOST_RANGES, RANGES_AT_ONCE = 1 << 14, 1 << 10
 
 
 def normalised(text: Column) -> Column:
@@ -32,36 +35,38 @@ def _place(lead: Column, digest: Column, key: Column) -> Column:
     return F.struct(lead.alias("lead"), digest.alias("digest"), key.isNull().alias("none"), key.alias("key"))
 
 
-def content_splitters(docs: DataFrame, ranges: int, key: str, text: str) -> list:
+def content_splitters(docs: DataFrame, ranges: int, key: str, text: str) -> list[dict]:
     """At most ``ranges - 1`` places that cut a sample of the rows into equal parts.
 
     The first splitter that falls into a group of copies moves to its start, so
-    only later ones divide it.
+    only later ones, which have ``inner`` set, divide it.
     """
     rows = docs.count()
     share = min(1.0, 1.2 * ranges * SAMPLES_PER_RANGE / max(1, rows))
     norm = normalised(F.col(text))
-    sample = docs.sample(share, seed=7).select(_place(F.left(norm, F.lit(LEAD)), F.sha2(norm, 256), F.col(key)).alias("place"), F.octet_length(norm).alias("size"))
-    # Equal shares of bytes, not rows: one row of the result for each range.
-    dealt = sample.withColumn("range", F.floor((F.sum(F.col("size") + 64).over(Window.orderBy("place")) - 1) * ranges / F.sum(F.col("size") + 64).over(Window.partitionBy())))
-    cuts = [r[0] for r in dealt.groupBy("range").agg(F.min("place")).where("range > 0").orderBy("range").select("min(place)").collect()]
+    sample = docs.sample(share, seed=7).select(_place(F.left(norm, F.lit(LEAD)), F.sha2(norm, 256), F.col(key)).alias("place"), (F.octet_length(norm) + 64).alias("size"))
+    # Equal shares of bytes, not rows.  The sample is sorted in pieces that follow each other.
+    pieces = materialize(sample.repartitionByRange(-(-ranges // RANGES_AT_ONCE), "place").withColumn("piece", F.spark_partition_id()), "sample")
+    sizes = pieces.groupBy("piece").agg(F.sum("size").alias("bytes"))
+    before = sizes.select("piece", (F.sum("bytes").over(Window.orderBy("piece")) - F.col("bytes")).alias("before"), F.sum("bytes").over(Window.partitionBy()).alias("total"))
+    end = F.col("before") + F.sum("size").over(Window.partitionBy("piece").orderBy("place"))
+    dealt = pieces.join(F.broadcast(before), "piece").withColumn("range", F.floor((end - 1) * ranges / F.col("total")))
+    # One row of the result for each range.
+    cuts = dealt.groupBy("range").agg(F.min("place").alias("place")).where("range > 0").orderBy("range").select(F.to_json("place")).collect()
     out, last = [], None
-    for c in cuts:
-        out.append((c.lead, c.digest, *((c.none, c.key) if c.digest == last else (False, None))))
-        last = c.digest
+    for (cut,) in cuts:
+        place = json.loads(cut)
+        inner = place["digest"] == last
+        last = place["digest"]
+        out.append({**place, "inner": True} if inner else {"lead": place["lead"], "digest": last, "none": False, "inner": False})
     return out
 
 
-def _range_of(place: Column, splitters: list, key_type: str) -> Column:
-    """Number of splitters at or below ``place``, by binary search."""
-    kind = f"array<struct<lead:string,digest:string,none:boolean,key:{key_type}>>"
-    cuts = F.array(*[F.struct(*map(F.lit, s)) for s in splitters]).cast(kind) if splitters else F.array().cast(kind)
-    steps = [2**k for k in reversed(range(math.ceil(math.log2(len(splitters) + 1))))]
-    if not steps:
-        return F.lit(0)
-    return F.aggregate(
-        F.array(*map(F.lit, steps)), F.lit(0), lambda at, step: F.when((at + step <= len(splitters)) & (F.get(cuts, at + step - 1) <= place), at + step).otherwise(at)
-    )
+def _range_of(place: Column, splitters: list[dict], key_type: str) -> Column:
+    """Number of splitters at or below ``place``, by binary search in one constant array."""
+    cuts = F.from_json(F.lit(json.dumps(splitters)), f"array<struct<lead:string,digest:string,none:boolean,key:{key_type}>>")
+    steps = F.array(*[F.lit(2**k) for k in reversed(range(len(splitters).bit_length()))]).cast("array<int>")
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when((at + step <= len(splitters)) & (F.get(cuts, at + step - 1) <= place), at + step).otherwise(at))
 
 
 def sort_by_content(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -69,7 +74,7 @@ def sort_by_content(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ``_digest``, ``_nth`` (1 for the smallest identifier), ``_first`` (that
     identifier), ``_copies``, and ``_cut`` (the text's group began in an earlier
     range) and ``_edge`` (it lies in several)."""
-    ranges = shuffle_partitions(docs.sparkSession)
+    ranges = min(shuffle_partitions(docs.sparkSession), MOST_RANGES)
     splitters = content_splitters(docs, ranges, key, text)
     rows = docs.withColumn("_norm", normalised(F.col(text))).withColumn("_digest", F.sha2("_norm", 256))
     place = _place(F.left("_norm", F.lit(LEAD)), F.col("_digest"), F.col(f"`{key}`"))
@@ -77,17 +82,16 @@ def sort_by_content(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = rows.repartitionById(len(splitters) + 1, F.col("_range"))
     same = Window.partitionBy("_range", "_norm")
     ordered = same.orderBy(F.col(f"`{key}`").asc_nulls_last())
-    # A later splitter inside a group of copies carries an identifier.
-    inner = [(n + 1, s[1]) for n, s in enumerate(splitters) if s[2] or s[3] is not None]
-    spread = sorted({d for _, d in inner})
-    began = F.array(*[F.concat_ws(":", F.lit(n), F.lit(d)) for n, d in inner]).cast("array<string>")
+    # For each range, the text whose group began in an earlier one.
+    begun = F.from_json(F.lit(json.dumps([None, *[s["digest"] if s["inner"] else None for s in splitters], None])), "array<string>")
+    cut = F.get(begun, F.col("_range")).eqNullSafe(F.col("_digest"))
     return rows.select(
         "*",
         F.row_number().over(ordered).alias("_nth"),
         F.first(F.col(f"`{key}`")).over(ordered).alias("_first"),
         F.count(F.lit(1)).over(same).alias("_copies"),
-        F.array_contains(began, F.concat_ws(":", "_range", "_digest")).alias("_cut"),
-        F.array_contains(F.array(*map(F.lit, spread)).cast("array<string>"), F.col("_digest")).alias("_edge"),
+        cut.alias("_cut"),
+        (cut | F.get(begun, F.col("_range") + 1).eqNullSafe(F.col("_digest"))).alias("_edge"),
     )
 
 
