@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.llm.arrays import bind, running_sums
 from martloom.llm.batches import read_table
 from martloom.operators.keys import assign_dense_keys
 from martloom.session import materialize
 
-# Turns rendered together.  Longer dialogues come in several windows, in order.
-WINDOW_TURNS = 64
+# Turns rendered together: whole dialogues, in practice.  A longer one, such as a
+# channel's log of years, comes in several windows, in order, so rows stay bounded.
+WINDOW_TURNS = 4096
 # Speakers that set the scene; they keep their role from every side.
 SCENE = ("system",)
 UNKNOWN = "unknown"
@@ -98,13 +100,12 @@ def render_perspectives(turns: DataFrame, window: int = WINDOW_TURNS, conversati
     side = F.col("assistant")
     pieces = F.transform("turns", lambda t: F.struct(_header(t["speaker"], side).alias("head"), t["text"].alias("body"), (t["speaker"] == side).alias("own")))
     seen = seen.withColumn("pieces", pieces)
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("masks"))
 
-    def place(state: Column, p: Column) -> Column:
-        begin = state["at"] + F.length(p["head"])
-        end = begin + F.length(p["body"])
-        own = F.when(p["own"], F.array(F.struct(begin.alias("start"), end.alias("end")))).otherwise(F.array().cast("array<struct<start:bigint,end:bigint>>"))
-        return F.struct((end + 1).alias("at"), F.concat(state["masks"], own).alias("masks"))
+    def own_texts(pieces: Column) -> Column:
+        # Each text ends before its line break.
+        ends = running_sums(F.transform(pieces, lambda p: F.length(p["head"]) + F.length(p["body"]) + 1))
+        spans = F.zip_with(pieces, ends, lambda p, end: F.struct((end - 1 - F.length(p["body"])).alias("start"), (end - 1).alias("end"), p["own"].alias("own")))
+        return F.transform(F.filter(spans, lambda s: s["own"]), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
 
     return seen.select(
         "conv_id",
@@ -113,7 +114,7 @@ def render_perspectives(turns: DataFrame, window: int = WINDOW_TURNS, conversati
         "assistant",
         "n_turns",
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit("\n"))), "").alias("dialogue"),
-        F.aggregate("pieces", start, place)["masks"].alias("masks"),
+        bind(F.col("pieces"), own_texts).alias("masks"),
     )
 
 

@@ -128,9 +128,24 @@ def test_every_speaker_becomes_the_assistant(spark):
     assert [ann.dialogue[m.start : m.end] for m in ann.masks] == ["Hi é", "Bye"]
 
 
+def test_long_dialogues_are_rendered_whole(spark):
+    # A made-up dialogue of 600 turns; the speaker "cat" has only the last.
+    turns = [(1, k, "system" if k == 0 else "cat" if k == 599 else f"s{k % 3}", f"t{k}é") for k in range(600)]
+    rows = render_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)).collect()
+    assert sorted(r.assistant for r in rows) == ["cat", "s0", "s1", "s2"]
+    for r in rows:
+        text, masks = "", []
+        for _, _, speaker, words in turns:
+            text += "<|assistant|>\n" if speaker == r.assistant else "<|system|>\n" if speaker == "system" else f"<|user name={speaker}|>\n"
+            if speaker == r.assistant:
+                masks.append((len(text), len(text) + len(words)))
+            text += words + "\n"
+        assert (r.dialogue, [tuple(m) for m in r.masks]) == (text, masks)
+
+
 def test_long_and_crowded_dialogues_come_in_windows(spark):
     turns = [(1, k, f"s{k % 2}", f"t{k}") for k in range(200)] + [(2, 0, "s0", "again")] * 1000
-    rows = render_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    rows = render_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), 64).collect()
     assert max(r.n_turns for r in rows) < 200
     own = [r.dialogue[m.start : m.end] for r in rows for m in r.masks]
     assert sorted(own) == sorted(t[3] for t in turns)
@@ -140,7 +155,7 @@ def test_long_and_crowded_dialogues_come_in_windows(spark):
 def test_long_dialogues_show_every_side_in_every_window(spark):
     # A made-up dialogue: cat speaks only at its start.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "cat", "Hi")] + [(1, k, f"s{k % 2}", f"t{k}") for k in range(2, 150)] + [(1, None, "s0", "late"), (2, 70, "dan", "Hm")]
-    rows = render_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    rows = render_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), 64).collect()
     assert sorted((r.conv_id, -1 if r.window is None else r.window, r.assistant) for r in rows) == [(1, w, s) for w in (-1, 0, 1, 2) for s in ("cat", "s0", "s1")] + [(2, 1, "dan")]
     for r in rows:
         assert r.dialogue.count("<|system|>\nBe kind.\n") == (r.conv_id == 1)
@@ -152,7 +167,7 @@ def test_long_dialogues_show_every_side_in_every_window(spark):
 def test_crowded_windows_are_cut_into_consecutive_runs(spark):
     # Made-up turns without a number: order is by speaker, then text.
     turns = [(None, None, f"s{k % 2}", f"t{k:04}") for k in range(700)] + [(3, 5, "s0", "again")] * 300
-    rows = render_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)).collect()
+    rows = render_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5), 64).collect()
     for conversation in (None, 3):
         parts = sorted((r.part, r.dialogue) for r in rows if r.conv_id == conversation and r.assistant == "s0")
         wanted = sorted((t[2], t[3]) for t in turns if t[0] == conversation)
