@@ -521,6 +521,11 @@ def product_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
     return O.product_demand_profile(_star(spark, folder), _loaded_until(spark, folder).replace(day=1))
 
 
+def plan_product_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock per product that suffices for the next 30 days nine times in ten, with a back-test on the last 30."""
+    return O.plan_stock(_star(spark, folder), _loaded_until(spark, folder))
+
+
 def run_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run: stage the landing folder, leave out repeated batches and deleted orders, publish
     the star, and report monthly sales from it."""

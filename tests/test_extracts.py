@@ -3,14 +3,19 @@ happened; the daily run against its parts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
+from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from martloom import jobs
+from martloom.functions.dates import key_to_date
 from martloom.plans.extract_sql import EXTRACT_SQL
 from martloom.plans.load import build_warehouse_from, read_table
+from martloom.plans.outlook import plan_stock
 from martloom.plans.repeats import repeated_batches
 from martloom.session import new_work_dir
 
@@ -35,6 +40,37 @@ def test_reorder_estimates_rank_and_calibrate(spark, data_root):
     assert abs(sum(p for p, _ in tested) / len(tested) - len(yes) / len(tested)) < 0.1
 
 
+def test_stock_plan_suffices_at_less_cost_than_last_months_demand(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    rows = jobs.plan_product_stock(spark, folder).collect()
+    star, today = jobs._star(spark, folder), jobs._loaded_until(spark, folder)
+    sold = Counter()
+    facts = star.fact.join(star.products, "product_sk").groupBy("product_id", key_to_date("order_date_sk").alias("day")).count()
+    for r in facts.where(F.col("day") <= F.lit(today)).collect():
+        sold[r.product_id, (today - r.day).days // 30] += r["count"]
+    assert {r.product_id for r in rows} == {p for p, _ in sold} and len({r.product_id for r in rows}) == len(rows)
+    assert all(r.stock_level >= 0 for r in rows)
+    tested = [r for r in rows if r.backtest_level is not None]
+    assert {r.product_id for r in tested} == {p for p, k in sold if k > 0}
+    assert all(r.backtest_demand == sold[r.product_id, 0] for r in tested)
+
+    def loss(level: int, demand: int) -> float:
+        return 0.9 * max(demand - level, 0) + 0.1 * max(level - demand, 0)
+
+    assert sum(loss(r.backtest_level, r.backtest_demand) for r in tested) <= 0.8 * sum(loss(sold[r.product_id, 1], r.backtest_demand) for r in tested)
+
+
+def test_stock_plan_of_few_facts(spark):
+    # Made-up facts: a product that is new, one last sold long ago, and one sold only after today.
+    fact = spark.createDataFrame([(1, 20240110), (1, 20240110), (2, 20200101), (3, 20240301)], "product_sk long, order_date_sk int")
+    products = spark.createDataFrame([(k, f"p{k}") for k in range(1, 5)], "product_sk long, product_id string")
+    plan = {r.product_id: tuple(r)[1:] for r in plan_stock(SimpleNamespace(fact=fact, products=products), dt.date(2024, 1, 15)).collect()}
+    assert set(plan) == {"p1", "p2"}
+    assert plan["p1"][0] >= 2 and plan["p1"][1:] == (None, None)
+    assert plan["p2"][1:] == (0, 0)
+    assert plan_stock(SimpleNamespace(fact=fact.limit(0), products=products), dt.date(2024, 1, 15)).count() == 0
+
+
 def test_daily_run_drops_repeats_and_deleted_orders(spark, data_root, tmp_path):
     for name in ("sales_raw", "landing_files", "order_deletions"):
         source = f"{data_root}/odd/{name}.parquet"
