@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.clean import blank_to_null, id_key
 from martloom.functions.dates import key_to_date, key_year
+from martloom.operators.keys import different_rows
 from martloom.plans.warehouse import Star
 from martloom.schema import CUSTOMER_ATTRS, MONEY_SUM
 
@@ -23,7 +24,8 @@ def customer_loads(staged: DataFrame) -> DataFrame:
     rows = staged.where(F.col("customer_id").isNotNull()).select(
         id_key("customer_id").alias("customer_id"), F.col("loaded_at").alias("valid_from"), *[blank_to_null(c).alias(c) for c in CUSTOMER_ATTRS]
     )
-    return rows.groupBy("customer_id", "valid_from").agg(*[F.max(c).alias(c) for c in CUSTOMER_ATTRS])
+    # Equal rows become one by hashing; ``max`` of text would sort all lines.
+    return different_rows(rows).groupBy("customer_id", "valid_from").agg(*[F.max(c).alias(c) for c in CUSTOMER_ATTRS])
 
 
 def customer_history(staged: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
