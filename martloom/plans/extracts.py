@@ -11,13 +11,16 @@ from martloom.schema import CUSTOMER_ATTRS, MONEY_SUM, PRODUCT_ATTRS
 
 
 def dashboard_extract(star: Star) -> DataFrame:
-    """One row per fact with its order, customer, product, calendar and shipping attributes."""
+    """One row per fact with its order, customer, product, calendar and shipping attributes.
+
+    The widest dimension comes last of those that may need a shuffle, and the calendar and
+    ship modes after it, so facts are moved while their rows are short."""
     days = star.dates.select(F.col("date_sk").alias("order_date_sk"), F.col("full_date").alias("order_date"), "year", "quarter", "month", "day_of_week", "is_weekend")
     return (
-        star.fact.join(days, "order_date_sk")
-        .join(star.ship_modes, "ship_mode_sk", "left")
+        star.fact.join(star.products, "product_sk")
         .join(star.customers, "customer_sk")
-        .join(star.products, "product_sk")
+        .join(days, "order_date_sk")
+        .join(star.ship_modes, "ship_mode_sk", "left")
         .select(
             F.col("dd_order_id").alias("order_id"), "order_date", "year", "quarter", "month", "day_of_week", "is_weekend",
             key_to_date("ship_date_sk").alias("ship_date"), "ship_mode", "customer_id", *CUSTOMER_ATTRS, "product_id", *PRODUCT_ATTRS, "sales",
