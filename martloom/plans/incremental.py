@@ -106,6 +106,8 @@ class IncrementalLoader:
         rows = lines.where(F.col(id_col).isNotNull()).select(
             id_key(id_col).alias(id_col), "batch_id", *[blank_to_null(a).alias(a) for a in attrs]
         )
+        # Lines with equal attributes become one by hashing; ``max`` of text would sort all lines.
+        rows = rows.groupBy(id_col, *attrs).agg(F.min("batch_id").alias("batch_id"))
         src = rows.groupBy(id_col).agg(F.min("batch_id").alias("_first_batch"), *[F.max(a).alias(a) for a in attrs])
         if current is None:
             fresh = assign_dense_keys(src, ["_first_batch", id_col], key_col)
