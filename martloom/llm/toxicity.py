@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +36,29 @@ CARRIER = b"|in the middle of the page|"
 # Windows whose lengths a worker remembers before it starts afresh.
 REMEMBERED_WINDOWS = 700_000
 _WORD = re.compile(r"\w+")
-
-
-def _trained(samples: list[list[str]]) -> bytes:
+# A word's number and how often a document has it.  Packed documents sort by their bytes.
+_COUNTED = np.dtype([("word", ">u4"), ("count", ">u4")])
+
+
+def _numbered(documents: Iterable[Mapping[str, int]]) -> tuple[list[str], list[np.ndarray]]:
+    """All words in order, and each document packed in their order.  Documents are
+    read one at a time: as Python objects, all of them take many times the room."""
+    seen: dict[str, int] = {}
+    packed = []
+    for d in documents:
+        packed.append(np.empty(len(d), _COUNTED))
+        packed[-1]["word"] = [seen.setdefault(w, len(seen)) for w in d]
+        packed[-1]["count"] = list(d.values())
+    words = sorted(seen)
+    place = np.empty(len(words), np.int64)
+    place[[seen[w] for w in words]] = np.arange(len(words))
+    for d in packed:
+        d["word"] = place[d["word"]]
+        d.sort(order="word")
+    return words, packed
+
+
+def _trained(samples: Iterable[list[str]]) -> bytes:
     """A dictionary of the text that recurs in the samples."""
     texts = [" ".join(["", *s, ""]).encode() for s in samples if s]
     try:
@@ -70,27 +90,30 @@ class CompressionClassifier:
         self.__dict__ |= state
         self._open()
 
-    def fit(self, documents: Sequence[Mapping[str, int]], labels: Sequence[int]) -> CompressionClassifier:
+    def fit(self, documents: Iterable[Mapping[str, int]], labels: Iterable[int]) -> CompressionClassifier:
         """``documents``: how often each has its words.  Every third document only calibrates."""
+        words, packed = _numbered(documents)
         # Copies count once, and the order of the input does not matter.
-        counted = [tuple(sorted(d.items())) for d in documents]
-        rows = [(dict(d), y) for d, y in sorted(dict(sorted(zip(counted, labels, strict=True))).items())]
+        different = dict(sorted(zip((d.tobytes() for d in packed), labels, strict=True)))
+        rows = [(np.frombuffer(d, _COUNTED), label) for d, label in different.items()]
         known, trial = [r for k, r in enumerate(rows) if k % 3], rows[::3]
-        ordinary, toxic = ([w for w, y in known if y == side] for side in (0, 1))
+        ordinary, toxic = ([d["word"].astype(np.int64) for d, label in known if label == side] for side in (0, 1))
         y = np.array([label for _, label in trial]) > 0
         if not ordinary or not toxic or y.all() or not y.any():
             return self
-        plain, marked = Counter(w for x in ordinary for w in x), Counter(w for x in toxic for w in x)
+        plain, marked = (np.bincount(np.concatenate(side), minlength=len(words)) for side in (ordinary, toxic))
+        tried = np.unique(np.concatenate([d["word"] for d, _ in trial])).tolist()
+        saved = np.zeros(len(words), np.int64)
         best, chosen = -1.0, self.__getstate__()
         for share in SHARES:
-            least = max(2, share * len(toxic))
-            typical = {w for w, n in marked.items() if n >= least and n / len(toxic) > TYPICAL * (plain[w] + 0.5) / len(ordinary)}
-            self.toxic = _trained([[w for w in x if w in typical] for x in toxic])
-            self.ordinary = _trained([[w for w in x if plain[w] >= 3 and w not in typical] for x in ordinary])
+            typical = (marked >= max(2, share * len(toxic))) & (marked / len(toxic) > TYPICAL * (plain + 0.5) / len(ordinary))
+            common = (plain >= 3) & ~typical
+            self.toxic = _trained([words[w] for w in d[typical[d]]] for d in toxic)
+            self.ordinary = _trained([words[w] for w in d[common[d]]] for d in ordinary)
             self._open()
-            saved = [self.lengths_saved(list(w)) for w, _ in trial]
+            saved[tried] = self.lengths_saved([words[w] for w in tried])
             for gain in range(1, 9):
-                shares = np.array([_share(g >= gain, w) for g, (w, _) in zip(saved, trial, strict=True)])
+                shares = np.array([_share(saved[d["word"]] >= gain, d["count"]) for d, _ in trial])
                 levels = np.unique(shares)
                 limits = (levels[1:] + levels[:-1]) / 2
                 quality = np.searchsorted(np.sort(shares[~y]), limits) / (~y).sum() - np.searchsorted(np.sort(shares[y]), limits) / y.sum()
@@ -113,13 +136,12 @@ class CompressionClassifier:
     def scores(self, texts: pa.Array) -> list[np.ndarray]:
         """Between 0 and 1; 0.5 lies at the calibrated share of toxic windows."""
         documents = [Counter(_WORD.findall(t.lower())) for t in texts.to_pylist()]
-        shares = np.array([_share(self.lengths_saved(list(d)) >= self.gain, d) for d in documents], np.float64)
+        shares = np.array([_share(self.lengths_saved(list(d)) >= self.gain, np.array(list(d.values()), np.int64)) for d in documents], np.float64)
         return [shares / (shares + self.limit)]
 
 
-def _share(toxic: np.ndarray, document: Mapping[str, int]) -> float:
+def _share(toxic: np.ndarray, counts: np.ndarray) -> float:
     """Part of a document's words, repeats included, that are ``toxic``."""
-    counts = np.fromiter(document.values(), np.int64, len(document))
     return float(counts[toxic].sum() / max(1, counts.sum()))
 
 
@@ -132,8 +154,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_
     """Fit on at most ``rows`` documents per class; only their distinct words and counts reach the driver."""
     sample = labelled_sample(docs, labels, "toxic", rows, held_out, text=text)
     fields = [StructField("_words", ArrayType(StringType())), StructField("_counts", ArrayType(LongType()))]
-    known = map_texts(sample, _counted_words, fields, text, ["_label"]).collect()
-    return CompressionClassifier().fit([dict(zip(r[1], r[2], strict=True)) for r in known], [r[0] for r in known])
+    labels, words, counts = map_texts(sample, _counted_words, fields, text, ["_label"]).toArrow().columns
+    documents = (dict(zip(w.as_py(), n.as_py(), strict=True)) for w, n in zip(words, counts, strict=True))
+    return CompressionClassifier().fit(documents, labels.to_pylist())
 
 
 def score_toxicity(docs: DataFrame, model: CompressionClassifier, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
