@@ -101,6 +101,8 @@ def find_buckets(classes: DataFrame, runs: int) -> DataFrame:
     nodes = nodes.select("_name", "run", F.explode(_branches(F.col("run").cast("long") * FORKS, F.col("run"), 0)).alias("path"))
     found = None
     for level in range(1, LEVELS + 1):
+        # Counted and then joined, so they are written: else every set would branch twice.
+        nodes = materialize(nodes, "branches")
         sizes = nodes.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         shared = materialize(nodes.join(sizes, "path"), "buckets")
         done = shared if level == LEVELS else shared.where(F.col("size") <= SMALL_BUCKET)

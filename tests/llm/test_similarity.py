@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from martloom.llm import similarity_join
 from martloom.llm.chat import render_perspectives
 from martloom.llm.contamination import find_contamination
 from martloom.llm.similarity_join import drop_near_duplicates, near_duplicate_classes
@@ -56,6 +57,19 @@ def test_classes_match_brute_force(spark, corpus):
     assert 0.9 * 2 * len(links) <= total <= 2 * len(links)
 
 
+def test_sets_branch_once_at_each_level(spark, corpus, monkeypatch):
+    plans, write = [], similarity_join.materialize
+
+    def kept(df, name):
+        plans.append((name, df._jdf.queryExecution().sparkPlan().toString()))
+        return write(df, name)
+
+    monkeypatch.setattr(similarity_join, "materialize", kept)
+    near_duplicate_classes(spark.createDataFrame(list(enumerate(corpus)), "doc_id long, text string"))
+    buckets = [plan for name, plan in plans if name == "buckets"]
+    assert len(buckets) > 1 and not any("Generate" in plan for plan in buckets)
+
+
 def test_one_document_of_each_class_stays(spark, corpus):
     rows = spark.createDataFrame([(k, t, "x") for k, t in enumerate(corpus)], "doc_id long, text string, `class_id` string")
     kept = drop_near_duplicates(rows)
