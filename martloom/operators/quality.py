@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martloom.operators.keys import orphans
 
@@ -25,16 +26,30 @@ def null_violations(df: DataFrame, table_name: str, cols: list[str]) -> DataFram
     )
 
 
+# Neighbouring whole numbers whose rows are counted side by side; a power of two.
+NEIGHBOURS = 8
+
+
+def _rows_per_value(df: DataFrame, col: str) -> tuple[DataFrame, list[str]]:
+    """How many rows hold each non-null value of ``col``, and the columns with these counts.
+
+    Whole numbers are counted ``NEIGHBOURS`` to a row: surrogate keys follow each other, so
+    far fewer rows are shuffled than keys."""
+    df = df.where(F.col(col).isNotNull())
+    if not isinstance(df.schema[col].dataType, T.IntegralType):
+        return df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")), ["_n"]
+    number = F.col(col).cast("long")
+    place, names = number.bitwiseAND(F.lit(NEIGHBOURS - 1)), [f"_n{i}" for i in range(NEIGHBOURS)]
+    block = F.shiftright(number, NEIGHBOURS.bit_length() - 1).alias("_block")
+    return df.groupBy(block).agg(*[F.count_if(place == i).alias(n) for i, n in enumerate(names)]), names
+
+
 def duplicate_rows(df: DataFrame, table_name: str, col: str) -> DataFrame:
     """Rows whose non-null ``col`` value occurs more than once (each such
     row counts)."""
-    dup = (
-        df.where(F.col(col).isNotNull())
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
-    )
+    counts, names = _rows_per_value(df, col)
+    repeated = sum((F.when(F.col(n) > 1, F.col(n)).otherwise(0) for n in names), F.lit(0))
+    dup = counts.agg(F.coalesce(F.sum(repeated), F.lit(0)).cast("long").alias("violations"))
     return dup.select(F.lit(table_name).alias("table_name"), F.lit(f"unique:{col}").alias("rule"), "violations")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martloom.operators import keys
 from martloom.operators.keys import lowest_of_few, lowest_per_key
+from martloom.operators.quality import duplicate_rows
 from martloom.plans.history import customer_loads
 from martloom.plans.normalize import cleaned_entities, headers_from_pairs, order_candidates, order_pairs
 from martloom.schema import CUSTOMER_ATTRS, SOURCE_COLUMNS, STAGED_SCHEMA
@@ -57,3 +58,24 @@ def test_order_headers_move_only_orders_with_several_customers(spark):
     customers = lines.select("customer_id").distinct().withColumn("customer_key", F.crc32("customer_id"))
     headers = headers_from_pairs(order_pairs(order_candidates(lines)), customers)
     assert "LeftAnti" in plan_of(headers) and headers.count() == 20
+
+
+def moves_in(df) -> int:
+    return len(re.findall(r"Exchange \w+partitioning", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_order_lines_are_moved_once(spark):
+    assert moves_in(order_pairs(order_candidates(staged_lines(spark)))) == 1
+
+
+@pytest.mark.parametrize("kind", ["int", "long", "string"])
+def test_repeated_keys_are_counted_exactly(spark, kind):
+    keys = [-17, -17, -16, -1, 0, 15, 16, 16, 16, 31, 2**31 - 1, None, None]
+    df = spark.createDataFrame([(k,) for k in keys], "k long").select(F.col("k").cast(kind))
+    assert duplicate_rows(df, "t", "k").collect() == [("t", "unique:k", 5)]
+    assert duplicate_rows(df.limit(0), "t", "k").first().violations == 0
+
+
+def test_unique_check_moves_fewer_rows_than_keys(spark):
+    plan = duplicate_rows(spark.range(1000), "t", "id")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" in plan and "hashpartitioning(id" not in plan
