@@ -24,7 +24,8 @@ def customer_loads(staged: DataFrame) -> DataFrame:
     rows = staged.where(F.col("customer_id").isNotNull()).select(
         id_key("customer_id").alias("customer_id"), F.col("loaded_at").alias("valid_from"), *[blank_to_null(c).alias(c) for c in CUSTOMER_ATTRS]
     )
-    # Equal rows become one by hashing; ``max`` of text would sort all lines.
+    # Lines are moved once, by customer and load.  Equal rows then become one by hashing; ``max`` of text would sort all lines.
+    rows = rows.repartition("customer_id", "valid_from")
     return different_rows(rows).groupBy("customer_id", "valid_from").agg(*[F.max(c).alias(c) for c in CUSTOMER_ATTRS])
 
 

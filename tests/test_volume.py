@@ -68,6 +68,10 @@ def test_order_lines_are_moved_once(spark):
     assert moves_in(order_pairs(order_candidates(staged_lines(spark)))) == 1
 
 
+def test_customer_lines_are_moved_once(spark):
+    assert moves_in(customer_loads(staged_lines(spark))) == 1
+
+
 @pytest.mark.parametrize("kind", ["int", "long", "string"])
 def test_repeated_keys_are_counted_exactly(spark, kind):
     keys = [-17, -17, -16, -1, 0, 15, 16, 16, 16, 31, 2**31 - 1, None, None]
